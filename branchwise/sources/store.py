@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.sources.workspace import ensure_checkpoint_dir
+
 ISSUE_COLUMNS = ["id", "upload_id", "code", "issues", "branch", "area_manager", "date", "report_type", "shift"]
 UPLOAD_COLUMNS = ["id", "filename", "uploader", "timestamp", "file_type", "category", "submission_date", "source_path"]
 
@@ -29,6 +31,7 @@ MANIFEST_SCHEMA = (
     "submission_date DATE, source_path STRING, id BIGINT"
 )
 REMOVED_SCHEMA = "requested_at TIMESTAMP_NTZ, upload_id BIGINT"
+WRITE_SALT = 8
 
 
 def analysis_view(issues: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -52,6 +55,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty when it does not exist)."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     hpath, fs = _hadoop_path(spark, path)
     fs.delete(hpath, True)
@@ -63,7 +74,8 @@ class IncidentStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written_batches: set[int] = set()
+        # A store whose folder this object created may delete its own batch folders.
+        self._owns_files = not path_exists(spark, self.root)
 
     @property
     def facts_path(self) -> str:
@@ -111,8 +123,10 @@ class IncidentStore:
         names = [c.split(" ")[0] for c in cols]
         if "match_tier" not in facts.columns:
             facts = facts.withColumn("match_tier", F.lit(None).cast("int"))
-        # Cluster by batch so each batch partition is written by few tasks, as few files.
-        out = facts.select(*names).repartition("upload_id")
+        # Cluster by batch plus a small salt: each batch is written by at most WRITE_SALT tasks, so a
+        # huge batch is split across tasks while a small one still lands in few files.
+        salt = F.pmod(F.xxhash64("id"), F.lit(WRITE_SALT))
+        out = facts.select(*names).repartition("upload_id", salt)
         self._write_partitioned(out, self.facts_path, "upload_id")
 
     def write_manifest(self, uploads: DataFrame) -> None:
@@ -125,24 +139,24 @@ class IncidentStore:
         self.write_facts(issues)
         self.write_manifest(uploads)
 
-    def remember_written(self, batch_ids: list[int]) -> None:
-        self._written_batches.update(int(b) for b in batch_ids)
-
-    def remove_batches(self, requests: DataFrame) -> DataFrame:
+    def remove_batches(self, requests: DataFrame, require_live: bool = True) -> DataFrame:
         """Remove the requested batches that exist; returns the ids removed.
 
         Requests naming no stored batch, and repeated requests, change nothing. Removal is recorded
-        first, which hides the batches from every reader; then the folders of those batches that this
-        store object wrote itself are deleted from storage.
+        first, which hides the batches from every reader; then, when this store object created the
+        store folder itself, the batches' fact and manifest folders are deleted from storage.
+        ``require_live=False`` also accepts batches without a manifest row (orphaned facts).
         """
-        live = self.uploads().select("id")
-        wanted = (requests.groupBy("upload_id").agg(F.min("requested_at").alias("requested_at"))
-                  .join(live.withColumnRenamed("id", "upload_id"), "upload_id", "left_semi"))
+        wanted = requests.groupBy("upload_id").agg(F.min("requested_at").alias("requested_at"))
+        if require_live:
+            live = self.uploads().select(F.col("id").alias("upload_id"))
+            wanted = wanted.join(live, "upload_id", "left_semi")
+        ensure_checkpoint_dir(self.spark)
         wanted = wanted.checkpoint()
         self._write_partitioned(wanted.select("requested_at", "upload_id"), self.removed_path, "upload_id")
-        removed_ids = [r.upload_id for r in wanted.select("upload_id").toLocalIterator()]
-        for bid in removed_ids:
-            if bid in self._written_batches:
+        if self._owns_files:
+            # One id per removal request: bounded by the requests, not by the data.
+            for row in wanted.select("upload_id").toLocalIterator():
                 for base, key in ((self.facts_path, "upload_id"), (self.manifest_path, "id")):
-                    remove_path(self.spark, f"{base}/{key}={bid}")
+                    remove_path(self.spark, f"{base}/{key}={row.upload_id}")
         return wanted.select("upload_id")

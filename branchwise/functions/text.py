@@ -1,9 +1,12 @@
 """Text expressions with Unicode-aware white space.
 
-Spark's ``trim`` removes only the plain space and its ``\\s`` is ASCII-only, while the workbooks carry
-tabs, no-break spaces and other Unicode spaces. These expressions use one explicit class instead:
-tab, line feed, vertical tab, form feed, carriage return, the information separators U+001C to U+001F,
-next line U+0085 and every Unicode space or line/paragraph separator (``\\p{Z}``).
+Spark's one-argument ``trim`` removes only the plain space and its ``\\s`` is ASCII-only, while the
+workbooks carry tabs, no-break spaces and other Unicode spaces. White space here is the full Unicode
+set: tab, line feed, vertical tab, form feed, carriage return, the information separators U+001C to
+U+001F, space, next line U+0085, no-break space U+00A0, ogham space U+1680, the spaces U+2000 to
+U+200A, line and paragraph separators U+2028 and U+2029, narrow no-break space U+202F, medium
+mathematical space U+205F and ideographic space U+3000. Stripping uses ``btrim`` with that set
+(a plain character scan); collapsing runs uses the same set as a regular-expression class.
 """
 
 from __future__ import annotations
@@ -13,6 +16,11 @@ from pyspark.sql import functions as F
 
 from branchwise.catalogue import NULL_LIKE_WORDS
 
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 
@@ -22,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def ustrip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+\z", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_spaces(c: Column | str) -> Column:

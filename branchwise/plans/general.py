@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.operators import general, ranking, scope, sketches
+from branchwise.plans.sql_common import IS_CLOSURE, IS_COMPLAINT, IS_MISSING, PRIMARY, VIEW, clean, norm, strip
 from branchwise.sources.tables import Tables
 
 
@@ -138,3 +139,109 @@ def general_issues_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ANALYSIS_VIEW_SQL = VIEW
+
+GENERAL_SCOPE_ROWS_SQL = f"""
+WITH v AS ({VIEW})
+SELECT id, {PRIMARY} AS in_primary_scope, ({PRIMARY} AND NOT {IS_MISSING}) AS in_comparison_scope FROM v"""
+
+SELECTION_SUMMARY_SQL = f"WITH v AS ({VIEW}) SELECT count(*) AS n_rows, min(date) AS min_date, max(date) AS max_date FROM v"
+
+FILTER_ISSUES_SQL = f"""
+WITH v AS ({VIEW})
+SELECT id FROM v
+WHERE branch IN ('Dunmarrow BR07', 'Event EV01', 'Pop-up Stall')
+  AND upload_category IN ('CCTV', 'visits', 'operation-training')
+  AND (lower(report_type) IN ('issues', 'opening', 'none')
+       OR report_type IS NULL OR {norm('report_type')} IN ('', 'none', 'nan'))"""
+
+FILTER_OPTIONS_SQL = f"""
+WITH v AS ({VIEW}),
+p AS (SELECT 'branch' AS dimension, branch AS value FROM v
+      UNION SELECT 'category', upload_category FROM v
+      UNION SELECT 'area_manager', area_manager FROM v
+      UNION SELECT 'report_type', report_type FROM v
+        WHERE report_type IS NOT NULL AND {norm('report_type')} NOT IN ('', 'nan', 'none'))
+SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position
+FROM p WHERE value IS NOT NULL"""
+
+NULL_LIKE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  count(*) FILTER (WHERE {strip(c)} = '') AS n_blank,
+  count(*) FILTER (WHERE lower({strip(c)}) IN ('nan', 'none', '<na>')) AS n_null_text,
+  count(*) FILTER (WHERE {c} = 'N/A') AS n_na FROM issues"""
+    for c in ("code", "issues", "branch", "area_manager", "report_type", "shift"))
+
+REPORT_LABEL = (f"CASE WHEN {norm('report_type')} = 'issues' AND {norm('upload_category')} = 'cctv' "
+                f"THEN 'CCTV issues' ELSE report_type END")
+
+GENERAL_DETAIL_SQL = f"""
+WITH v AS ({VIEW})
+SELECT id, date, branch, {REPORT_LABEL} AS report_label, upload_category AS category, issues, area_manager,
+       code, shift
+FROM v WHERE {PRIMARY} AND date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
+
+ISSUE_COUNTS_BY_DIMENSION_SQL = f"""
+WITH v AS (SELECT * FROM ({VIEW}) WHERE {PRIMARY}),
+d AS (SELECT 'branch' AS dimension, {clean('branch')} AS label FROM v
+      UNION ALL SELECT 'report_type', {clean(REPORT_LABEL)} FROM v
+      UNION ALL SELECT 'category', {clean('upload_category')} FROM v
+      UNION ALL SELECT 'shift', {clean('shift')} FROM v)
+SELECT dimension, label, count(*) AS n FROM d WHERE label IS NOT NULL GROUP BY ALL"""
+
+MANAGER_ISSUE_SHARE_SQL = f"""
+WITH v AS (SELECT * FROM ({VIEW}) WHERE {PRIMARY}),
+c AS (SELECT {clean('area_manager')} AS area_manager, count(*) AS n FROM v GROUP BY 1)
+SELECT area_manager, n, n * 100.0::DOUBLE / sum(n) OVER () AS pct FROM c WHERE area_manager IS NOT NULL"""
+
+DAILY_ISSUE_COUNTS_SQL = f"WITH v AS ({VIEW}) SELECT date, count(*) AS n FROM v WHERE {PRIMARY} GROUP BY date"
+
+DAILY_MOVING_AVERAGE_SQL = f"""
+WITH v AS ({VIEW}),
+d AS (SELECT date, count(*) AS n FROM v WHERE {PRIMARY} GROUP BY date),
+p AS (SELECT date, n, row_number() OVER (ORDER BY date) - 1 AS i, count(*) OVER () AS days FROM d),
+w AS (SELECT *, greatest(2, least(7, days)) AS ws FROM p)
+SELECT a.date, a.n, CAST(a.ws AS INTEGER) AS window_size,
+       round_even(avg(b.n) * 10, 0) / 10 AS moving_avg
+FROM w a JOIN w b ON b.i BETWEEN a.i - a.ws // 2 AND a.i + (a.ws - 1) // 2
+GROUP BY a.date, a.n, a.ws"""
+
+TOP_ISSUE_TEXTS_SQL = f"""
+WITH v AS ({VIEW}),
+c AS (SELECT {strip('issues')} AS issue, count(*) AS frequency FROM v WHERE {PRIMARY} GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY frequency DESC, issue) AS INTEGER) AS position, issue, frequency
+      FROM c WHERE issue <> '')
+SELECT * FROM r WHERE position <= 20"""
+
+GENERAL_BRANCH_RANKING_SQL = f"""
+WITH v AS ({VIEW}), c AS (SELECT branch, count(*) AS n FROM v WHERE {PRIMARY} GROUP BY branch)
+SELECT branch, n, CAST(rank() OVER (ORDER BY n) AS INTEGER) AS rank_no FROM c"""
+
+MONTHLY_BRANCH_TREND_SQL = f"""
+WITH v AS ({VIEW}),
+r AS (SELECT branch, date_trunc('month', date)::DATE AS month FROM v WHERE {PRIMARY} AND year(date) = 2024),
+b AS (SELECT DISTINCT branch FROM r),
+m AS (SELECT (DATE '2024-01-01' + to_months(k))::DATE AS month FROM range(12) t(k)),
+c AS (SELECT branch, month, count(*) AS n FROM r GROUP BY ALL),
+g AS (SELECT b.branch, m.month, coalesce(c.n, 0) AS n FROM b CROSS JOIN m LEFT JOIN c USING (branch, month))
+SELECT branch, month, n, n - lag(n) OVER (PARTITION BY branch ORDER BY month) AS change FROM g"""
+
+CLASSIFY_SELECTION_SQL = f"""
+WITH v AS ({VIEW}),
+f AS (SELECT branch, {IS_COMPLAINT} AS c, {IS_MISSING} AS m, {IS_CLOSURE} AS x,
+             coalesce(upload_category, chr(0)) AS cat, coalesce(report_type, chr(0)) AS rt FROM v),
+g AS (SELECT branch, bool_or(c) AS has_complaints, bool_or(m) AS has_missing, bool_or(x) AS has_closures,
+             bool_and(c) AS all_c, bool_and(m) AS all_m, bool_and(x) AS all_x,
+             count(DISTINCT cat) = 1 AND count(DISTINCT rt) = 1 AS single FROM f GROUP BY branch)
+SELECT branch, CASE WHEN single AND all_x THEN 'closures' WHEN single AND all_c THEN 'complaints'
+                    WHEN single AND all_m THEN 'missing' ELSE 'general' END AS kind,
+       has_complaints, has_missing, has_closures FROM g"""
+
+APPROX_DISTINCT_EXACT_SQL = f"""
+WITH v AS ({VIEW})
+SELECT branch, CAST(count(DISTINCT {strip('issues')}) AS DOUBLE) AS approx_distinct FROM v
+WHERE {PRIMARY} AND {strip('issues')} <> '' GROUP BY branch"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from branchwise.catalogue import (
     CATEGORY_FILE_TYPES,
+    CLOSURE_REPORT_TYPE,
     COMPLAINT_MANAGER_PLACEHOLDER,
     LAYOUT_COLUMNS,
     ROLES,
@@ -32,27 +33,23 @@ def normalize_feed_headers(cells: DataFrame) -> DataFrame:
     return cols.withColumn("header", normalize_header(F.col("raw_header")))
 
 
-def _catalogue_category(norm: Column) -> Column:
-    out = F.lit(None).cast("string")
-    for cat in CATEGORY_FILE_TYPES:
-        out = F.when(norm == cat.lower(), F.lit(cat)).otherwise(out)
-    return out
+def _lookup(pairs: dict[str, str]) -> Column:
+    """A literal map from normalized text to its catalogue spelling."""
+    return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
 
 
-def _catalogue_file_type(category: Column, norm_ft: Column) -> Column:
-    out = F.lit(None).cast("string")
-    for cat, types in CATEGORY_FILE_TYPES.items():
-        for ft in types:
-            out = F.when((category == cat) & (norm_ft == ft.lower()), F.lit(ft)).otherwise(out)
-    return out
+CATEGORY_KEYS = {cat.lower(): cat for cat in CATEGORY_FILE_TYPES}
+FILE_TYPE_KEYS = {f"{cat}\u0001{ft.lower()}": ft for cat, types in CATEGORY_FILE_TYPES.items() for ft in types}
+LAYOUT_KEYS = {
+    "CCTV\u0001issues": "cctv", "CCTV\u0001submission time": "cctv",
+    "complaints\u0001performance": "complaints", f"complaints\u0001{CLOSURE_REPORT_TYPE}": "closures",
+    "missing\u0001performance": "missed_tasks",
+}
 
 
 def _layout(category: Column, file_type: Column) -> Column:
-    return (F.when(category == "CCTV", "cctv")
-            .when((category == "complaints") & (file_type == "performance"), "complaints")
-            .when(category == "complaints", "closures")
-            .when(category == "missing", "missed_tasks")
-            .otherwise("standard"))
+    key = F.concat(category, F.lit("\u0001"), F.coalesce(file_type, F.lit("")))
+    return F.coalesce(F.try_element_at(_lookup(LAYOUT_KEYS), key), F.lit("standard"))
 
 
 def _required_headers(layout: Column) -> Column:
@@ -70,10 +67,10 @@ def validate_feed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
     """
     headers = normalize_feed_headers(cells).groupBy("file_id").agg(F.collect_set("header").alias("headers"))
     f = files.join(headers, "file_id", "left")
-    category = _catalogue_category(F.lower(ustrip(F.col("category"))))
-    f = f.withColumn("_cat", category)
+    f = f.withColumn("_cat", F.try_element_at(_lookup(CATEGORY_KEYS), F.lower(ustrip(F.col("category")))))
+    ft_key = F.concat(F.col("_cat"), F.lit("\u0001"), F.lower(ustrip(F.col("file_type"))))
     ft = F.when(F.col("_cat") == "visits", F.lit(None).cast("string")).otherwise(
-        _catalogue_file_type(F.col("_cat"), F.lower(ustrip(F.col("file_type")))))
+        F.try_element_at(_lookup(FILE_TYPE_KEYS), ft_key))
     f = f.withColumn("_ft", ft)
     type_ok = F.col("_cat").isNotNull() & ((F.col("_cat") == "visits") | F.col("_ft").isNotNull())
     f = f.withColumn("_layout", F.when(type_ok, _layout(F.col("_cat"), F.col("_ft"))))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.operators import complaints, general, ranking, scope
+from branchwise.catalogue import NOT_PRODUCT_RELATED, ORDER_ERROR_TYPE, QUALITY_TYPE
+from branchwise.plans.sql_common import IS_COMPLAINT, VIEW, clean, key_value, split_list
 from branchwise.sources.tables import Tables
 
 
@@ -81,3 +83,53 @@ def complaints_report(spark: SparkSession, root: str) -> DataFrame:
     detail = t["detail"].agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("detail_rows").alias("section"), F.lit(None).cast("string").alias("label"), "n")
     return out.unionByName(detail)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARSED_SQL = f"""
+SELECT id, date, branch, code,
+       {split_list(key_value('issues', 'Type'))} AS types,
+       nullif({key_value('issues', 'Product')}, '') AS product,
+       {split_list(key_value('issues', 'Quality Detail'))} AS quality_details,
+       {split_list(key_value('issues', 'Order Error'))} AS order_errors
+FROM ({VIEW}) WHERE {IS_COMPLAINT}"""
+
+PARSE_COMPLAINTS_SQL = f"SELECT id, types, product, quality_details, order_errors FROM ({PARSED_SQL})"
+
+COMPLAINT_TYPE_COUNTS_SQL = f"""
+WITH t AS (SELECT {clean('unnest(types)')} AS complaint_type FROM ({PARSED_SQL}))
+SELECT complaint_type, count(*) AS n FROM t WHERE complaint_type IS NOT NULL GROUP BY 1"""
+
+COMPLAINT_PRODUCT_COUNTS_SQL = f"""
+WITH t AS (SELECT {clean('product')} AS product FROM ({PARSED_SQL})
+           WHERE product IS NOT NULL AND product <> '{NOT_PRODUCT_RELATED}')
+SELECT product, count(*) AS n FROM t WHERE product IS NOT NULL GROUP BY 1"""
+
+
+def _drilldown_sql(type_value: str, detail_col: str, label: str) -> str:
+    return f"""
+WITH p AS (SELECT * FROM ({PARSED_SQL})),
+w AS (SELECT len(list_filter(types, lambda x: x = '{type_value}')) AS w, {detail_col} AS d FROM p),
+e AS (SELECT w, {clean('unnest(d)')} AS {label} FROM w WHERE w > 0)
+SELECT {label}, CAST(sum(w) AS BIGINT) AS n FROM e WHERE {label} IS NOT NULL GROUP BY 1"""
+
+
+COMPLAINT_QUALITY_DETAILS_SQL = _drilldown_sql(QUALITY_TYPE, "quality_details", "detail")
+COMPLAINT_ORDER_ERRORS_SQL = _drilldown_sql(ORDER_ERROR_TYPE, "order_errors", "order_error")
+
+DAILY_COMPLAINT_COUNTS_SQL = f"SELECT date, count(*) AS n FROM ({VIEW}) WHERE {IS_COMPLAINT} GROUP BY date"
+
+COMPLAINT_BRANCH_RANKING_SQL = f"""
+WITH c AS (SELECT branch, count(*) AS n FROM ({VIEW}) WHERE {IS_COMPLAINT} GROUP BY branch)
+SELECT branch, n, CAST(rank() OVER (ORDER BY n) AS INTEGER) AS rank_no FROM c"""
+
+COMPLAINT_DETAIL_SQL = f"""
+SELECT id, date, branch, code, array_to_string(types, ', ') AS types_text, product,
+       array_to_string(quality_details, ', ') AS quality_text, array_to_string(order_errors, ', ') AS order_errors_text
+FROM ({PARSED_SQL})"""
+
+WEEKLY_COMPLAINT_TYPE_TREND_SQL = f"""
+WITH t AS (SELECT (date - CAST(isodow(date) - 1 AS INTEGER))::DATE AS week_start,
+                  {clean('unnest(types)')} AS complaint_type FROM ({PARSED_SQL}))
+SELECT week_start, complaint_type, count(*) AS n FROM t WHERE complaint_type IS NOT NULL GROUP BY ALL"""

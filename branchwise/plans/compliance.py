@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.operators import compliance, ranking, scope
+from branchwise.plans.sql_common import IS_MISSING, VIEW, norm_task, pct
 from branchwise.sources.tables import Tables
 
 YEAR_START = dt.date(2024, 1, 1)
@@ -68,3 +69,86 @@ def compare_compliance(spark: SparkSession, root: str,
                                 (dt.date(2024, 4, 1), dt.date(2024, 4, 30)))) -> DataFrame:
     missed, branches, schedule = _inputs(spark, root)
     return compliance.compare_compliance(missed, branches, schedule, list(periods))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Due counts are counted day by day over a generated calendar, independently of the closed form.
+
+
+def _due_sql(start: str, end: str) -> str:
+    return f"""
+SELECT task, {norm_task('task')} AS task_norm, frequency,
+       (SELECT count(*) FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) g(d)
+        WHERE frequency = 'daily' OR (frequency = 'weekly' AND weekday IS NOT NULL
+                                      AND isodow(d::DATE) - 1 = weekday)) AS expected
+FROM task_schedule"""
+
+
+def _compliance_sql(start: str, end: str) -> str:
+    return f"""
+WITH due AS (SELECT task_norm, max(expected) AS expected FROM ({_due_sql(start, end)}) GROUP BY 1 HAVING max(expected) > 0),
+e AS (SELECT coalesce(sum(expected), 0) AS expected FROM due),
+m AS (SELECT branch, count(*) AS missed FROM ({VIEW}) v
+      WHERE {IS_MISSING} AND date BETWEEN DATE '{start}' AND DATE '{end}'
+        AND {norm_task('issues')} IN (SELECT task_norm FROM due) GROUP BY branch),
+b AS (SELECT DISTINCT name AS branch FROM branch_list),
+r AS (SELECT b.branch, CAST(e.expected AS BIGINT) AS expected, coalesce(m.missed, 0) AS missed
+      FROM b CROSS JOIN e LEFT JOIN m USING (branch))
+SELECT branch, expected, missed,
+       CASE WHEN expected = 0 THEN 100.0::DOUBLE ELSE {pct('expected - missed', 'expected')} END AS done_rate,
+       CASE WHEN expected = 0 THEN 0.0::DOUBLE ELSE {pct('missed', 'expected')} END AS missing_rate
+FROM r"""
+
+
+def _with_text(sql: str) -> str:
+    return f"""SELECT *, printf('%.1f', done_rate) || '%' AS done_pct, printf('%.0f', missing_rate) || '%' AS missing_pct
+FROM ({sql})"""
+
+
+NORMALIZED_TASK_SCHEDULE_SQL = f"SELECT task, {norm_task('task')} AS task_norm, frequency, weekday FROM task_schedule"
+EXPECTED_TASK_COUNTS_SQL = _due_sql("2024-01-01", "2024-12-31")
+TASK_COMPLIANCE_SQL = _with_text(_compliance_sql("2024-01-01", "2024-12-31"))
+
+COMPLIANCE_BANDS_SQL = f"""
+SELECT branch, done_rate, CASE WHEN done_rate = 100 THEN 'exactly_100' WHEN done_rate >= 99 THEN 'at_least_99'
+  WHEN done_rate >= 98 THEN 'at_least_98' WHEN done_rate >= 96 THEN 'at_least_96'
+  WHEN done_rate >= 93 THEN 'at_least_93' WHEN done_rate >= 90 THEN 'at_least_90'
+  WHEN done_rate >= 85 THEN 'at_least_85' ELSE 'below_85' END AS band
+FROM ({TASK_COMPLIANCE_SQL})"""
+
+COMPLIANCE_RANKING_SQL = f"""
+SELECT branch, CAST(rank() OVER (ORDER BY missing_rate) AS INTEGER) AS rank_no, missing_rate, done_pct, missing_pct
+FROM ({TASK_COMPLIANCE_SQL})"""
+
+BEST_AND_WORST_BRANCHES_SQL = f"""
+WITH r AS ({COMPLIANCE_RANKING_SQL}),
+s AS (SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY missing_rate, branch) AS INTEGER) AS position,
+             branch, missing_rate FROM r
+      UNION ALL
+      SELECT 'worst', CAST(row_number() OVER (ORDER BY missing_rate DESC, branch DESC) AS INTEGER), branch,
+             missing_rate FROM r)
+SELECT * FROM s WHERE position <= 10 AND (SELECT count(*) FROM r) > 1"""
+
+ORDER_BY_TEXT_RATE_SQL = f"""
+WITH t AS (SELECT branch, done_pct, TRY_CAST(regexp_replace(done_pct, '%+$', '') AS DOUBLE) AS done_value
+           FROM ({TASK_COMPLIANCE_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY done_value DESC NULLS LAST, branch) AS INTEGER) AS position,
+       branch, done_pct, done_value FROM t"""
+
+MONTHLY_TASK_COMPLIANCE_SQL = " UNION ALL ".join(
+    f"SELECT DATE '2024-{m:02d}-01' AS month, branch, expected, missed, done_rate FROM ("
+    + _compliance_sql(f"2024-{m:02d}-01", str(dt.date(2024 + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)))
+    + ")" for m in range(1, 13))
+
+MISSED_COUNTS_BY_TASK_SQL = f"""
+WITH m AS (SELECT branch, {norm_task('issues')} AS task_norm FROM ({VIEW}) v
+           WHERE {IS_MISSING} AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+s AS (SELECT DISTINCT {norm_task('task')} AS task_norm FROM task_schedule)
+SELECT branch, task_norm, count(*) AS n, task_norm IN (SELECT task_norm FROM s) AS scheduled FROM m GROUP BY ALL"""
+
+COMPARE_COMPLIANCE_SQL = f"""
+WITH p1 AS ({_compliance_sql("2024-03-01", "2024-03-31")}), p2 AS ({_compliance_sql("2024-04-01", "2024-04-30")}),
+b AS (SELECT branch FROM p1 UNION SELECT branch FROM p2)
+SELECT b.branch, 1 AS period, coalesce(p1.done_rate, 0) AS done_rate FROM b LEFT JOIN p1 USING (branch)
+UNION ALL
+SELECT b.branch, 2, coalesce(p2.done_rate, 0) FROM b LEFT JOIN p2 USING (branch)"""

@@ -68,5 +68,5 @@ def key_value(text: str, key: str) -> str:
 
 
 def split_list(value: str) -> str:
-    return (f"list_filter(list_transform(string_split(coalesce({value}, ''), ','), x -> {strip('x')}), "
-            f"x -> x <> '')")
+    return (f"list_filter(list_transform(string_split(coalesce({value}, ''), ','), lambda x: {strip('x')}), "
+            f"lambda x: x <> '')")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import general
+from branchwise.plans import closures, complaints, compliance, general
 
 CASES = {
     "analysis_view": (general.analysis_view, general.ANALYSIS_VIEW_SQL),
@@ -20,4 +20,32 @@ CASES = {
     "general_branch_ranking": (general.general_branch_ranking, general.GENERAL_BRANCH_RANKING_SQL),
     "monthly_branch_trend": (general.monthly_branch_trend, general.MONTHLY_BRANCH_TREND_SQL),
     "classify_selection": (general.classify_selection, general.CLASSIFY_SELECTION_SQL),
-}
+    "parse_complaints": (complaints.parse_complaints, complaints.PARSE_COMPLAINTS_SQL),
+    "complaint_type_counts": (complaints.complaint_type_counts, complaints.COMPLAINT_TYPE_COUNTS_SQL),
+    "complaint_product_counts": (complaints.complaint_product_counts, complaints.COMPLAINT_PRODUCT_COUNTS_SQL),
+    "complaint_quality_details": (complaints.complaint_quality_details, complaints.COMPLAINT_QUALITY_DETAILS_SQL),
+    "complaint_order_errors": (complaints.complaint_order_errors, complaints.COMPLAINT_ORDER_ERRORS_SQL),
+    "daily_complaint_counts": (complaints.daily_complaint_counts, complaints.DAILY_COMPLAINT_COUNTS_SQL),
+    "complaint_branch_ranking": (complaints.complaint_branch_ranking, complaints.COMPLAINT_BRANCH_RANKING_SQL),
+    "complaint_detail": (complaints.complaint_detail, complaints.COMPLAINT_DETAIL_SQL),
+    "weekly_complaint_type_trend": (complaints.weekly_complaint_type_trend, complaints.WEEKLY_COMPLAINT_TYPE_TREND_SQL),
+    "closure_summary_by_manager": (closures.closure_summary_by_manager, closures.CLOSURE_SUMMARY_BY_MANAGER_SQL),
+    "closure_summary_by_branch": (closures.closure_summary_by_branch, closures.CLOSURE_SUMMARY_BY_BRANCH_SQL),
+    "closure_totals": (closures.closure_totals, closures.CLOSURE_TOTALS_SQL),
+    "closure_status_distribution": (closures.closure_status_distribution, closures.CLOSURE_STATUS_DISTRIBUTION_SQL),
+    "low_completion_branches": (closures.low_completion_branches, closures.LOW_COMPLETION_BRANCHES_SQL),
+    "low_completion_totals": (closures.low_completion_totals, closures.LOW_COMPLETION_TOTALS_SQL),
+    "low_completion_reasons": (closures.low_completion_reasons, closures.LOW_COMPLETION_REASONS_SQL),
+    "format_closure_summary": (closures.format_closure_summary, closures.FORMAT_CLOSURE_SUMMARY_SQL),
+    "top_closure_branches": (closures.top_closure_branches, closures.TOP_CLOSURE_BRANCHES_SQL),
+    "normalized_task_schedule": (compliance.normalized_task_schedule, compliance.NORMALIZED_TASK_SCHEDULE_SQL),
+    "expected_task_counts": (compliance.expected_task_counts, compliance.EXPECTED_TASK_COUNTS_SQL),
+    "task_compliance": (compliance.task_compliance, compliance.TASK_COMPLIANCE_SQL),
+    "compliance_bands": (compliance.compliance_bands, compliance.COMPLIANCE_BANDS_SQL),
+    "compliance_ranking": (compliance.compliance_ranking, compliance.COMPLIANCE_RANKING_SQL),
+    "best_and_worst_branches": (compliance.best_and_worst_branches, compliance.BEST_AND_WORST_BRANCHES_SQL),
+    "order_by_text_rate": (compliance.order_by_text_rate, compliance.ORDER_BY_TEXT_RATE_SQL),
+    "monthly_task_compliance": (compliance.monthly_task_compliance, compliance.MONTHLY_TASK_COMPLIANCE_SQL),
+    "missed_counts_by_task": (compliance.missed_counts_by_task, compliance.MISSED_COUNTS_BY_TASK_SQL),
+    "compare_compliance": (compliance.compare_compliance, compliance.COMPARE_COMPLIANCE_SQL),
+}
\ No newline at end of file

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.operators import compliance, periods, scope
+from branchwise.plans.sql_common import COMPARISON, IS_CLOSURE, IS_COMPLAINT, VIEW, clean, key_value, split_list
 from branchwise.sources.tables import Tables
 
 DEFAULT_PERIODS = ((dt.date(2024, 3, 1), dt.date(2024, 3, 31)), (dt.date(2024, 3, 25), dt.date(2024, 4, 30)))
@@ -79,3 +80,50 @@ def compare_periods_report(spark: SparkSession, root: str, chosen=DEFAULT_PERIOD
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DEFAULT_PERIODS_SQL = f"""
+WITH b AS (SELECT min(date) AS lo, max(date) AS hi FROM ({VIEW})),
+p1 AS (SELECT lo AS s1, least(lo + 6, hi) AS e1, hi FROM b),
+p2 AS (SELECT s1, e1, least(e1 + 1, hi) AS s2, hi FROM p1)
+SELECT 1 AS period, s1 AS start_date, e1 AS end_date FROM p2
+UNION ALL SELECT 2, s2, least(s2 + 6, hi) FROM p2"""
+
+_LABELLED = f"""
+SELECT v.*, p.period FROM ({VIEW}) v
+JOIN (VALUES (1, DATE '2024-03-01', DATE '2024-03-31'), (2, DATE '2024-03-25', DATE '2024-04-30')) p(period, s, e)
+  ON v.date BETWEEN p.s AND p.e"""
+
+LABEL_PERIODS_SQL = f"SELECT id, CAST(period AS INTEGER) AS period FROM ({_LABELLED})"
+
+PERIOD_TOTALS_SQL = f"""
+WITH l AS ({_LABELLED}),
+f AS (SELECT 'complaints' AS feed, {IS_COMPLAINT} AS hit, period FROM l
+      UNION ALL SELECT 'closures', {IS_CLOSURE}, period FROM l
+      UNION ALL SELECT 'general', {COMPARISON}, period FROM l),
+a AS (SELECT feed, count(*) FILTER (WHERE hit AND period = 1) AS p1_total,
+             count(*) FILTER (WHERE hit AND period = 2) AS p2_total FROM f GROUP BY feed)
+SELECT feed, p1_total, p2_total, p2_total - p1_total AS delta,
+       CASE WHEN p2_total - p1_total >= 0 THEN '+' ELSE '' END || CAST(p2_total - p1_total AS VARCHAR) AS delta_text
+FROM a"""
+
+COUNT_BY_PERIOD_SQL = f"""
+WITH l AS ({_LABELLED}),
+m AS (SELECT 'complaints_branch' AS measure, branch AS label, period FROM l WHERE {IS_COMPLAINT}
+      UNION ALL SELECT 'complaints_type', unnest({split_list(key_value('issues', 'Type'))}), period FROM l
+        WHERE {IS_COMPLAINT}
+      UNION ALL SELECT 'closures_branch', branch, period FROM l WHERE {IS_CLOSURE}
+      UNION ALL SELECT 'closures_status', issues, period FROM l WHERE {IS_CLOSURE}
+      UNION ALL SELECT 'general_branch', branch, period FROM l WHERE {COMPARISON}
+      UNION ALL SELECT 'general_category', upload_category, period FROM l WHERE {COMPARISON}),
+c AS (SELECT measure, {clean('label')} AS label, CAST(period AS INTEGER) AS period FROM m)
+SELECT measure, label, period, count(*) AS n FROM c WHERE label IS NOT NULL GROUP BY ALL"""
+
+COMPARE_TOP_ISSUES_SQL = f"""
+WITH l AS (SELECT * FROM ({_LABELLED}) WHERE {COMPARISON} AND issues IS NOT NULL),
+c AS (SELECT issues AS issue, count(*) FILTER (WHERE period = 1) AS n1, count(*) FILTER (WHERE period = 2) AS n2
+      FROM l GROUP BY 1),
+t AS (SELECT * FROM c ORDER BY n1 + n2 DESC, issue LIMIT 15)
+SELECT issue, 1 AS period, n1 AS n FROM t UNION ALL SELECT issue, 2, n2 FROM t"""

@@ -35,3 +35,16 @@ def score_sheet_report(spark: SparkSession, root: str, as_of=dt.datetime(2025, 1
     export_csv(kept, f"{path}/rows", bom=False)
     scores.mean_score_by_time(kept).write.mode("overwrite").parquet(f"{path}/mean_by_time")
     return kept
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRAILING_SCORE_WINDOW_SQL = """
+SELECT * FROM scores WHERE date BETWEEN TIMESTAMP '2024-12-24 12:00:00' AND TIMESTAMP '2024-12-31 12:00:00'
+  AND category IN ('CCTV', 'complaints')"""
+
+MEAN_SCORE_BY_TIME_SQL = "SELECT date, avg(performance) AS avg_performance FROM scores WHERE date IS NOT NULL GROUP BY date"
+
+SCORE_SHEET_REPORT_SQL = """
+SELECT * FROM scores WHERE date BETWEEN TIMESTAMP '2024-12-02 00:00:00' AND TIMESTAMP '2025-01-01 00:00:00'
+  AND category IN ('operation-training', 'CCTV', 'complaints', 'missing', 'visits')"""

@@ -17,6 +17,7 @@ from branchwise.sources.store import IncidentStore, analysis_view
 from branchwise.sources.tables import Tables
 from branchwise.sources.versioned import VersionedTable
 from branchwise.sources.workspace import ensure_checkpoint_dir, new_work_dir
+from branchwise.plans.sql_common import VIEW
 
 # ---------------------------------------------------------------- manifest views
 
@@ -234,4 +235,42 @@ def export_selection_csv(spark: SparkSession, root: str, start=dt.date(2024, 6,
     rows = filter_period(Tables(spark, root).view, start, end)
     path = out_dir or new_work_dir(spark, "export-selection")
     export_csv(rows, path)
-    return read_csv(spark, path, EXPORT_SCHEMA)
+    back = read_csv(spark, path, EXPORT_SCHEMA)
+    # Empty text and NULL are both written as an empty field; read both back as NULL.
+    return back.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "STRING" else F.col(c)
+                         for c, t in (f.split(" ") for f in EXPORT_SCHEMA.split(", "))])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LIST_BATCHES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY submission_date DESC NULLS LAST, id DESC) AS INTEGER) AS position,
+       id, filename, category, coalesce(file_type, 'N/A') AS file_type_label, submission_date FROM uploads"""
+
+DUPLICATE_STORED_BATCHES_SQL = """
+WITH g AS (SELECT id, min(id) OVER w AS first_id, count(*) OVER w AS n_in_group FROM uploads
+           WINDOW w AS (PARTITION BY filename, uploader, category, file_type, submission_date))
+SELECT id, first_id, n_in_group, id = first_id AS is_first FROM g WHERE n_in_group >= 2"""
+
+BATCH_ARRIVAL_LAG_SQL = """
+SELECT u.id, CAST(date_diff('day', u.submission_date, CAST(u.timestamp AS DATE)) AS INTEGER) AS lag_days,
+       count(i.id) AS n_rows, min(i.date) AS min_date, max(i.date) AS max_date
+FROM uploads u LEFT JOIN issues i ON i.upload_id = u.id GROUP BY u.id, u.submission_date, u.timestamp"""
+
+ORPHAN_ISSUE_ROWS_SQL = """
+SELECT upload_id, count(*) AS n_rows, min(date) AS min_date, max(date) AS max_date FROM issues
+WHERE upload_id NOT IN (SELECT id FROM uploads) GROUP BY upload_id"""
+
+DELETE_BATCHES_SQL = f"""
+SELECT id, upload_id FROM ({VIEW}) WHERE upload_id NOT IN (SELECT upload_id FROM batch_deletions)"""
+
+MERGE_MONTHLY_BRANCH_COUNTS_SQL = f"""
+SELECT date_trunc('month', date)::DATE AS month, upload_category, branch, count(*) AS n FROM ({VIEW})
+WHERE upload_id NOT IN (SELECT upload_id FROM batch_deletions) GROUP BY ALL"""
+
+# Empty text may read back from CSV as NULL, so the reference treats the two alike.
+EXPORT_SELECTION_CSV_SQL = f"""
+SELECT id, upload_id, nullif(code, '') AS code, nullif(issues, '') AS issues, nullif(branch, '') AS branch,
+       nullif(area_manager, '') AS area_manager, date, nullif(report_type, '') AS report_type,
+       nullif(shift, '') AS shift, nullif(upload_category, '') AS upload_category
+FROM ({VIEW}) WHERE date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import closures, complaints, compliance, general
+from branchwise.plans import closures, compare, complaints, compliance, general, scores, store
 
 CASES = {
     "analysis_view": (general.analysis_view, general.ANALYSIS_VIEW_SQL),
@@ -48,4 +48,18 @@ CASES = {
     "monthly_task_compliance": (compliance.monthly_task_compliance, compliance.MONTHLY_TASK_COMPLIANCE_SQL),
     "missed_counts_by_task": (compliance.missed_counts_by_task, compliance.MISSED_COUNTS_BY_TASK_SQL),
     "compare_compliance": (compliance.compare_compliance, compliance.COMPARE_COMPLIANCE_SQL),
-}
\ No newline at end of file
+    "label_periods": (compare.label_periods, compare.LABEL_PERIODS_SQL),
+    "period_totals": (compare.period_totals, compare.PERIOD_TOTALS_SQL),
+    "count_by_period": (compare.count_by_period, compare.COUNT_BY_PERIOD_SQL),
+    "compare_top_issues": (compare.compare_top_issues, compare.COMPARE_TOP_ISSUES_SQL),
+    "list_batches": (store.list_batches, store.LIST_BATCHES_SQL),
+    "duplicate_stored_batches": (store.duplicate_stored_batches, store.DUPLICATE_STORED_BATCHES_SQL),
+    "batch_arrival_lag": (store.batch_arrival_lag, store.BATCH_ARRIVAL_LAG_SQL),
+    "orphan_issue_rows": (store.orphan_issue_rows, store.ORPHAN_ISSUE_ROWS_SQL),
+    "delete_batches": (store.delete_batches, store.DELETE_BATCHES_SQL),
+    "merge_monthly_branch_counts": (store.merge_monthly_branch_counts, store.MERGE_MONTHLY_BRANCH_COUNTS_SQL),
+    "export_selection_csv": (store.export_selection_csv, store.EXPORT_SELECTION_CSV_SQL),
+    "trailing_score_window": (scores.trailing_score_window, scores.TRAILING_SCORE_WINDOW_SQL),
+    "mean_score_by_time": (scores.mean_score_by_time, scores.MEAN_SCORE_BY_TIME_SQL),
+    "score_sheet_report": (scores.score_sheet_report, scores.SCORE_SHEET_REPORT_SQL),
+}

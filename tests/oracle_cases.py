@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import closures, compare, complaints, compliance, general, scores, store
+from branchwise.plans import closures, compare, complaints, compliance, feeds, general, scores, store
 
 CASES = {
     "analysis_view": (general.analysis_view, general.ANALYSIS_VIEW_SQL),
@@ -62,4 +62,20 @@ CASES = {
     "trailing_score_window": (scores.trailing_score_window, scores.TRAILING_SCORE_WINDOW_SQL),
     "mean_score_by_time": (scores.mean_score_by_time, scores.MEAN_SCORE_BY_TIME_SQL),
     "score_sheet_report": (scores.score_sheet_report, scores.SCORE_SHEET_REPORT_SQL),
+    "normalize_feed_headers": (feeds.normalize_feed_headers, feeds.NORMALIZE_FEED_HEADERS_SQL),
+    "validate_feed_files": (feeds.validate_feed_files, feeds.VALIDATE_FEED_FILES_SQL),
+    "parse_feed_dates": (feeds.parse_feed_dates, feeds.PARSE_FEED_DATES_SQL),
+    "ingest_audit": (feeds.ingest_audit, feeds.INGEST_AUDIT_SQL),
+    "conform_standard_feed": (feeds.conform_standard_feed, feeds.CONFORM_STANDARD_FEED_SQL),
+    "conform_cctv_feed": (feeds.conform_cctv_feed, feeds.CONFORM_CCTV_FEED_SQL),
+    "conform_complaint_feed": (feeds.conform_complaint_feed, feeds.CONFORM_COMPLAINT_FEED_SQL),
+    "conform_closure_feed": (feeds.conform_closure_feed, feeds.CONFORM_CLOSURE_FEED_SQL),
+    "conform_missed_task_feed": (feeds.conform_missed_task_feed, feeds.CONFORM_MISSED_TASK_FEED_SQL),
+    "branch_lookup_keys": (feeds.branch_lookup_keys, feeds.BRANCH_LOOKUP_KEYS_SQL),
+    "resolve_feed_branches": (feeds.resolve_feed_branches, feeds.RESOLVE_FEED_BRANCHES_SQL),
+    "unmapped_feed_branches": (feeds.unmapped_feed_branches, feeds.UNMAPPED_FEED_BRANCHES_SQL),
+    "find_duplicate_batches": (feeds.find_duplicate_batches, feeds.FIND_DUPLICATE_BATCHES_SQL),
+    "repeated_feed_rows": (feeds.repeated_feed_rows, feeds.REPEATED_FEED_ROWS_SQL),
+    "ingest_rows": (feeds.ingest_rows, feeds.INGEST_ROWS_SQL),
+    "ingest_feed_batches": (store.ingest_feed_batches, feeds.INGEST_ROWS_SQL),
 }

@@ -13,6 +13,8 @@ from branchwise.functions.text import collapse_spaces, ustrip
 from branchwise.operators import compliance, scope
 from branchwise.operators.graph import connected_components
 from branchwise.plans.feeds import FeedBatch
+from branchwise.plans.compliance import TASK_COMPLIANCE_SQL
+from branchwise.plans import sql_common as sql
 from branchwise.sources.tables import Tables
 
 
@@ -120,3 +122,19 @@ def branch_scorecard(spark: SparkSession, root: str, start=dt.date(2024, 1, 1),
             .select("branch", F.coalesce("general_n", F.lit(0)).cast("long").alias("general_n"),
                     F.coalesce("complaints_n", F.lit(0)).cast("long").alias("complaints_n"),
                     completion.alias("closure_completion_pct"), "done_rate"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BRANCH_SCORECARD_SQL = f"""
+WITH v AS ({sql.VIEW}),
+g AS (SELECT branch, count(*) FILTER (WHERE {sql.PRIMARY}) AS general_n, count(*) FILTER (WHERE {sql.IS_COMPLAINT}) AS complaints_n,
+             count(*) FILTER (WHERE {sql.IS_CLOSURE}) AS closure_rows,
+             count(*) FILTER (WHERE {sql.IS_CLOSURE} AND issues IN ({", ".join(f"'{v}'" for _, v in CLOSURE_STATUSES)})) AS known,
+             count(*) FILTER (WHERE {sql.IS_CLOSURE} AND issues = '{COMPLETED_STATUS}') AS completed
+      FROM v GROUP BY branch),
+t AS ({TASK_COMPLIANCE_SQL}),
+b AS (SELECT DISTINCT name AS branch FROM branch_list)
+SELECT b.branch, coalesce(general_n, 0) AS general_n, coalesce(complaints_n, 0) AS complaints_n,
+       CASE WHEN closure_rows > 0 THEN {sql.round1(sql.pct('completed', 'known'))} END AS closure_completion_pct, t.done_rate
+FROM b LEFT JOIN g USING (branch) LEFT JOIN t USING (branch)"""

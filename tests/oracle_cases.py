@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from branchwise.plans import closures, compare, complaints, compliance, feeds, general, scores, store
+from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, general, scores, store
+from branchwise.streaming import counts as stream_counts
+from branchwise.streaming import ingest as stream_ingest
 
 CASES = {
     "analysis_view": (general.analysis_view, general.ANALYSIS_VIEW_SQL),
@@ -78,4 +80,8 @@ CASES = {
     "repeated_feed_rows": (feeds.repeated_feed_rows, feeds.REPEATED_FEED_ROWS_SQL),
     "ingest_rows": (feeds.ingest_rows, feeds.INGEST_ROWS_SQL),
     "ingest_feed_batches": (store.ingest_feed_batches, feeds.INGEST_ROWS_SQL),
+    "stream_ingest_feed_cells": (stream_ingest.stream_ingest_feed_cells, feeds.INGEST_ROWS_SQL),
+    "stream_daily_issue_counts": (stream_counts.stream_daily_issue_counts, stream_counts.STREAM_DAILY_ISSUE_COUNTS_SQL),
+    "stream_missed_task_counts": (stream_counts.stream_missed_task_counts, stream_counts.STREAM_MISSED_TASK_COUNTS_SQL),
+    "branch_scorecard": (branches.branch_scorecard, branches.BRANCH_SCORECARD_SQL),
 }

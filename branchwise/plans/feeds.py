@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,23 @@ class FeedBatch:
         self.files = files
         self.cells = cells
         self.branch_list = branch_list
-        self.validated = feeds.validate_feed_files(files, cells)
-        self.rows = feeds.feed_rows(files, cells, self.validated)
+        self.column_headers = feeds.normalize_feed_headers(cells)
+        self.validated = feeds.validate_feed_files(files, cells, self.column_headers)
+        self.rows = feeds.feed_rows(files, cells, self.validated, self.column_headers)
+
+    def persist(self) -> FeedBatch:
+        """Keep the verdicts and pivoted rows (memory, spilling to disk) while several outputs read them."""
+        self.column_headers = self.column_headers.persist(StorageLevel.MEMORY_AND_DISK)
+        self.validated = feeds.validate_feed_files(self.files, self.cells, self.column_headers).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self.rows = feeds.feed_rows(self.files, self.cells, self.validated, self.column_headers).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.rows.unpersist()
+        self.validated.unpersist()
+        self.column_headers.unpersist()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> FeedBatch:

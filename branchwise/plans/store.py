@@ -94,12 +94,22 @@ APPLIED_SCHEMA = "upload_id BIGINT, sign INT"
 KEYS = ["month", "upload_category", "branch"]
 
 
+def batch_group_counts(view: DataFrame) -> DataFrame:
+    """Rows per (batch, month, category, branch): the deltas that batches add or remove.
+
+    One scan and one partially aggregated shuffle of the facts; every later merge works on this
+    far smaller table instead of the facts.
+    """
+    return view.groupBy("upload_id", month_start(F.col("date")).alias("month"), "upload_category", "branch").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 class MonthlyBranchCounts:
     """Monthly row counts per (category, branch), kept current by merging batch deltas.
 
     ``applied`` remembers which batches were added (+1) and removed (-1), so applying a batch or a
-    removal twice changes nothing. Each merge aggregates only the new batches' rows, full-outer-joins
-    the small delta into the summary, drops groups that fall to zero and writes a new version.
+    removal twice changes nothing. Each merge sums only the new batches' deltas, full-outer-joins
+    that small delta into the summary, drops groups that fall to zero and writes a new version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -111,7 +121,7 @@ class MonthlyBranchCounts:
     def current(self) -> DataFrame:
         return self.summary.read()
 
-    def _merge(self, view: DataFrame, batch_ids: DataFrame, sign: int) -> None:
+    def _merge(self, deltas: DataFrame, batch_ids: DataFrame, sign: int) -> None:
         applied = self.applied.read()
         if sign > 0:
             todo = batch_ids.join(applied.select("upload_id"), "upload_id", "left_anti")
@@ -121,9 +131,8 @@ class MonthlyBranchCounts:
             todo = batch_ids.join(added, "upload_id", "left_semi").join(removed, "upload_id", "left_anti")
         ensure_checkpoint_dir(self.spark)
         todo = todo.distinct().checkpoint()
-        rows = view.join(todo, "upload_id", "left_semi")
-        delta = rows.groupBy(month_start(F.col("date")).alias("month"), "upload_category", "branch").agg(
-            (F.count(F.lit(1)) * F.lit(sign)).alias("d"))
+        delta = (deltas.join(todo, "upload_id", "left_semi").groupBy(*KEYS)
+                 .agg((F.sum("n") * F.lit(sign)).alias("d")))
         cur = self.summary.read()
         cond = [cur[k].eqNullSafe(delta[k]) for k in KEYS]
         merged = cur.join(delta, cond, "full").select(
@@ -133,29 +142,36 @@ class MonthlyBranchCounts:
         self.summary.write(merged.where(F.col("n") != 0), self._version)
         self.applied.write(applied.unionByName(todo.withColumn("sign", F.lit(sign))), self._version)
 
-    def add_batches(self, view: DataFrame, batch_ids: DataFrame) -> None:
-        self._merge(view, batch_ids.select("upload_id"), +1)
+    def add_batches(self, deltas: DataFrame, batch_ids: DataFrame) -> None:
+        """Add the deltas (``batch_group_counts``) of batches not applied yet."""
+        self._merge(deltas, batch_ids.select("upload_id"), +1)
 
-    def remove_batches(self, view: DataFrame, batch_ids: DataFrame) -> None:
-        self._merge(view, batch_ids.select("upload_id"), -1)
+    def remove_batches(self, deltas: DataFrame, batch_ids: DataFrame) -> None:
+        """Subtract the deltas of applied batches not removed yet."""
+        self._merge(deltas, batch_ids.select("upload_id"), -1)
 
 
-def merge_monthly_branch_counts(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+def merge_monthly_branch_counts(spark: SparkSession, root: str, state_root: str | None = None,
+                                wave: str = "quarter") -> DataFrame:
     """Maintain the monthly counts by merging batches as they arrived, then the removal requests.
 
-    Batches are merged in arrival order, one merge per calendar month of arrival; then every
-    requested removal of an existing batch is subtracted once. The result equals a full recount.
+    Batches are merged in arrival order, one merge per arrival period (``wave``: a ``date_trunc``
+    unit such as month or quarter); then every requested removal of an existing batch is
+    subtracted once. The result equals a full recount.
     """
     t = Tables(spark, root)
-    # All rows of batches with a manifest row; a removed batch's rows are subtracted later.
-    view = analysis_view(t.issues, t.uploads)
+    ensure_checkpoint_dir(spark)
+    # Per-batch deltas of every batch with a manifest row, computed in one scan and kept in the
+    # shared checkpoint folder; a removed batch's deltas are subtracted later.
+    deltas = batch_group_counts(analysis_view(t.issues, t.uploads)).checkpoint()
     counts = MonthlyBranchCounts(spark, state_root or new_work_dir(spark, "monthly-counts"))
-    arrivals = t.uploads.select(F.col("id").alias("upload_id"), F.trunc("timestamp", "month").alias("wave"))
+    arrivals = t.uploads.select(F.col("id").alias("upload_id"), F.date_trunc(wave, "timestamp").alias("wave"))
+    # One merge per arrival period: a short, calendar-bounded list.
     waves = sorted(r.wave for r in arrivals.select("wave").distinct().toLocalIterator())
     for wave in waves:
-        counts.add_batches(view, arrivals.where(F.col("wave") == F.lit(wave)))
+        counts.add_batches(deltas, arrivals.where(F.col("wave") == F.lit(wave)))
     removals = t.batch_deletions.select("upload_id").join(arrivals.select("upload_id"), "upload_id", "left_semi")
-    counts.remove_batches(view, removals)
+    counts.remove_batches(deltas, removals)
     return counts.current()
 
 
@@ -177,23 +193,36 @@ class IngestJob:
         self.root = store_root.rstrip("/")
 
     def run(self, batch: FeedBatch, stored_uploads: DataFrame | None = None, tag: str = "run") -> None:
+        """Store the accepted workbooks of ``batch`` and write the side outputs of this run under ``tag``.
+
+        The pivoted workbook rows and the file verdicts are persisted for the run, so the facts,
+        audit and unmapped outputs share one pass over the cells.
+        """
+        batch.persist()
+        try:
+            self._run(batch, stored_uploads, tag)
+        finally:
+            batch.unpersist()
+
+    def _run(self, batch: FeedBatch, stored_uploads: DataFrame | None, tag: str) -> None:
         already = self.store.uploads().select(F.col("id").alias("file_id"))
         rows = batch.ingest_rows().join(already, "file_id", "left_anti")
         facts = rows.select(F.col("row_no").cast("long").alias("id"), F.col("file_id").alias("upload_id"), "code",
                             "issues", "branch", "area_manager", "date", "report_type", "shift", "match_tier")
         self.store.write_facts(facts)
-        # Manifest rows only for batches whose facts are now stored.
-        stored = self.store.raw_facts().select(F.col("upload_id").alias("file_id")).distinct()
-        accepted = (batch.validated.where("ok").select("file_id", "category", "file_type")
+        # The facts are stored; publish a manifest row for each accepted workbook (valid, with at
+        # least one row in its window), which are exactly the workbooks that had rows to store.
+        audit = batch.audit().persist()
+        accepted = (audit.where(~F.col("refused")).select("file_id")
+                    .join(batch.validated.select("file_id", "category", "file_type"), "file_id")
                     .join(batch.files.select("file_id", "filename", "uploader", "received_at", "import_from"), "file_id")
-                    .join(stored, "file_id", "left_semi").join(already, "file_id", "left_anti"))
+                    .join(already, "file_id", "left_anti"))
         manifest = accepted.select(
             "filename", "uploader", F.col("received_at").alias("timestamp"), "file_type", "category",
             F.col("import_from").alias("submission_date"),
             F.concat(F.lit("feeds/"), F.col("file_id").cast("string"), F.lit("/"), F.col("filename")).alias("source_path"),
             F.col("file_id").alias("id"))
         self.store.write_manifest(manifest)
-        audit = batch.audit()
         refused = (batch.validated.where(~F.col("ok")).select("file_id", "reason", "missing_columns")
                    .unionByName(audit.where("refused").select(
                        "file_id", F.lit("no rows in import window").alias("reason"),
@@ -203,6 +232,7 @@ class IngestJob:
         known = self.store.uploads() if stored_uploads is None else stored_uploads.unionByName(self.store.uploads())
         feeds.find_duplicate_batches(batch.files, known).write.mode("overwrite").parquet(f"{self.root}/duplicates/{tag}")
         br.unmapped_branches(rows).write.mode("overwrite").parquet(f"{self.root}/unmapped/{tag}")
+        audit.unpersist()
 
     def stored_rows(self) -> DataFrame:
         """Stored rows of published batches in the ingest output shape."""

@@ -59,13 +59,14 @@ def _required_headers(layout: Column) -> Column:
     return out
 
 
-def validate_feed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
+def validate_feed_files(files: DataFrame, cells: DataFrame, column_headers: DataFrame | None = None) -> DataFrame:
     """Verdict per incoming workbook: its catalogue category, file type and layout, or why it is refused.
 
     Checks in order: unknown category, invalid file type, reversed window, missing columns. Visits
-    take no file type.
+    take no file type. ``column_headers`` (from ``normalize_feed_headers``) may be passed to reuse it.
     """
-    headers = normalize_feed_headers(cells).groupBy("file_id").agg(F.collect_set("header").alias("headers"))
+    cols = column_headers if column_headers is not None else normalize_feed_headers(cells)
+    headers = cols.groupBy("file_id").agg(F.collect_set("header").alias("headers"))
     f = files.join(headers, "file_id", "left")
     f = f.withColumn("_cat", F.try_element_at(_lookup(CATEGORY_KEYS), F.lower(ustrip(F.col("category")))))
     ft_key = F.concat(F.col("_cat"), F.lit("\u0001"), F.lower(ustrip(F.col("file_type"))))
@@ -88,30 +89,32 @@ def validate_feed_files(files: DataFrame, cells: DataFrame) -> DataFrame:
         "missing_columns", reason.isNull().alias("ok"), reason.alias("reason"))
 
 
-def _column_roles(files_v: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(file_id, col_no, role)``: the first column of each file holding each required header."""
-    pairs = [F.lit(f"{layout}\u0001{header}") for layout, cols in LAYOUT_COLUMNS.items() for header in cols]
-    roles = [F.lit(role) for cols in LAYOUT_COLUMNS.values() for role in cols.values()]
-    role_map = F.map_from_arrays(F.array(*pairs), F.array(*roles))
-    headers = normalize_feed_headers(cells).join(files_v.select("file_id", "layout").where(F.col("layout").isNotNull()),
-                                                 "file_id")
-    role = F.try_element_at(role_map, F.concat(F.col("layout"), F.lit("\u0001"), F.col("header")))
-    with_role = headers.select("file_id", "col_no", role.alias("role")).where(F.col("role").isNotNull())
-    return with_role.groupBy("file_id", "role").agg(F.min("col_no").alias("col_no"))
+ROLE_MAP_KEYS = {f"{layout}\u0001{header}": role for layout, cols in LAYOUT_COLUMNS.items()
+                 for header, role in cols.items()}
 
 
-def feed_rows(files: DataFrame, cells: DataFrame, validated: DataFrame | None = None) -> DataFrame:
+def feed_rows(files: DataFrame, cells: DataFrame, validated: DataFrame | None = None,
+              column_headers: DataFrame | None = None) -> DataFrame:
     """One row per data row of workbooks with a known layout, with each role's cell as a column.
 
     Columns: the file verdict (``FILE_COLUMNS``), ``row_no``, one column per role, and the parsed
-    ``date`` with ``bad`` when it cannot be read.
+    ``date`` with ``bad`` when it cannot be read. Each cell finds its role from its own normalized
+    header and its workbook's layout (a join with one row per workbook), and the cells are gathered
+    per data row with a single shuffle on ``(file_id, row_no)``. When two columns share a header
+    the first column wins.
     """
-    v = validated if validated is not None else validate_feed_files(files, cells)
+    v = validated if validated is not None else validate_feed_files(files, cells, column_headers)
     files_v = (v.join(files.select("file_id", "import_from", "import_to"), "file_id")
                .select(*FILE_COLUMNS).where(F.col("layout").isNotNull()))
-    roles = _column_roles(files_v, cells)
-    tagged = cells.join(files_v.select("file_id"), "file_id", "left_semi").join(roles, ["file_id", "col_no"], "left")
-    pivoted = tagged.groupBy("file_id", "row_no").pivot("role", ROLES).agg(F.first("value"))
+    key = F.concat(F.col("layout"), F.lit("\u0001"), normalize_header(F.col("header")))
+    role = F.try_element_at(_lookup(ROLE_MAP_KEYS), key)
+    tagged = cells.join(files_v.select("file_id", "layout"), "file_id").withColumn("role", role)
+    entry = F.when(F.col("role").isNotNull(), F.struct("role", "col_no", "value"))
+    gathered = tagged.groupBy("file_id", "row_no").agg(F.array_sort(F.collect_list(entry)).alias("cells"))
+    arr = F.col("cells")
+    first_per_role = F.filter(arr, lambda x, i: (i == 0) | (F.get(arr, i - 1)["role"] != x["role"]))
+    cell_map = F.map_from_entries(F.transform(first_per_role, lambda x: F.struct(x["role"], x["value"])))
+    pivoted = gathered.select("file_id", "row_no", *[F.try_element_at(cell_map, F.lit(r)).alias(r) for r in ROLES])
     rows = pivoted.join(files_v, "file_id")
     date = parse_feed_date(F.col("date_text"))
     return rows.withColumn("date", date).withColumn("bad", F.col("date").isNull())

@@ -31,7 +31,6 @@ MANIFEST_SCHEMA = (
     "submission_date DATE, source_path STRING, id BIGINT"
 )
 REMOVED_SCHEMA = "requested_at TIMESTAMP_NTZ, upload_id BIGINT"
-WRITE_SALT = 8
 
 
 def analysis_view(issues: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -123,16 +122,15 @@ class IncidentStore:
         names = [c.split(" ")[0] for c in cols]
         if "match_tier" not in facts.columns:
             facts = facts.withColumn("match_tier", F.lit(None).cast("int"))
-        # Cluster by batch plus a small salt: each batch is written by at most WRITE_SALT tasks, so a
-        # huge batch is split across tasks while a small one still lands in few files.
-        salt = F.pmod(F.xxhash64("id"), F.lit(WRITE_SALT))
-        out = facts.select(*names).repartition("upload_id", salt)
+        # Rebalance by batch: adaptive execution keeps small batches whole (one file each) and splits
+        # a huge batch over several tasks, so one hot batch never lands in a single task.
+        out = facts.select(*names).hint("rebalance", "upload_id")
         self._write_partitioned(out, self.facts_path, "upload_id")
 
     def write_manifest(self, uploads: DataFrame) -> None:
         """Publish manifest rows; call only after the batches' facts are stored."""
         names = [c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]
-        self._write_partitioned(uploads.select(*names).repartition("id"), self.manifest_path, "id")
+        self._write_partitioned(uploads.select(*names).hint("rebalance", "id"), self.manifest_path, "id")
 
     def load_tables(self, issues: DataFrame, uploads: DataFrame) -> None:
         """Fill the store from tables in the stored shape: facts first, then the manifest."""

@@ -48,33 +48,48 @@ def branch_alias_groups(spark: SparkSession, root: str) -> DataFrame:
     return alias_groups(FeedBatch.from_tables(spark, root).resolved_rows())
 
 
-def _trigrams(text_col: str):
-    """Character trigrams of a padded, upper-cased, space-collapsed text."""
-    padded = F.concat(F.lit("  "), collapse_spaces(ustrip(F.upper(F.col(text_col)))), F.lit("  "))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - F.lit(2), F.lit(1))),
-                       lambda i: F.substring(padded, i, 3))
+def _features(text_col: str):
+    """Features of a spelling: character trigrams of the padded, upper-cased, space-collapsed text,
+    plus each whole word (so a code such as ``BR12`` counts as one strong feature)."""
+    norm = collapse_spaces(ustrip(F.upper(F.col(text_col))))
+    padded = F.concat(F.lit("  "), norm, F.lit("  "))
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - F.lit(2), F.lit(1))),
+                        lambda i: F.concat(F.lit("g:"), F.substring(padded, i, 3)))
+    words = F.transform(F.filter(F.split(norm, " "), lambda w: w != ""), lambda w: F.concat(F.lit("w:"), w))
+    return F.concat(grams, words)
 
 
 def suggest_branches(resolved: DataFrame, unmapped: DataFrame, branch_list: DataFrame) -> DataFrame:
     """Suggest a standard branch for each unmapped spelling from spellings that did resolve.
 
-    Each standard branch gets a trigram profile from its canonical name and every raw spelling that
-    resolved to it (weighted by rows). Each unmapped spelling is scored against every branch by the
-    cosine similarity of trigram profiles: an equi-join on trigram, then an aggregation per
-    (spelling, branch). Every branch is a candidate; the best score wins, ties by branch name.
+    Each standard branch gets a feature profile (character trigrams and whole words) from its
+    canonical name, its code and every raw spelling that resolved to it, weighted by rows. Features
+    are weighted by inverse branch frequency, so text shared by many branches counts little. Each
+    unmapped spelling is scored against every branch by cosine similarity: an equi-join on feature,
+    then an aggregation per (spelling, branch). Every branch is a candidate; the best score wins,
+    ties by branch name.
 
     ``resolved`` has ``(raw_branch, branch)`` of mapped rows, ``unmapped`` has ``(raw_branch, n_rows)``.
     """
     names = branch_list.select(F.col("name").alias("raw_branch"), F.col("name").alias("branch"))
-    learned = resolved.select("raw_branch", "branch").where(F.col("raw_branch").isNotNull()).unionByName(names)
-    profile = (learned.select("branch", F.explode(_trigrams("raw_branch")).alias("g"))
-               .groupBy("branch", "g").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    codes = branch_list.select(F.col("code").alias("raw_branch"), F.col("name").alias("branch"))
+    learned = (resolved.select("raw_branch", "branch").where(F.col("raw_branch").isNotNull())
+               .unionByName(names).unionByName(codes))
+    tf = (learned.select("branch", F.explode(_features("raw_branch")).alias("g"))
+          .groupBy("branch", "g").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    # The standard branch list is a small fixed dimension; its size is one number.
+    n_branches = branch_list.select(F.countDistinct("name")).first()[0]
+    idf = (tf.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
+           .select("g", F.log(F.lit(1.0) + F.lit(float(n_branches)) / F.col("df")).alias("idf")))
+    profile = tf.join(idf, "g").select("branch", "g", (F.col("tf") * F.col("idf")).alias("w"), "idf")
     profile_norm = profile.groupBy("branch").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("pn"))
     query = (unmapped.where(F.col("raw_branch").isNotNull())
-             .select("raw_branch", "n_rows", F.explode(_trigrams("raw_branch")).alias("g"))
-             .groupBy("raw_branch", "n_rows", "g").agg(F.count(F.lit(1)).cast("double").alias("q")))
+             .select("raw_branch", "n_rows", F.explode(_features("raw_branch")).alias("g"))
+             .groupBy("raw_branch", "n_rows", "g").agg(F.count(F.lit(1)).cast("double").alias("qtf"))
+             .join(idf, "g").select("raw_branch", "n_rows", "g", (F.col("qtf") * F.col("idf")).alias("q")))
     query_norm = query.groupBy("raw_branch").agg(F.sqrt(F.sum(F.col("q") * F.col("q"))).alias("qn"))
-    dots = query.join(profile, "g").groupBy("raw_branch", "n_rows", "branch").agg(F.sum(F.col("q") * F.col("w")).alias("dot"))
+    dots = (query.join(profile.select("branch", "g", "w"), "g")
+            .groupBy("raw_branch", "n_rows", "branch").agg(F.sum(F.col("q") * F.col("w")).alias("dot")))
     scored = (dots.join(profile_norm, "branch").join(query_norm, "raw_branch")
               .withColumn("score", F.col("dot") / (F.col("pn") * F.col("qn"))))
     w = Window.partitionBy("raw_branch").orderBy(F.col("score").desc(), F.col("branch").asc())

@@ -1,6 +1,6 @@
 """Fixed vocabulary of the incident feeds: categories, file types, layouts, headers and statuses.
 
-These values are part of the data contract of the incoming workbooks and of the stored rows, so they
+These values are part of the format of the incoming workbooks and of the stored rows, so they
 are spelled exactly as the workbooks and the stored table spell them.
 """
 

@@ -28,7 +28,7 @@ class FeedBatch:
         self.rows = feeds.feed_rows(files, cells, self.validated, self.column_headers)
 
     def persist(self) -> FeedBatch:
-        """Keep the verdicts and pivoted rows (memory, spilling to disk) while several outputs read them."""
+        """Keep the validation results and pivoted rows (memory, spilling to disk) while several outputs read them."""
         self.column_headers = self.column_headers.persist(StorageLevel.MEMORY_AND_DISK)
         self.validated = feeds.validate_feed_files(self.files, self.cells, self.column_headers).persist(
             StorageLevel.MEMORY_AND_DISK)

@@ -195,7 +195,7 @@ class IngestJob:
     def run(self, batch: FeedBatch, stored_uploads: DataFrame | None = None, tag: str = "run") -> None:
         """Store the accepted workbooks of ``batch`` and write the side outputs of this run under ``tag``.
 
-        The pivoted workbook rows and the file verdicts are persisted for the run, so the facts,
+        The pivoted workbook rows and the validation results are persisted for the run, so the facts,
         audit and unmapped outputs share one pass over the cells.
         """
         batch.persist()
@@ -298,7 +298,7 @@ MERGE_MONTHLY_BRANCH_COUNTS_SQL = f"""
 SELECT date_trunc('month', date)::DATE AS month, upload_category, branch, count(*) AS n FROM ({VIEW})
 WHERE upload_id NOT IN (SELECT upload_id FROM batch_deletions) GROUP BY ALL"""
 
-# Empty text may read back from CSV as NULL, so the reference treats the two alike.
+# Empty text may read back from CSV as NULL, so this SQL treats the two alike.
 EXPORT_SELECTION_CSV_SQL = f"""
 SELECT id, upload_id, nullif(code, '') AS code, nullif(issues, '') AS issues, nullif(branch, '') AS branch,
        nullif(area_manager, '') AS area_manager, date, nullif(report_type, '') AS report_type,

@@ -60,7 +60,7 @@ def _required_headers(layout: Column) -> Column:
 
 
 def validate_feed_files(files: DataFrame, cells: DataFrame, column_headers: DataFrame | None = None) -> DataFrame:
-    """Verdict per incoming workbook: its catalogue category, file type and layout, or why it is refused.
+    """Validation result per incoming workbook: its catalogue category, file type and layout, or why it is refused.
 
     Checks in order: unknown category, invalid file type, reversed window, missing columns. Visits
     take no file type. ``column_headers`` (from ``normalize_feed_headers``) may be passed to reuse it.
@@ -97,7 +97,7 @@ def feed_rows(files: DataFrame, cells: DataFrame, validated: DataFrame | None =
               column_headers: DataFrame | None = None) -> DataFrame:
     """One row per data row of workbooks with a known layout, with each role's cell as a column.
 
-    Columns: the file verdict (``FILE_COLUMNS``), ``row_no``, one column per role, and the parsed
+    Columns: the validation result of the file (``FILE_COLUMNS``), ``row_no``, one column per role, and the parsed
     ``date`` with ``bad`` when it cannot be read. Each cell finds its role from its own normalized
     header and its workbook's layout (a join with one row per workbook), and the cells are gathered
     per data row with a single shuffle on ``(file_id, row_no)``. When two columns share a header

@@ -68,7 +68,9 @@ def tag_windows(rows: DataFrame, windows: Sequence[DateWindow], date_col: str =
     hits = F.filter(
         F.array(*[F.when(F.col(date_col).between(F.lit(s), F.lit(e)), F.lit(k)) for k, s, e in windows]),
         lambda x: x.isNotNull())
-    return rows.withColumn("window", F.explode(hits))
+    # The plain range predicate lets the Parquet scan skip row groups outside every window.
+    lo, hi = min(s for _, s, _ in windows), max(e for _, _, e in windows)
+    return rows.where(F.col(date_col).between(F.lit(lo), F.lit(hi))).withColumn("window", F.explode(hits))
 
 
 def compliance_by_window(

@@ -45,9 +45,18 @@ def period_hits(periods: Sequence[Period], date_col: str = "date") -> Column:
     return F.filter(tags, lambda x: x.isNotNull())
 
 
+def in_any_period(periods: Sequence[Period], date_col: str = "date") -> Column:
+    """OR of the period ranges: a plain predicate that Parquet scans can use to skip data."""
+    cond = F.lit(False)
+    for s, e in periods:
+        cond = cond | F.col(date_col).between(F.lit(s), F.lit(e))
+    return cond
+
+
 def label_periods(rows: DataFrame, periods: Sequence[Period], date_col: str = "date") -> DataFrame:
     """One row per (row, period holding its date); rows in no period drop out."""
-    return rows.withColumn("period", F.explode(period_hits(periods, date_col)))
+    hits = period_hits(periods, date_col)
+    return rows.where(in_any_period(periods, date_col)).withColumn("period", F.explode(hits))
 
 
 def period_totals(labelled: DataFrame) -> DataFrame:

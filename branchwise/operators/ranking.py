@@ -46,3 +46,20 @@ def order_by_text_rate(table: DataFrame, text_col: str, key: str = "branch", val
     with_value = table.withColumn(value_col, value)
     w = Window.orderBy(F.col(value_col).desc_nulls_last(), F.col(key).asc())
     return with_value.withColumn("position", F.row_number().over(w))
+
+
+def number_rows(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1, 2, 3, ... without gaps) in a total order, without a single-task window.
+
+    Rows are range-partitioned on the order and sorted within each range; each range's row count
+    gives its offset (a table with one row per range), and a row's position is its range offset
+    plus its rank inside the range. Every step is spread over all ranges.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn("position", (F.col("_offset") + inside).cast("int"))
+            .drop("_range", "_offset"))

@@ -92,6 +92,9 @@ def selection_summary(view: DataFrame) -> DataFrame:
                     F.max("date").alias("max_date"))
 
 
+NULL_MARK = "\u0000"
+
+
 def classify_selection(view: DataFrame, by: str = "branch") -> DataFrame:
     """Which report applies to each group's rows.
 
@@ -109,11 +112,14 @@ def classify_selection(view: DataFrame, by: str = "branch") -> DataFrame:
         F.bool_and(closure).alias("all_closures"),
         F.bool_and(complaint).alias("all_complaints"),
         F.bool_and(missing).alias("all_missing"),
-        # Distinct counts with NULL counted as a value, as a grouping does.
-        F.count_distinct(F.coalesce(F.col("upload_category"), F.lit("\u0000null"))).alias("n_categories"),
-        F.count_distinct(F.coalesce(F.col("report_type"), F.lit("\u0000null"))).alias("n_report_types"),
+        # One distinct value (NULL counted as a value) exactly when the smallest equals the largest;
+        # this needs no distinct aggregation, which would expand every row.
+        F.min(F.coalesce(F.col("upload_category"), F.lit(NULL_MARK))).alias("cat_lo"),
+        F.max(F.coalesce(F.col("upload_category"), F.lit(NULL_MARK))).alias("cat_hi"),
+        F.min(F.coalesce(F.col("report_type"), F.lit(NULL_MARK))).alias("rt_lo"),
+        F.max(F.coalesce(F.col("report_type"), F.lit(NULL_MARK))).alias("rt_hi"),
     )
-    single = (F.col("n_categories") == 1) & (F.col("n_report_types") == 1)
+    single = (F.col("cat_lo") == F.col("cat_hi")) & (F.col("rt_lo") == F.col("rt_hi"))
     kind = (F.when(single & F.col("all_closures"), "closures")
             .when(single & F.col("all_complaints"), "complaints")
             .when(single & F.col("all_missing"), "missing")

@@ -24,10 +24,13 @@ from branchwise.plans.sql_common import VIEW
 
 def list_batches(spark: SparkSession, root: str) -> DataFrame:
     """Stored batches newest first (by import-window start, NULL last, then id), numbered from 1."""
-    u = Tables(spark, root).uploads
-    w = Window.orderBy(F.col("submission_date").desc_nulls_last(), F.col("id").desc())
-    return u.select(F.row_number().over(w).alias("position"), "id", "filename", "category",
-                    F.coalesce("file_type", F.lit("N/A")).alias("file_type_label"), "submission_date")
+    from branchwise.operators.ranking import number_rows
+
+    u = Tables(spark, root).uploads.select(
+        "id", "filename", "category", F.coalesce("file_type", F.lit("N/A")).alias("file_type_label"),
+        "submission_date")
+    numbered = number_rows(u, [F.col("submission_date").desc_nulls_last(), F.col("id").desc()])
+    return numbered.select("position", "id", "filename", "category", "file_type_label", "submission_date")
 
 
 def duplicate_stored_batches(spark: SparkSession, root: str) -> DataFrame:

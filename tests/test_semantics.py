@@ -246,3 +246,14 @@ def test_trailing_window_and_sheet_check(spark):
     assert kept == [1.0, 2.0]
     with pytest.raises(ValueError):
         check_score_sheet(rows.drop("performance"))
+
+
+def test_number_rows_matches_a_global_row_number(spark):
+    from pyspark.sql import Window
+
+    rows = [(i, None if i % 7 == 0 else D(2024, 1, 1) + dt.timedelta(days=i % 5)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, d date")
+    order = [F.col("d").desc_nulls_last(), F.col("id").desc()]
+    got = {r.id: r.position for r in ranking.number_rows(df, order, partitions=7).collect()}
+    want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
+    assert got == want

@@ -43,6 +43,17 @@ def analysis_view(issues: DataFrame, uploads: DataFrame) -> DataFrame:
     return issues.join(batches, "upload_id", "inner").select(*ISSUE_COLUMNS, "upload_category")
 
 
+def align_schema(*frames: DataFrame) -> DataFrame:
+    """Union batches written before and after columns were added (``shift``, ``submission_date``).
+
+    Columns are matched by name; a column a batch lacks reads as NULL.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

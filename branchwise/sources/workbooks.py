@@ -1,0 +1,175 @@
+"""Workbooks (.xlsx) as cells: the first sheet of each workbook decoded on the executors.
+
+Spark has no spreadsheet source, so workbooks are read with the ``binaryFile`` source (one row per
+file, files packed into partitions of at most ``spark.sql.files.maxPartitionBytes``) and decoded by
+``mapInPandas`` with the standard library's ``zipfile`` and ``xml.etree``. A workbook is a zip
+archive and cannot be split, so parallelism is across files. The output has the shape of
+``feed_cells`` with the source file in place of the workbook id: one row per data cell of every
+column that has a header, with NULL for blank cells, so every row of a file has the same columns.
+
+Decoding follows common spreadsheet readers: the first row is the header, a blank header becomes
+``Unnamed: <position>``, shared and inline strings are read as text, date-formatted numbers become
+``yyyy-MM-dd HH:mm:ss`` text (1900 or 1904 date system), whole numbers lose their ``.0``, and the
+usual missing-value markers read as NULL.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+CELL_SCHEMA = "source_file STRING, row_no INT, col_no INT, header STRING, value STRING"
+
+# Cell texts read as missing values: the default missing-value markers of common spreadsheet readers.
+NA_MARKERS = frozenset([
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+    "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+])
+
+# Built-in number formats that show a date or a time.
+DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
+
+_REF = re.compile(r"([A-Z]+)(\d+)")
+# Spreadsheet files write characters XML cannot carry as-is (such as a carriage return) as _xHHHH_.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]')
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node: ET.Element | None) -> str:
+    """All text runs below a string node, concatenated (rich text keeps its characters)."""
+    if node is None:
+        return ""
+    raw = "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), raw) if "_x" in raw else raw
+
+
+def _read_xml(z: zipfile.ZipFile, name: str) -> ET.Element | None:
+    try:
+        return ET.fromstring(z.read(name))
+    except KeyError:
+        return None
+
+
+def _first_sheet(z: zipfile.ZipFile) -> str:
+    book = _read_xml(z, "xl/workbook.xml")
+    sheet = book.find(f"{MAIN}sheets/{MAIN}sheet")
+    rel_id = sheet.get(f"{DOC_REL}id")
+    rels = _read_xml(z, "xl/_rels/workbook.xml.rels")
+    for rel in rels.iter(f"{PKG_REL}Relationship"):
+        if rel.get("Id") == rel_id:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(f"xl/{target}")
+    raise ValueError("workbook has no first sheet")
+
+
+def _date_styles(z: zipfile.ZipFile) -> list[bool]:
+    """For each cell style index, whether its number format shows a date or time."""
+    styles = _read_xml(z, "xl/styles.xml")
+    if styles is None:
+        return []
+    custom = {}
+    fmts = styles.find(f"{MAIN}numFmts")
+    if fmts is not None:
+        for f in fmts:
+            code = _QUOTED.sub("", f.get("formatCode", "")).lower()
+            custom[int(f.get("numFmtId"))] = any(ch in code for ch in "ymdhs")
+    xfs = styles.find(f"{MAIN}cellXfs")
+    out = []
+    for xf in (xfs if xfs is not None else []):
+        fid = int(xf.get("numFmtId", "0"))
+        out.append(fid in DATE_FORMAT_IDS or custom.get(fid, False))
+    return out
+
+
+def _number_text(raw: str, is_date: bool, epoch: dt.datetime) -> str:
+    x = float(raw)
+    if is_date:
+        stamp = epoch + dt.timedelta(days=x)
+        return (stamp + dt.timedelta(microseconds=500_000)).replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+    return str(int(x)) if x.is_integer() else repr(x)
+
+
+def decode_workbook(data: bytes) -> list[tuple[int, int, str, str | None]]:
+    """``(row_no, col_no, header, value)`` for every data cell of the first sheet of one workbook."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        sst = _read_xml(z, "xl/sharedStrings.xml")
+        shared = [] if sst is None else [_text(si) for si in sst.findall(f"{MAIN}si")]
+        dates = _date_styles(z)
+        book = _read_xml(z, "xl/workbook.xml")
+        pr = book.find(f"{MAIN}workbookPr")
+        date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+        epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+        sheet = _read_xml(z, _first_sheet(z))
+    rows: list[tuple[int, dict[int, str | None]]] = []
+    for row in sheet.iter(f"{MAIN}row"):
+        cells: dict[int, str | None] = {}
+        for c in row.findall(f"{MAIN}c"):
+            m = _REF.match(c.get("r", ""))
+            col = _column_index(m.group(1)) if m else len(cells)
+            kind = c.get("t", "n")
+            v = c.find(f"{MAIN}v")
+            if kind == "s":
+                value = shared[int(v.text)] if v is not None else None
+            elif kind == "inlineStr":
+                value = _text(c.find(f"{MAIN}is"))
+            elif kind == "b":
+                value = None if v is None else ("True" if v.text == "1" else "False")
+            elif kind in ("str", "e"):
+                value = v.text if v is not None else None
+            else:
+                style = int(c.get("s", "0"))
+                is_date = style < len(dates) and dates[style]
+                value = _number_text(v.text, is_date, epoch) if v is not None and v.text else None
+            cells[col] = value
+        r = int(row.get("r")) if row.get("r") else (rows[-1][0] + 1 if rows else 1)
+        rows.append((r, cells))
+    if not rows:
+        return []
+    header_r, header_cells = rows[0]
+    width = max([max(c, default=-1) for _, c in rows] + [-1]) + 1
+    headers = [header_cells.get(k) or f"Unnamed: {k}" for k in range(width)]
+    out = []
+    for r, cells in rows[1:]:
+        for k, header in enumerate(headers):
+            value = cells.get(k)
+            out.append((r - header_r, k, header, None if value is None or value in NA_MARKERS else value))
+    return out
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            cells = decode_workbook(bytes(content))
+            yield pd.DataFrame({
+                "source_file": [path] * len(cells),
+                "row_no": pd.array([c[0] for c in cells], dtype="int32"),
+                "col_no": pd.array([c[1] for c in cells], dtype="int32"),
+                "header": [c[2] for c in cells],
+                "value": [c[3] for c in cells],
+            })
+
+
+def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Cells of the first sheet of every workbook below ``path``, one row per data cell."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return files.mapInPandas(_decode_batches, CELL_SCHEMA)

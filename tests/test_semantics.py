@@ -257,3 +257,12 @@ def test_number_rows_matches_a_global_row_number(spark):
     got = {r.id: r.position for r in ranking.number_rows(df, order, partitions=7).collect()}
     want = {r.id: r.p for r in df.select("id", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
     assert got == want
+
+
+def test_align_schema_reads_missing_columns_as_null(spark):
+    from branchwise.sources.store import align_schema
+
+    old = spark.createDataFrame([(1, "x")], "id long, issues string")
+    new = spark.createDataFrame([("y", 2, "night")], "issues string, id long, shift string")
+    rows = sorted(tuple(r) for r in align_schema(old, new).select("id", "issues", "shift").collect())
+    assert rows == [(1, "x", None), (2, "y", "night")]

@@ -1,0 +1,72 @@
+"""Decoding a hand-built workbook (all values made up for the test)."""
+
+from __future__ import annotations
+
+import io
+import os
+import tempfile
+import zipfile
+
+from branchwise.sources.workbooks import decode_workbook, read_workbook_cells
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def _workbook(sheet_rows: str, shared: list[str], date1904: bool = False) -> bytes:
+    sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    styles = (f'<styleSheet {NS}><numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/></numFmts>'
+              '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>')
+    pr = '<workbookPr date1904="1"/>' if date1904 else ""
+    book = f'<workbook {NS} {REL_NS}>{pr}<sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>'
+    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId7" Type="worksheet" Target="worksheets/data.xml"/></Relationships>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/sharedStrings.xml", f"<sst {NS}>{sst}</sst>")
+        z.writestr("xl/styles.xml", styles)
+        z.writestr("xl/worksheets/data.xml", f"<worksheet {NS}><sheetData>{sheet_rows}</sheetData></worksheet>")
+    return buf.getvalue()
+
+
+ROWS = (
+    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>Date</t></is></c>'
+    '<c r="D1" t="s"><v>1</v></c></row>'
+    '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2" s="1"><v>45292</v></c><c r="C2"><v>3</v></c>'
+    '<c r="D2" t="b"><v>1</v></c></row>'
+    '<row r="3"><c r="A3" t="inlineStr"><is><r><t>N/</t></r><r><t>A</t></r></is></c><c r="B3" s="2"><v>45292.5</v></c>'
+    '<c r="C3"><v>2.5</v></c><c r="D3" t="inlineStr"><is><t>a_x000D_b</t></is></c></row>'
+)
+
+
+def test_decode_types_headers_and_markers():
+    cells = decode_workbook(_workbook(ROWS, ["code", "notes", "BR07"]))
+    got = {(r, c): (h, v) for r, c, h, v in cells}
+    assert got[(1, 0)] == ("code", "BR07")
+    assert got[(1, 1)] == ("Date", "2024-01-01 00:00:00")
+    assert got[(1, 2)] == ("Unnamed: 2", "3")
+    assert got[(1, 3)] == ("notes", "True")
+    assert got[(2, 0)] == ("code", None)
+    assert got[(2, 1)] == ("Date", "2024-01-01 12:00:00")
+    assert got[(2, 2)] == ("Unnamed: 2", "2.5")
+    assert got[(2, 3)] == ("notes", "a\rb")
+    assert len(cells) == 8
+
+
+def test_1904_date_system():
+    rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>d</t></is></c></row><row r="2"><c r="A2" s="1"><v>0</v></c></row>'
+    assert decode_workbook(_workbook(rows, [], date1904=True)) == [(1, 0, "d", "1904-01-01 00:00:00")]
+
+
+def test_read_a_folder_of_workbooks(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    for name in ("a.xlsx", "b.xlsx"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(_workbook(ROWS, ["code", "notes", "BR07"]))
+    with open(os.path.join(folder, "skip.txt"), "w") as fh:
+        fh.write("not a workbook")
+    df = read_workbook_cells(spark, folder)
+    assert df.count() == 16
+    assert df.select("source_file").distinct().count() == 2

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchwise.functions.text import collapse_spaces, ustrip
+from branchwise.functions.text import ustrip
+from branchwise.operators.broadcast import bounded_broadcast
 
 # First code-like token: 2 to 5 of A-Z0-9, bounded by the text ends or a character that is not a
 # letter, digit or underscore in any script.
@@ -56,8 +57,8 @@ def canonical_names(branches: DataFrame) -> DataFrame:
 def resolve_branches(rows: DataFrame, branches: DataFrame, raw_code: str = "raw_code",
                      raw_branch: str = "raw_branch") -> DataFrame:
     """Add ``code``, ``branch`` and ``match_tier`` (1-4, NULL when unmapped); never changes row count."""
-    keys = F.broadcast(branch_lookup_keys(branches).select("key", "name"))
-    names = F.broadcast(canonical_names(branches))
+    keys = bounded_broadcast(branch_lookup_keys(branches).select("key", "name"))
+    names = bounded_broadcast(canonical_names(branches))
     c = F.upper(ustrip(F.coalesce(F.col(raw_code), F.lit(""))))
     n = F.upper(ustrip(F.coalesce(F.col(raw_branch), F.lit(""))))
     prepared = rows.withColumn("_c", c).withColumn("_n", n).withColumn("_t", code_token(F.col("_n")))
@@ -97,15 +98,3 @@ def unmapped_branches(resolved: DataFrame) -> DataFrame:
     unmapped = resolved.where(F.col("match_tier").isNull())
     return unmapped.groupBy(F.col("raw_branch"), attempted_code().alias("attempted_code")).agg(
         F.count(F.lit(1)).alias("n_rows"))
-
-
-def alias_nodes(rows: DataFrame) -> DataFrame:
-    """Graph of raw spellings: one node per normalized code or branch text, an edge per row with both.
-
-    Returns ``(kind, text, other_kind, other_text)`` per row-side, where the other side may be NULL.
-    """
-    code = F.upper(ustrip(F.col("raw_code")))
-    name = collapse_spaces(ustrip(F.upper(F.col("raw_branch"))))
-    code = F.when(code != "", code)
-    name = F.when(name != "", name)
-    return rows.select(code.alias("code_text"), name.alias("name_text"))

@@ -1,0 +1,19 @@
+"""Broadcast a dimension only when its size is checked to be small.
+
+Dimension tables (branch list, task schedule and what is derived from them) are small by design,
+but a caller may pass any table. ``bounded_broadcast`` counts the rows first (a cheap job on a
+small table) and hints a broadcast only under the limit; above it the planner chooses, which
+means a shuffle join unless adaptive execution measures the side as small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -74,8 +74,7 @@ def period_totals(labelled: DataFrame) -> DataFrame:
     return out.withColumn("delta_text", signed_int_text(F.col("delta")))
 
 
-def fixed_type() -> str:
-    return "array<struct<measure:string,label:string>>"
+MEASURE_ARRAY = "array<struct<measure:string,label:string>>"
 
 
 def count_by_period(labelled: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ def count_by_period(labelled: DataFrame) -> DataFrame:
         m("general_branch", general, F.col("branch")),
         m("general_category", general, F.col("upload_category")),
     ), lambda x: x.isNotNull())
-    measures = F.concat(fixed, F.coalesce(type_measures, F.array().cast(fixed_type())))
+    measures = F.concat(fixed, F.coalesce(type_measures, F.array().cast(MEASURE_ARRAY)))
     both = labelled.select("period", F.inline(measures))
     cleaned = both.withColumn("label", clean_label("label")).where(F.col("label").isNotNull())
     return cleaned.groupBy("measure", "label", "period").agg(F.count(F.lit(1)).alias("n"))

@@ -60,6 +60,7 @@ def number_rows(df: DataFrame, order: list, partitions: int | None = None) -> Da
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # One offset row per range: bounded by the partition count, so it is always broadcast.
     return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn("position", (F.col("_offset") + inside).cast("int"))
             .drop("_range", "_offset"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from branchwise.catalogue import CATEGORY_FILE_TYPES, LAYOUT_COLUMNS
 from branchwise.operators import branches as br
+from branchwise.plans.sql_common import norm, norm_task, strip
 from branchwise.sources import feeds
-from branchwise.catalogue import CATEGORY_FILE_TYPES, CLOSURE_REPORT_TYPE, LAYOUT_COLUMNS
-from branchwise.plans.sql_common import WS_CLASS, norm, norm_task, strip
 from branchwise.sources.tables import Tables
 
 INGEST_COLUMNS = ["file_id", "row_no", "category", "report_type", "code", "branch", "match_tier", "area_manager",

@@ -124,7 +124,7 @@ def test_csv_export_round_trip(spark):
     export_csv(df, path)
     first = [f for f in sorted(os.listdir(path)) if f.endswith(".csv")][0]
     with open(f"{path}/{first}", encoding="utf-8") as fh:
-        assert fh.read(1) == "﻿"
+        assert fh.read(1) == "\ufeff"
     back = {r.id: r for r in read_csv(spark, path, "id long, a string, b string, c string, d string, e string").collect()}
     assert tuple(back[1]) == rows[0]
     assert back[2].a is None and back[2].b in ("", None) and back[2].e is None
@@ -203,3 +203,31 @@ def test_branch_suggestions_recover_held_out_spellings(spark):
     assert len(joined) == held.count() > 0
     accuracy = sum(r.suggested_branch == r.branch for r in joined) / len(joined)
     assert accuracy >= 0.8, accuracy
+
+
+def test_purge_orphan_rows_removes_only_orphans(spark):
+    root = data_dir("odd")
+    store_root = tempfile.mkdtemp(prefix="store-") + "/s"
+    s = store.import_store(spark, root, store_root)
+    before = _rows(s.view().select("id", "upload_id"))
+    orphans = {r.upload_id for r in store.orphan_issue_rows(spark, root).collect()}
+    assert orphans
+    purged = {r.upload_id for r in store.purge_orphan_rows(s).collect()}
+    assert purged == orphans
+    left = {r.upload_id for r in s.raw_facts().select("upload_id").distinct().collect()}
+    assert not (left & orphans)
+    assert _rows(s.view().select("id", "upload_id")) == before
+
+
+def test_report_download_sets(spark):
+    from branchwise.plans.exports import export_report_tables
+
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="reports-")
+    listing = {(r.kind, r.table): r.n_rows for r in export_report_tables(spark, root, out_dir=out).collect()}
+    assert {k for k, _ in listing} == {"general", "complaints", "compliance", "closures"}
+    assert listing[("compliance", "summary")] == Tables(spark, root).branch_list.select("name").distinct().count()
+    assert listing[("closures", "status_distribution")] == 6
+    first = sorted(f for f in os.listdir(f"{out}/complaints/type_counts") if f.endswith(".csv"))[0]
+    with open(f"{out}/complaints/type_counts/{first}", encoding="utf-8") as fh:
+        assert fh.readline().startswith("\ufeffcomplaint_type,n")

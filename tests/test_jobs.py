@@ -231,3 +231,30 @@ def test_report_download_sets(spark):
     first = sorted(f for f in os.listdir(f"{out}/complaints/type_counts") if f.endswith(".csv"))[0]
     with open(f"{out}/complaints/type_counts/{first}", encoding="utf-8") as fh:
         assert fh.readline().startswith("\ufeffcomplaint_type,n")
+
+
+def test_streaming_ingest_recovers_from_a_failure_inside_a_micro_batch(spark):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root = data_dir("odd")
+    t = Tables(spark, root)
+    work = tempfile.mkdtemp(prefix="stream-crash-")
+    src = tempfile.mkdtemp(prefix="cells-src-")
+    t.feed_cells.coalesce(1).write.mode("overwrite").parquet(f"{src}/all")
+
+    crashing = StreamingIngest(spark, work, t.feed_files, t.branch_list, t.uploads)
+    publish = crashing.job.store.write_manifest
+
+    def fail_before_publishing(uploads):
+        raise RuntimeError("stopped after storing facts, before the manifest")
+
+    crashing.job.store.write_manifest = fail_before_publishing
+    with pytest.raises(StreamingQueryException):
+        crashing.start(f"{src}/all").awaitTermination()
+    assert crashing.stored_rows().count() == 0
+    crashing.job.store.write_manifest = publish
+
+    resumed = StreamingIngest(spark, work, t.feed_files, t.branch_list, t.uploads)
+    resumed.start(f"{src}/all").awaitTermination()
+    assert _rows(resumed.stored_rows()) == _rows(feeds.ingest_rows(spark, root))

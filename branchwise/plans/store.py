@@ -4,6 +4,7 @@ ingest of incoming workbooks and exports."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -195,12 +196,16 @@ class IngestJob:
         self.store = IncidentStore(spark, store_root)
         self.root = store_root.rstrip("/")
 
-    def run(self, batch: FeedBatch, stored_uploads: DataFrame | None = None, tag: str = "run") -> None:
+    def run(self, batch: FeedBatch, stored_uploads: DataFrame | None = None, tag: str | None = None) -> None:
         """Store the accepted workbooks of ``batch`` and write the side outputs of this run under ``tag``.
 
+        ``tag`` names the run; rerunning with the same tag (a replayed micro-batch) rewrites exactly
+        that run's output. Without a tag each call is a new run.
+
         The pivoted workbook rows and the validation results are persisted for the run, so the facts,
         audit and unmapped outputs share one pass over the cells.
         """
+        tag = tag or f"run-{uuid.uuid4().hex}"
         batch.persist()
         try:
             self._run(batch, stored_uploads, tag)
@@ -208,7 +213,8 @@ class IngestJob:
             batch.unpersist()
 
     def _run(self, batch: FeedBatch, stored_uploads: DataFrame | None, tag: str) -> None:
-        already = self.store.uploads().select(F.col("id").alias("file_id"))
+        # Batches published by earlier runs; this run's own earlier attempt is redone in full.
+        already = self.store.published_ids(except_run=tag).select(F.col("id").alias("file_id"))
         rows = batch.ingest_rows().join(already, "file_id", "left_anti")
         facts = rows.select(F.col("row_no").cast("long").alias("id"), F.col("file_id").alias("upload_id"), "code",
                             "issues", "branch", "area_manager", "date", "report_type", "shift", "match_tier")
@@ -225,7 +231,7 @@ class IngestJob:
             F.col("import_from").alias("submission_date"),
             F.concat(F.lit("feeds/"), F.col("file_id").cast("string"), F.lit("/"), F.col("filename")).alias("source_path"),
             F.col("file_id").alias("id"))
-        self.store.write_manifest(manifest)
+        self.store.write_manifest(manifest, tag)
         refused = (batch.validated.where(~F.col("ok")).select("file_id", "reason", "missing_columns")
                    .unionByName(audit.where("refused").select(
                        "file_id", F.lit("no rows in import window").alias("reason"),

@@ -3,17 +3,22 @@
 Layout below a store folder:
 
 - ``facts/upload_id=<id>/`` holds the conformed rows of one batch. Each batch is written with dynamic
-  partition overwrite, so a retried write replaces its own partition and never doubles rows.
-- ``manifest/id=<id>/`` holds the manifest row of one batch, written only after its facts.
-  Readers join facts to the manifest, so a half-written batch stays invisible.
-- ``removed/upload_id=<id>/`` records removal requests. Readers drop those batches.
-
-Removal drops the batch from every report at once through ``removed``, then deletes the batch's
-fact and manifest folders where this store object wrote them itself.
+  partition overwrite, so a retried write replaces its own partition and never doubles rows, and
+  removing a batch leaves every other batch's files untouched.
+- ``manifest/run=<tag>/`` holds the manifest rows published by one write run (an ingest run, a
+  stream micro-batch, an import), written only after their facts. Readers join facts to the
+  manifest, so a half-written batch stays invisible. A retried run rewrites its own folder.
+- ``removed/run=<tag>/`` records removal requests. Readers drop those batches.
+
+Removal drops the batch from every report at once through ``removed``; then, where this store
+object created the store itself, it deletes the batch's fact folder and rewrites the manifest runs
+that listed it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,7 @@ MANIFEST_SCHEMA = (
     "submission_date DATE, source_path STRING, id BIGINT"
 )
 REMOVED_SCHEMA = "requested_at TIMESTAMP_NTZ, upload_id BIGINT"
+RUN_COLUMN = "run STRING"
 
 
 def analysis_view(issues: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -107,12 +113,27 @@ class IncidentStore:
     def raw_facts(self) -> DataFrame:
         return self._read(self.facts_path, FACT_SCHEMA)
 
+    def _runs(self, path: str, schema: str) -> DataFrame:
+        """Rows of every run folder below ``path``, with the run tag."""
+        return self._read(path, f"{schema}, {RUN_COLUMN}")
+
     def removed(self) -> DataFrame:
-        return self._read(self.removed_path, REMOVED_SCHEMA)
+        return self._runs(self.removed_path, REMOVED_SCHEMA)
+
+    def manifest_runs(self) -> DataFrame:
+        return self._runs(self.manifest_path, MANIFEST_SCHEMA)
+
+    def published_ids(self, except_run: str | None = None) -> DataFrame:
+        """Ids of published batches (``id``), optionally leaving out those of one run."""
+        runs = self.manifest_runs()
+        if except_run is not None:
+            runs = runs.where(F.col("run") != except_run)
+        gone = self.removed().select(F.col("upload_id").alias("id"))
+        return runs.select("id").distinct().join(gone, "id", "left_anti")
 
     def uploads(self) -> DataFrame:
-        """Manifest rows of live batches."""
-        manifest = self._read(self.manifest_path, MANIFEST_SCHEMA).select(*UPLOAD_COLUMNS)
+        """Manifest rows of live batches (a batch published by two runs counts once)."""
+        manifest = self.manifest_runs().dropDuplicates(["id"]).select(*UPLOAD_COLUMNS)
         gone = self.removed().select(F.col("upload_id").alias("id"))
         return manifest.join(gone, "id", "left_anti")
 
@@ -138,34 +159,42 @@ class IncidentStore:
         out = facts.select(*names).hint("rebalance", "upload_id")
         self._write_partitioned(out, self.facts_path, "upload_id")
 
-    def write_manifest(self, uploads: DataFrame) -> None:
-        """Publish manifest rows; call only after the batches' facts are stored."""
+    def write_manifest(self, uploads: DataFrame, run: str) -> None:
+        """Publish the manifest rows of one run; call only after the batches' facts are stored."""
         names = [c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]
-        self._write_partitioned(uploads.select(*names).hint("rebalance", "id"), self.manifest_path, "id")
+        uploads.select(*names).write.mode("overwrite").parquet(f"{self.manifest_path}/run={run}")
 
-    def load_tables(self, issues: DataFrame, uploads: DataFrame) -> None:
+    def load_tables(self, issues: DataFrame, uploads: DataFrame, run: str = "import") -> None:
         """Fill the store from tables in the stored shape: facts first, then the manifest."""
         self.write_facts(issues)
-        self.write_manifest(uploads)
+        self.write_manifest(uploads, run)
 
     def remove_batches(self, requests: DataFrame, require_live: bool = True) -> DataFrame:
         """Remove the requested batches that exist; returns the ids removed.
 
         Requests naming no stored batch, and repeated requests, change nothing. Removal is recorded
         first, which hides the batches from every reader; then, when this store object created the
-        store folder itself, the batches' fact and manifest folders are deleted from storage.
-        ``require_live=False`` also accepts batches without a manifest row (orphaned facts).
+        store folder itself, the batches' fact folders are deleted and the manifest runs that listed
+        them are rewritten without them. ``require_live=False`` also accepts batches without a
+        manifest row (orphaned facts).
         """
         wanted = requests.groupBy("upload_id").agg(F.min("requested_at").alias("requested_at"))
         if require_live:
-            live = self.uploads().select(F.col("id").alias("upload_id"))
+            live = self.published_ids().select(F.col("id").alias("upload_id"))
             wanted = wanted.join(live, "upload_id", "left_semi")
         ensure_checkpoint_dir(self.spark)
         wanted = wanted.checkpoint()
-        self._write_partitioned(wanted.select("requested_at", "upload_id"), self.removed_path, "upload_id")
+        tag = uuid.uuid4().hex
+        wanted.select("requested_at", "upload_id").write.mode("overwrite").parquet(f"{self.removed_path}/run={tag}")
         if self._owns_files:
-            # One id per removal request: bounded by the requests, not by the data.
+            # One folder per removed batch, and one per affected run: bounded by the requests.
             for row in wanted.select("upload_id").toLocalIterator():
-                for base, key in ((self.facts_path, "upload_id"), (self.manifest_path, "id")):
-                    remove_path(self.spark, f"{base}/{key}={row.upload_id}")
+                remove_path(self.spark, f"{self.facts_path}/upload_id={row.upload_id}")
+            ids = wanted.select(F.col("upload_id").alias("id"))
+            affected = self.manifest_runs().join(ids, "id", "left_semi").select("run").distinct()
+            for row in affected.toLocalIterator():
+                old = f"{self.manifest_path}/run={row.run}"
+                kept = self.spark.read.schema(MANIFEST_SCHEMA).parquet(old).join(ids, "id", "left_anti")
+                kept.write.mode("overwrite").parquet(f"{self.manifest_path}/run={row.run}-{tag[:8]}")
+                remove_path(self.spark, old)
         return wanted.select("upload_id")

@@ -99,6 +99,7 @@ def test_batch_removal_is_idempotent(spark):
     gone = [r.upload_id for r in requests.select("upload_id").distinct().collect()]
     for bid in gone:
         assert not os.path.exists(f"{store_root}/facts/upload_id={bid}")
+    assert s.manifest_runs().where(F.col("id").isin(gone)).count() == 0
 
 
 def test_monthly_counts_merge_twice_changes_nothing(spark):
@@ -246,7 +247,7 @@ def test_streaming_ingest_recovers_from_a_failure_inside_a_micro_batch(spark):
     crashing = StreamingIngest(spark, work, t.feed_files, t.branch_list, t.uploads)
     publish = crashing.job.store.write_manifest
 
-    def fail_before_publishing(uploads):
+    def fail_before_publishing(uploads, run):
         raise RuntimeError("stopped after storing facts, before the manifest")
 
     crashing.job.store.write_manifest = fail_before_publishing

@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def row_count_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> int | None:
+    """The row count of ``df`` if it is at most ``max_rows``, else None (counts at most max_rows + 1)."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return n if n <= max_rows else None
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
+
+
+def broadcast_if(small: bool):
+    """A broadcast hint when a size bound was proved (for tables derived from checked dimensions)."""
+    return F.broadcast if small else (lambda df: df)

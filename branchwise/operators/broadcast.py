@@ -21,6 +21,7 @@ def row_count_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> int
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) is not None else df
 
 

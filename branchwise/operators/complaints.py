@@ -96,10 +96,12 @@ def complaint_drilldown(parsed: DataFrame, type_value: str, detail_col: str, lab
 
 
 def complaint_quality_details(parsed: DataFrame) -> DataFrame:
+    """Quality-problem counts within complaints of the quality type."""
     return complaint_drilldown(parsed, QUALITY_TYPE, "quality_details", "detail")
 
 
 def complaint_order_errors(parsed: DataFrame) -> DataFrame:
+    """Order-error kind counts within complaints of the order-error type."""
     return complaint_drilldown(parsed, ORDER_ERROR_TYPE, "order_errors", "order_error")
 
 

@@ -45,6 +45,7 @@ def _due_count(start: Column, end: Column) -> Column:
 
 
 def expected_task_counts(schedule: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Due count of every schedule row over ``[start, end]``, with its task key."""
     norm = normalized_task_schedule(schedule)
     return norm.select("task", "task_norm", "frequency",
                        _due_count(F.lit(start), F.lit(end)).alias("expected"))
@@ -120,12 +121,14 @@ def with_rate_text(compliance: DataFrame) -> DataFrame:
 
 def task_compliance(missed_rows: DataFrame, branches: DataFrame, schedule: DataFrame,
                     start: dt.date, end: dt.date) -> DataFrame:
+    """Compliance of every standard branch over one date range, with rate texts."""
     one = compliance_by_window(missed_rows, branches, schedule, [(1, start, end)])
     return with_rate_text(one).select("branch", "expected", "missed", "done_rate", "missing_rate",
                                       "done_pct", "missing_pct")
 
 
 def month_windows(year: int) -> list[DateWindow]:
+    """The twelve calendar months of a year as numbered date windows."""
     out = []
     for m in range(1, 13):
         first = dt.date(year, m, 1)
@@ -135,6 +138,7 @@ def month_windows(year: int) -> list[DateWindow]:
 
 
 def monthly_task_compliance(missed_rows: DataFrame, branches: DataFrame, schedule: DataFrame, year: int) -> DataFrame:
+    """Compliance of every standard branch for each month of a year, in one pass over the facts."""
     per_month = compliance_by_window(missed_rows, branches, schedule, month_windows(year))
     return per_month.select(F.make_date(F.lit(year), F.col("window"), F.lit(1)).alias("month"), "branch",
                             "expected", "missed", "done_rate")
@@ -173,5 +177,6 @@ def missed_counts_by_task(missed_rows: DataFrame, schedule: DataFrame) -> DataFr
 
 
 def compliance_ranking(compliance: DataFrame) -> DataFrame:
+    """Rank branches by unrounded missing rate, best first (ties share a rank)."""
     ranked = compliance.withColumn("rank_no", F.rank().over(Window.orderBy(F.col("missing_rate").asc())))
     return ranked.select("branch", "rank_no", "missing_rate", "done_pct", "missing_pct")

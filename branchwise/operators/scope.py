@@ -47,6 +47,7 @@ def in_comparison_scope() -> Column:
 
 
 def general_scope_rows(view: DataFrame) -> DataFrame:
+    """Per stored row, whether it is in the main and in the comparison general scope."""
     return view.select("id", in_primary_scope().alias("in_primary_scope"),
                        in_comparison_scope().alias("in_comparison_scope"))
 

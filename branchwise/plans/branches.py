@@ -45,6 +45,7 @@ def alias_groups(rows: DataFrame) -> DataFrame:
 
 
 def branch_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Alias groups of the raw codes and branch texts of the folder's incoming workbooks."""
     return alias_groups(FeedBatch.from_tables(spark, root).resolved_rows())
 
 

@@ -15,22 +15,27 @@ DEFAULT_PERIODS = ((dt.date(2024, 3, 1), dt.date(2024, 3, 31)), (dt.date(2024, 3
 
 
 def default_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The first week of data and the week after, clipped to the last date."""
     return periods.default_periods(Tables(spark, root).view)
 
 
 def label_periods(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS) -> DataFrame:
+    """Stored rows tagged with each comparison period their date falls in."""
     return periods.label_periods(Tables(spark, root).view, list(chosen)).select("id", "period")
 
 
 def period_totals(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS) -> DataFrame:
+    """Complaint, closure and general totals of the two periods, with the signed change."""
     return periods.period_totals(periods.label_periods(Tables(spark, root).view, list(chosen)))
 
 
 def count_by_period(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS) -> DataFrame:
+    """Chart counts per measure, label and period."""
     return periods.count_by_period(periods.label_periods(Tables(spark, root).view, list(chosen)))
 
 
 def compare_top_issues(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS) -> DataFrame:
+    """Per-period counts of the fifteen most common general texts over both periods."""
     general_rows = Tables(spark, root).view.where(scope.in_comparison_scope())
     return periods.compare_top_issues(periods.label_periods(general_rows, list(chosen)), k=15)
 

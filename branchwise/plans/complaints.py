@@ -12,46 +12,57 @@ from branchwise.sources.tables import Tables
 
 
 def complaint_rows(view: DataFrame) -> DataFrame:
+    """Customer-complaint rows of the view."""
     return view.where(scope.is_complaint())
 
 
 def parsed(view: DataFrame) -> DataFrame:
+    """Complaint rows decoded, keeping id, date, branch and code."""
     return complaints.parse_complaints(complaint_rows(view), keep=("id", "date", "branch", "code"))
 
 
 def parse_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Stored complaint rows decoded into types, product, quality details and order errors."""
     return parsed(Tables(spark, root).view).select("id", "types", "product", "quality_details", "order_errors")
 
 
 def complaint_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint counts per complaint type (a complaint may count under several)."""
     return complaints.complaint_type_counts(parsed(Tables(spark, root).view))
 
 
 def complaint_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint counts per product, leaving out complaints not about a product."""
     return complaints.complaint_product_counts(parsed(Tables(spark, root).view))
 
 
 def complaint_quality_details(spark: SparkSession, root: str) -> DataFrame:
+    """Quality complaints broken down by the quality problem."""
     return complaints.complaint_quality_details(parsed(Tables(spark, root).view))
 
 
 def complaint_order_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Order-error complaints broken down by the kind of error."""
     return complaints.complaint_order_errors(parsed(Tables(spark, root).view))
 
 
 def daily_complaint_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints per day."""
     return general.daily_counts(complaint_rows(Tables(spark, root).view))
 
 
 def complaint_branch_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Branches ranked by complaint count, fewest first."""
     return ranking.rank_by_count(complaint_rows(Tables(spark, root).view), by="branch")
 
 
 def complaint_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded complaint rows with their lists as text."""
     return complaints.complaint_detail(parsed(Tables(spark, root).view))
 
 
 def weekly_complaint_type_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint-type counts per week starting Monday."""
     return complaints.weekly_type_trend(parsed(Tables(spark, root).view))
 
 

@@ -15,6 +15,7 @@ YEAR_END = dt.date(2024, 12, 31)
 
 
 def missed_rows(view: DataFrame) -> DataFrame:
+    """Missed-task rows of the view."""
     return view.where(scope.is_missed_task())
 
 
@@ -24,10 +25,12 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def normalized_task_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule rows with the task key that missed-task rows are matched on."""
     return compliance.normalized_task_schedule(Tables(spark, root).task_schedule)
 
 
 def expected_task_counts(spark: SparkSession, root: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Due counts of every scheduled task over a date range (default: 2024)."""
     return compliance.expected_task_counts(Tables(spark, root).task_schedule, start, end)
 
 
@@ -38,28 +41,34 @@ def task_compliance(spark: SparkSession, root: str, start=YEAR_START, end=YEAR_E
 
 
 def compliance_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Colour band of each branch's done rate."""
     return compliance.compliance_bands(task_compliance(spark, root))
 
 
 def compliance_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Branches ranked by missed share, best first."""
     return compliance.compliance_ranking(task_compliance(spark, root))
 
 
 def best_and_worst_branches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best and ten worst branches of the compliance ranking."""
     return ranking.best_and_worst(compliance_ranking(spark, root), "missing_rate", key="branch", k=10)
 
 
 def order_by_text_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The compliance table ordered by its done-rate text read as a number."""
     ordered = ranking.order_by_text_rate(task_compliance(spark, root), "done_pct", key="branch")
     return ordered.select("position", "branch", "done_pct", "done_value")
 
 
 def monthly_task_compliance(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Each branch's compliance for every month of a year."""
     missed, branches, schedule = _inputs(spark, root)
     return compliance.monthly_task_compliance(missed, branches, schedule, year)
 
 
 def missed_counts_by_task(spark: SparkSession, root: str, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Missed rows per branch and task key, flagged when the task is scheduled."""
     missed, _, schedule = _inputs(spark, root)
     return compliance.missed_counts_by_task(scope.filter_period(missed, start, end), schedule)
 
@@ -67,6 +76,7 @@ def missed_counts_by_task(spark: SparkSession, root: str, start=YEAR_START, end=
 def compare_compliance(spark: SparkSession, root: str,
                        periods=((dt.date(2024, 3, 1), dt.date(2024, 3, 31)),
                                 (dt.date(2024, 4, 1), dt.date(2024, 4, 30)))) -> DataFrame:
+    """Each branch's done rate in two periods, each against its own due count."""
     missed, branches, schedule = _inputs(spark, root)
     return compliance.compare_compliance(missed, branches, schedule, list(periods))
 

@@ -21,6 +21,7 @@ REPORT_KINDS = ("general", "complaints", "compliance", "closures")
 
 def report_tables(spark: SparkSession, root: str, kind: str, start=dt.date(2024, 1, 1),
                   end=dt.date(2024, 12, 31)) -> dict[str, DataFrame]:
+    """The tables of one report kind, by table name."""
     t = Tables(spark, root)
     view = t.view
     if kind == "general":

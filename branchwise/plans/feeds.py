@@ -65,19 +65,23 @@ class FeedBatch:
 
 
 def normalize_feed_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and normalized header of every workbook column."""
     return feeds.normalize_feed_headers(Tables(spark, root).feed_cells).select("file_id", "col_no", "raw_header", "header")
 
 
 def validate_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each incoming workbook can be imported, and why not."""
     t = Tables(spark, root)
     return feeds.validate_feed_files(t.feed_files, t.feed_cells)
 
 
 def parse_feed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed date of every data row of known-layout workbooks."""
     return feeds.parse_feed_dates(FeedBatch.from_tables(spark, root).rows)
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid workbook: rows read, bad dates, rows in the window, date span, refusal."""
     return FeedBatch.from_tables(spark, root).audit()
 
 
@@ -86,44 +90,54 @@ def _conform(spark: SparkSession, root: str, layout: str) -> DataFrame:
 
 
 def conform_standard_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Training, meal-training and visit rows in the common incident shape."""
     return _conform(spark, root, "standard")
 
 
 def conform_cctv_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Camera-review rows in the common incident shape, with the shift."""
     return _conform(spark, root, "cctv")
 
 
 def conform_complaint_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint rows with the complaint fields packed into the text."""
     return _conform(spark, root, "complaints")
 
 
 def conform_closure_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint-closure rows whose text is the closure status."""
     return _conform(spark, root, "closures")
 
 
 def conform_missed_task_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Missed-task rows whose text is the task key."""
     return _conform(spark, root, "missed_tasks")
 
 
 def find_duplicate_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming workbooks that look like a batch already stored."""
     t = Tables(spark, root)
     return feeds.find_duplicate_batches(t.feed_files, t.uploads)
 
 
 def repeated_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows repeating an earlier row of the same workbook."""
     return feeds.repeated_feed_rows(Tables(spark, root).feed_cells)
 
 
 def branch_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The branch lookup used by resolution."""
     return br.branch_lookup_keys(Tables(spark, root).branch_list)
 
 
 def resolve_feed_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Standard branch and matching rule of every workbook row."""
     return FeedBatch.from_tables(spark, root).resolved_rows().select(
         "file_id", "row_no", "raw_code", "raw_branch", "code", "branch", "match_tier")
 
 
 def unmapped_feed_branches(spark: SparkSession, root: str) -> DataFrame:
+    """Raw branch spellings of imported rows that no rule could map."""
     return br.unmapped_branches(FeedBatch.from_tables(spark, root).ingest_rows())
 
 

@@ -22,10 +22,12 @@ def analysis_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def general_scope_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored row, its general-report scopes."""
     return scope.general_scope_rows(Tables(spark, root).view)
 
 
 def selection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and date span of the stored incidents."""
     return scope.selection_summary(Tables(spark, root).view)
 
 
@@ -40,6 +42,7 @@ def filter_issues(spark: SparkSession, root: str,
 
 
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """The choices offered for filtering reports."""
     return scope.filter_options(Tables(spark, root).view)
 
 
@@ -49,31 +52,38 @@ def classify_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_like_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How missing values appear in each text column of the fact table."""
     return scope.null_like_profile(Tables(spark, root).issues)
 
 
 def general_detail(spark: SparkSession, root: str, start=dt.date(2024, 3, 1), end=dt.date(2024, 3, 31)) -> DataFrame:
+    """General incident rows of a period with a readable report type."""
     rows = scope.filter_period(_primary(spark, root), start, end)
     return general.general_detail(rows)
 
 
 def issue_counts_by_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """General incident counts by branch, report type, category and shift."""
     return general.issue_counts_by_dimension(_primary(spark, root))
 
 
 def manager_issue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each area manager's count and share of general incidents."""
     return general.share_by(_primary(spark, root), "area_manager")
 
 
 def daily_issue_counts(spark: SparkSession, root: str) -> DataFrame:
+    """General incidents per day."""
     return general.daily_counts(_primary(spark, root))
 
 
 def daily_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Daily general-incident counts with their centred moving average."""
     return general.daily_moving_average(general.daily_counts(_primary(spark, root)))
 
 
 def top_issue_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent general incident texts."""
     return general.top_issue_texts(_primary(spark, root), k=20)
 
 
@@ -87,14 +97,17 @@ def approx_top_issue_texts(spark: SparkSession, root: str, k: int = 20) -> DataF
 
 
 def approx_distinct_issue_texts_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of different incident texts per branch."""
     return general.approx_distinct_texts(_primary(spark, root), by="branch")
 
 
 def general_branch_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Branches ranked by general incident count, fewest first."""
     return ranking.rank_by_count(_primary(spark, root), by="branch")
 
 
 def monthly_branch_trend(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Monthly general-incident counts per branch with the change from the month before."""
     return general.monthly_trend(_primary(spark, root), year, by="branch")
 
 

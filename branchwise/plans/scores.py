@@ -15,10 +15,12 @@ from branchwise.sources.workspace import new_work_dir
 
 def trailing_score_window(spark: SparkSession, root: str, as_of=dt.datetime(2024, 12, 31, 12, 0, 0),
                           frequency: str = "Weekly", categories=("CCTV", "complaints")) -> DataFrame:
+    """Score rows of chosen categories in a trailing window before a moment."""
     return scores.trailing_window(Tables(spark, root).scores, frequency, list(categories), as_of)
 
 
 def mean_score_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score per exact score time stamp."""
     return scores.mean_score_by_time(Tables(spark, root).scores)
 
 

@@ -15,27 +15,33 @@ WS_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\pZ]"
 
 
 def strip(x: str) -> str:
+    """SQL: strip Unicode white space."""
     return f"trim({x}, {WS})"
 
 
 def norm(x: str) -> str:
+    """SQL: strip and lower-case."""
     return f"lower({strip(x)})"
 
 
 def clean(x: str) -> str:
+    """SQL: a grouping label, NULL for missing-value forms."""
     s = strip(x)
     return f"(CASE WHEN {s} IS NULL OR {s} = '' OR lower({s}) IN ('nan', 'none', '<na>') THEN NULL ELSE {s} END)"
 
 
 def round1(x: str) -> str:
+    """SQL: round to one decimal, ties to even."""
     return f"(round_even(({x}) * 10, 0) / 10)"
 
 
 def pct(a: str, b: str, zero: str = "0") -> str:
+    """SQL: a / b * 100, or ``zero`` when b is 0."""
     return f"coalesce(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0) * 100, {zero})"
 
 
 def norm_task(x: str) -> str:
+    """SQL: the task key of a task name."""
     return f"regexp_replace({strip(f'lower(coalesce({x}, {chr(39)}{chr(39)}))')}, '{WS_CLASS}+', ' ', 'g')"
 
 
@@ -53,6 +59,7 @@ COMPLETED = COMPLETED_STATUS
 
 
 def closure_summary_sql(by: str) -> str:
+    """SQL: the closure status cross-tab grouped by one column."""
     return f"""
 WITH v AS ({VIEW}), c AS (SELECT * FROM v WHERE {IS_CLOSURE}),
 g AS (SELECT {by}, {STATUS_COUNTS} FROM c GROUP BY {by})
@@ -68,5 +75,6 @@ def key_value(text: str, key: str) -> str:
 
 
 def split_list(value: str) -> str:
+    """SQL: split on commas, strip pieces, drop empty ones."""
     return (f"list_filter(list_transform(string_split(coalesce({value}, ''), ','), lambda x: {strip('x')}), "
             f"lambda x: x <> '')")

@@ -121,10 +121,12 @@ def feed_rows(files: DataFrame, cells: DataFrame, validated: DataFrame | None =
 
 
 def parse_feed_dates(rows: DataFrame) -> DataFrame:
+    """The date columns of pivoted workbook rows."""
     return rows.select("file_id", "row_no", "date_text", "date", "bad")
 
 
 def in_window() -> Column:
+    """Whether a row's parsed date lies in its workbook's import window."""
     return F.coalesce(F.col("date").between(F.col("import_from"), F.col("import_to")), F.lit(False))
 
 
@@ -173,6 +175,7 @@ def conform_rows(rows: DataFrame) -> DataFrame:
 
 
 def conform_layout(rows: DataFrame, layout: str) -> DataFrame:
+    """Conformed rows of the workbooks of one layout."""
     return conform_rows(rows.where(F.col("layout") == layout)).select(*CONFORMED_COLUMNS)
 
 

@@ -67,6 +67,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster file system."""
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -80,6 +81,7 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a path (recursively) on the cluster file system."""
     hpath, fs = _hadoop_path(spark, path)
     fs.delete(hpath, True)
 

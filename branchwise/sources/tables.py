@@ -10,6 +10,7 @@ TABLE_NAMES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table in a table folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

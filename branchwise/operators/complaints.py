@@ -18,7 +18,8 @@ from branchwise.catalogue import (
     QUALITY_TYPE,
 )
 from branchwise.functions.dates import week_start
-from branchwise.functions.text import clean_label, ustrip
+from branchwise.functions.text import ustrip
+from branchwise.operators.general import count_labels
 
 
 def _key_value(text: Column, key: str) -> Column:
@@ -71,9 +72,8 @@ def pack_complaint(type_: Column, product: Column, quality: Column, order_error:
 
 
 def _count_labels(labels: DataFrame, label: str, weight: str | None = None) -> DataFrame:
-    cleaned = labels.withColumn(label, clean_label(F.col(label))).where(F.col(label).isNotNull())
-    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
-    return cleaned.groupBy(label).agg(n.alias("n"))
+    raw = labels.withColumnRenamed(label, "_value")
+    return count_labels(raw, [], "_value", label, weight)
 
 
 def complaint_type_counts(parsed: DataFrame) -> DataFrame:
@@ -118,7 +118,6 @@ def complaint_detail(parsed: DataFrame) -> DataFrame:
 
 def weekly_type_trend(parsed: DataFrame) -> DataFrame:
     """Complaint-type counts per week starting Monday; weeks without a type are absent."""
-    exploded = parsed.select(week_start(F.col("date")).alias("week_start"), F.explode("types").alias("complaint_type"))
-    cleaned = exploded.withColumn("complaint_type", clean_label("complaint_type")).where(F.col("complaint_type").isNotNull())
-    return cleaned.groupBy("week_start", "complaint_type").agg(F.count(F.lit(1)).alias("n"))
+    exploded = parsed.select(week_start(F.col("date")).alias("week_start"), F.explode("types").alias("_value"))
+    return count_labels(exploded, ["week_start"], "_value", "complaint_type")
 

@@ -14,6 +14,21 @@ from branchwise.functions.numbers import round_tenths
 from branchwise.functions.text import clean_label, ustrip
 
 
+def count_labels(rows: DataFrame, keys: list[str], value: str, label: str, weight: str | None = None) -> DataFrame:
+    """Row counts (or sums of ``weight``) per ``keys`` and cleaned label of ``value``.
+
+    Rows are first counted per raw value, so the label cleaning (Unicode strip, missing-value
+    check) runs once per distinct raw value instead of once per row; the cleaned labels are then
+    summed. Missing-value labels are dropped after the final aggregation, with a condition that
+    involves the count, so the optimizer keeps it there instead of moving it down to every row.
+    """
+    measure = F.sum(weight) if weight else F.count(F.lit(1))
+    raw = rows.groupBy(*keys, value).agg(measure.cast("long").alias("_c"))
+    cleaned = raw.select(*keys, clean_label(F.col(value)).alias(label), "_c")
+    counted = cleaned.groupBy(*keys, label).agg(F.sum("_c").cast("long").alias("n"))
+    return counted.where(F.when(F.col(label).isNotNull(), F.col("n")).isNotNull())
+
+
 def report_label() -> Column:
     """Readable report type: ``CCTV issues`` for issue reports of the cctv category."""
     cctv_issues = (F.lower(ustrip(F.col("report_type"))) == "issues") & (F.lower(ustrip(F.col("upload_category"))) == "cctv")
@@ -37,17 +52,13 @@ def issue_counts_by_dimension(rows: DataFrame) -> DataFrame:
         F.struct(F.lit("category").alias("dimension"), F.col("upload_category").alias("value")),
         F.struct(F.lit("shift").alias("dimension"), F.col("shift").alias("value")),
     )
-    labelled = (rows.select(F.inline(dims))
-                .select("dimension", clean_label(F.col("value")).alias("label"))
-                .where(F.col("label").isNotNull()))
-    return labelled.groupBy("dimension", "label").agg(F.count(F.lit(1)).alias("n"))
+    return count_labels(rows.select(F.inline(dims)), ["dimension"], "value", "label")
 
 
 def count_by(rows: DataFrame, col: str, label: str | None = None) -> DataFrame:
     """Count per cleaned value of one column; missing-value labels are dropped."""
     label = label or col
-    return (rows.select(clean_label(F.col(col)).alias(label)).where(F.col(label).isNotNull())
-            .groupBy(label).agg(F.count(F.lit(1)).alias("n")))
+    return count_labels(rows.select(F.col(col).alias("_value")), [], "_value", label)
 
 
 def share_by(rows: DataFrame, col: str) -> DataFrame:

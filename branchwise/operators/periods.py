@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.functions.numbers import signed_int_text
-from branchwise.functions.text import clean_label
+from branchwise.operators.general import count_labels
 from branchwise.operators.complaints import complaint_types
 from branchwise.operators.scope import in_comparison_scope, is_closure, is_complaint
 
@@ -97,9 +97,9 @@ def count_by_period(labelled: DataFrame) -> DataFrame:
         m("general_category", general, F.col("upload_category")),
     ), lambda x: x.isNotNull())
     measures = F.concat(fixed, F.coalesce(type_measures, F.array().cast(MEASURE_ARRAY)))
-    both = labelled.select("period", F.inline(measures))
-    cleaned = both.withColumn("label", clean_label("label")).where(F.col("label").isNotNull())
-    return cleaned.groupBy("measure", "label", "period").agg(F.count(F.lit(1)).alias("n"))
+    both = labelled.select("period", F.inline(measures)).withColumnRenamed("label", "_value")
+    counted = count_labels(both, ["measure", "period"], "_value", "label")
+    return counted.select("measure", "label", "period", "n")
 
 
 def compare_top_issues(labelled_general: DataFrame, k: int = 15) -> DataFrame:

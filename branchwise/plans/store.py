@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.dates import month_start
@@ -37,9 +37,13 @@ def list_batches(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_stored_batches(spark: SparkSession, root: str) -> DataFrame:
     """Stored batches repeating an earlier batch of the same workbook (NULL equal to NULL)."""
     u = Tables(spark, root).uploads
-    g = Window.partitionBy("filename", "uploader", "category", "file_type", "submission_date")
-    out = u.select("id", F.min("id").over(g).alias("first_id"), F.count(F.lit(1)).over(g).alias("n_in_group"))
-    return out.where(F.col("n_in_group") >= 2).withColumn("is_first", F.col("id") == F.col("first_id"))
+    keys = ["filename", "uploader", "category", "file_type", "submission_date"]
+    # Aggregate the groups (combined map-side), then join back NULL-safe on the workbook keys.
+    groups = u.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_in_group"))
+    repeated = groups.where(F.col("n_in_group") >= 2)
+    cond = [u[k].eqNullSafe(repeated[k]) for k in keys]
+    out = u.join(repeated, cond).select(u["id"], "first_id", "n_in_group")
+    return out.withColumn("is_first", F.col("id") == F.col("first_id"))
 
 
 def batch_arrival_lag(spark: SparkSession, root: str) -> DataFrame:

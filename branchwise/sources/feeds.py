@@ -8,7 +8,7 @@ normalized headers of each file, chosen on a per-file table that is far smaller
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.catalogue import (
@@ -203,12 +203,13 @@ def find_duplicate_batches(files: DataFrame, uploads: DataFrame) -> DataFrame:
 def repeated_feed_rows(cells: DataFrame) -> DataFrame:
     """Data rows that repeat an earlier row of the same workbook cell for cell.
 
-    Each row becomes its sorted ``(col_no, value)`` list (NULL equals NULL in grouping); a window
-    keyed by file and content then finds the first row of each content. That shuffle is keyed by
-    content, so a workbook with a huge number of rows still spreads over many tasks.
+    Each row becomes its sorted ``(col_no, value)`` list (NULL equals NULL in grouping). The first
+    row of each (file, content) comes from an aggregation, which combines a hot group map-side,
+    and is joined back; a hot key on that join is split by adaptive skew handling, so no group of
+    identical rows is ever buffered in one task.
     """
     per_row = cells.groupBy("file_id", "row_no").agg(
         F.array_sort(F.array_distinct(F.collect_list(F.struct("col_no", "value")))).alias("content"))
-    first = F.min("row_no").over(Window.partitionBy("file_id", "content"))
-    return (per_row.withColumn("first_row_no", first).where(F.col("row_no") > F.col("first_row_no"))
+    first = per_row.groupBy("file_id", "content").agg(F.min("row_no").alias("first_row_no"))
+    return (per_row.join(first, ["file_id", "content"]).where(F.col("row_no") > F.col("first_row_no"))
             .select("file_id", "row_no", "first_row_no"))

@@ -11,6 +11,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -259,3 +259,17 @@ def test_streaming_ingest_recovers_from_a_failure_inside_a_micro_batch(spark):
     resumed = StreamingIngest(spark, work, t.feed_files, t.branch_list, t.uploads)
     resumed.start(f"{src}/all").awaitTermination()
     assert _rows(resumed.stored_rows()) == _rows(feeds.ingest_rows(spark, root))
+
+
+def test_score_sheet_report_writes_rows_and_means(spark):
+    from branchwise.plans.scores import score_sheet_report
+
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="scores-")
+    kept = score_sheet_report(spark, root, out_dir=out)
+    n = kept.count()
+    back = spark.read.option("header", "true").csv(f"{out}/rows")
+    assert back.columns == ["date", "category", "performance", "branch", "note"]
+    assert back.count() == n > 0
+    means = spark.read.parquet(f"{out}/mean_by_time")
+    assert means.count() == kept.select("date").distinct().count()

@@ -63,3 +63,40 @@ def test_append_then_remove_restores_every_report(spark):
     assert _reports(s.view()) != before
     s.remove_batches(added.select(F.col("id").alias("upload_id"), F.current_timestamp().cast("timestamp_ntz").alias("requested_at")))
     assert _reports(s.view()) == before
+
+
+PACKED = st.lists(st.sampled_from(["Type", "type", "TYPE", "Product", ":", ";", ",", " ", "\n", "\t", "\u00a0",
+                                   "a", "b", "\u0628"]), max_size=14).map("".join)
+
+
+@settings(max_examples=30, deadline=None)
+@given(texts=st.lists(PACKED, min_size=1, max_size=20))
+def test_complaint_parsing_matches_python_regex(spark, texts):
+    from branchwise.operators.complaints import parse_complaints
+
+    def expected(s, key):
+        m = re.search(key + r":\s*(.*?)(?:;|$)", s, re.IGNORECASE)
+        value = m.group(1).strip() if m else ""
+        return [x.strip() for x in value.split(",") if x.strip()], (value or None)
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, issues string")
+    got = {r.id: (r.types, r.product) for r in parse_complaints(df).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (expected(t, "Type")[0], expected(t, "Product")[1]), repr(t)
+
+
+@settings(max_examples=20, deadline=None)
+@given(values=st.lists(st.one_of(st.none(), st.sampled_from(["x", " x", "X", "nan", " NaN ", "<NA>", "None", "", "  ",
+                                                                "N/A", "\u00a0y"])), min_size=1, max_size=40))
+def test_label_counts_match_a_naive_count(spark, values):
+    from branchwise.operators.general import count_by
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {r.v: r.n for r in count_by(df, "v").collect()}
+    want: dict = {}
+    for v in values:
+        label = None if v is None else v.strip()
+        if label is None or label == "" or label.lower() in ("nan", "none", "<na>"):
+            continue
+        want[label] = want.get(label, 0) + 1
+    assert got == want

@@ -100,3 +100,21 @@ def test_label_counts_match_a_naive_count(spark, values):
             continue
         want[label] = want.get(label, 0) + 1
     assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(counts=st.lists(st.integers(1, 50), min_size=1, max_size=20), gaps=st.integers(1, 4))
+def test_moving_average_matches_brute_force(spark, counts, gaps):
+    import datetime as dt
+
+    from branchwise.operators.general import daily_moving_average
+
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=gaps * i) for i in range(len(counts))]
+    daily = spark.createDataFrame(list(zip(days, counts)), "date date, n long")
+    got = [(r.window_size, r.moving_avg) for r in daily_moving_average(daily).orderBy("date").collect()]
+    w = max(2, min(7, len(counts)))
+    want = []
+    for i in range(len(counts)):
+        frame = counts[max(0, i - w // 2): i + (w - 1) // 2 + 1]
+        want.append((w, round(sum(frame) / len(frame) * 10) / 10))
+    assert got == want

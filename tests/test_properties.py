@@ -118,3 +118,40 @@ def test_moving_average_matches_brute_force(spark, counts, gaps):
         frame = counts[max(0, i - w // 2): i + (w - 1) // 2 + 1]
         want.append((w, round(sum(frame) / len(frame) * 10) / 10))
     assert got == want
+
+
+DATE_PARTS = st.tuples(st.integers(0, 3), st.integers(1999, 20245), st.integers(0, 13), st.integers(0, 32),
+                       st.integers(0, 25), st.sampled_from(["", " ", "\t"]))
+
+
+def _date_text(form, y, m, d, h, pad):
+    texts = [f"{y:04d}-{m:02d}-{d:02d}", f"{y:04d}-{m:02d}-{d:02d} {h:02d}:30:00",
+             f"{y:04d}-{m:02d}-{d:02d}T{h:02d}:30:00", f"{m}/{d}/{y}"]
+    return pad + texts[form] + pad
+
+
+def _python_date(text):
+    import datetime as dt
+
+    s = text.strip()
+    forms = [(r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+             (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", "%Y-%m-%dT%H:%M:%S"), (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y")]
+    for pattern, fmt in forms:
+        if re.fullmatch(pattern, s):
+            try:
+                return dt.datetime.strptime(s, fmt).date()
+            except ValueError:
+                continue
+    return None
+
+
+@settings(max_examples=25, deadline=None)
+@given(parts=st.lists(DATE_PARTS, min_size=1, max_size=30))
+def test_feed_dates_match_a_strict_reading(spark, parts):
+    from branchwise.functions.dates import parse_feed_date
+
+    texts = [_date_text(*p) for p in parts] + ["junk", "", "2024-02-30"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", parse_feed_date(F.col("t")).alias("d")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _python_date(t), repr(t)

@@ -1,10 +1,11 @@
-"""Connected components of an undirected graph held as DataFrames, by min-label propagation.
+"""Connected components of an undirected graph held as DataFrames, by alternating stars.
 
-Each round every node takes the smallest label among itself and its neighbours: one join of the
-edges with the current labels and one aggregation, both distributed. Rounds stop when no label
-changes, after as many rounds as the longest shortest path in a component. Labels are checkpointed
-to the shared checkpoint folder every round, so the lineage stays short and a lost executor only
-recomputes the current round.
+Every round rewires each node's larger neighbours to the smallest node it sees, then each node and its
+smaller neighbours to the smallest of them. Both steps keep the components and shrink long chains
+geometrically, so the number of rounds grows with the logarithm of a component's size. Each step is one
+aggregation (a partial minimum per task first, so a node with very many neighbours is no hot spot) and
+one join. Edges are checkpointed to the shared checkpoint folder every round: lineage stays short and a
+lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -15,24 +16,48 @@ from pyspark.sql import functions as F
 from branchwise.sources.workspace import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among itself and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+    return (both.where(F.col("dst") > F.col("src")).join(smallest, "src")
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them (``src`` > ``dst`` holds)."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    linked = edges.join(smallest, "src")
+    return (linked.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+            .unionByName(smallest.select("src", F.col("low").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Reduce ``(src, dst)`` edges over one comparable type to ``(node, component)``.
+
+    ``component`` is the smallest node reachable. Only nodes with an edge to another node are returned,
+    without the component's smallest node itself. Edges to NULL or to the node itself are ignored.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        found = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if tuple(found) == state:
+            return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        state = tuple(found)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest ``label`` in its component.
 
     ``nodes`` has ``(node, label)`` with unique ``node``; ``edges`` has ``(src, dst)`` node pairs.
-    Returns ``(node, component)``.
+    Returns ``(node, component)``; a node without edges keeps its own label.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both_ways = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both_ways = both_ways.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("label").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both_ways.join(labels, both_ways.src == labels.node)
-                   .select(F.col("dst").alias("node"), "component"))
-        merged = (labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-                  .checkpoint())
-        changed = (merged.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = merged
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    members = nodes.join(component_stars(edges), "node", "left").withColumn("root", F.coalesce("component", "node"))
+    lowest = members.groupBy("root").agg(F.min("label").alias("component"))
+    return members.select("node", "root").join(lowest, "root").select("node", "component")

@@ -12,10 +12,12 @@ within k edits keeps at least L - 1 - 2k of its word pairs, so this test loses n
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,6 +196,16 @@ class Finder:
                 best[row, int(index)] = min(found, best.get((row, int(index)), found))
 
 
+def item_finders(benchmark: DataFrame, edit_percent: int) -> Iterator[Broadcast]:
+    """Finders for all benchmark items, in blocks of ``BLOCK_ITEMS`` items on average."""
+    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
+    for block in range(blocks):
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text").collect()
+        items = prepare_items([(r[0], r[1]) for r in rows], edit_percent)
+        if items.ids:
+            yield benchmark.sparkSession.sparkContext.broadcast(Finder(items))
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     edit_percent: int = 15) -> DataFrame:
     """Benchmark items found in documents.
@@ -201,33 +213,41 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     Returns one row for each row of ``documents`` and item that it holds within ``edit_percent`` percent of
     the item's words in edits: the document's id, ``item_id``, ``first_word`` (from 0) and ``edits`` of the
     closest occurrence. NULL and empty texts, and items with fewer than ``LEAST_WORDS`` words, match nothing.
-    The benchmark is read in blocks of ``BLOCK_ITEMS`` items on average, each with its own pass over the documents.
+    Each block of benchmark items takes its own pass over the documents.
     """
     schema = f"{id_column} {documents.select(id_column).schema[0].dataType.simpleString()}, item_id long, first_word long, edits long"
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
     found = documents.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        items = prepare_items([(r[0], r[1]) for r in rows], edit_percent)
-        if not items.ids:
-            continue
-        shared = documents.sparkSession.sparkContext.broadcast(Finder(items))
+    for shared in item_finders(benchmark, edit_percent):
 
         def run(batches, shared=shared):
-            finder = shared.value
             for batch in batches:
                 for part in text_slices(batch.column(text_column)):
-                    leaks = finder.find(part.data, part.offsets)
+                    leaks = shared.value.find(part.data, part.offsets)
                     if leaks:
                         row, index, start, edits = (np.array(c) for c in zip(*leaks))
                         yield pa.RecordBatch.from_arrays(
-                            [batch.column(id_column).take(pa.array(row + part.first)), pa.array([finder.items.ids[k] for k in index], pa.int64()),
+                            [batch.column(id_column).take(pa.array(row + part.first)), pa.array([shared.value.items.ids[k] for k in index], pa.int64()),
                              pa.array(start, pa.int64()), pa.array(edits, pa.int64())], [id_column, "item_id", "first_word", "edits"])
 
         found = found.unionByName(documents.select(id_column, text_column).mapInArrow(run, schema))
     return found
 
 
+def drop_leaking(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", edit_percent: int = 15) -> DataFrame:
+    """The rows whose text holds no benchmark item, with their columns unchanged."""
+    for shared in item_finders(benchmark, edit_percent):
+
+        def run(batches, shared=shared):
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for part in text_slices(batch.column(text_column)):
+                    clean[[part.first + leak[0] for leak in shared.value.find(part.data, part.offsets)]] = False
+                yield batch.filter(pa.array(clean))
+
+        documents = documents.mapInArrow(run, documents.schema)
+    return documents
+
+
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """All benchmark items that documents repeat."""
     return benchmark_leaks(read_documents(spark, root), read_documents(spark, root, "benchmark"))

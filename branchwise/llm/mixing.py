@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.documents import read_documents, with_word_counts
@@ -92,39 +92,48 @@ def route_quotas(patterns: dict[tuple, int], quotas: dict, copies: int = 3) -> d
     return {p: copies * words - sum(room[p]) for p, words in patterns.items()}
 
 
-def mix_sources(documents: DataFrame, quotas: dict, id_column: str = "doc_id", size_column: str = "size",
-                sources_column: str = "sources", copies: int = 3, seed: int = 0) -> DataFrame:
-    """Choose how often each document enters a mix in which each source has ``quotas[source]`` words.
+def _placed(documents: DataFrame, sources: Column, id_column: str, seed: int) -> DataFrame:
+    """Add each row's membership pattern, its seeded draw, and the part of the order that the draw falls in."""
+    pattern = F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("sources")), {"ignoreNullFields": "false"})
+    return (documents.withColumn("_pattern", pattern).withColumn("_draw", F.xxhash64(F.lit(seed), id_column))
+            .withColumn("_part", F.pmod("_draw", F.lit(ORDER_PARTS))))
+
 
-    ``documents`` has an id, a size in words and the array of sources that hold the document (a NULL
-    source is a source). Adds ``copies``: 0 to ``copies`` whole copies. A source's words meet its quota up
-    to half a document, or stop at what ``copies`` copies give. The same input and seed give the same mix;
-    documents of equal id and size are interchangeable.
+def plan_mix(sized: DataFrame, quotas: dict, sources: Column, id_column: str = "doc_id", size_column: str = "size",
+             copies: int = 3, seed: int = 0) -> DataFrame:
+    """Decide how often the documents of each membership pattern enter a mix with ``quotas[source]`` words.
+
+    ``sized`` has an id and a size in words; ``sources`` is the array of sources that hold a row (a NULL
+    source is a source). Every document of a pattern is taken ``_whole`` times, and those up to a place in a
+    seeded hash order once more. The quota is met up to half a document, or up to what ``copies`` copies give.
+    Returns one row per pattern, for ``with_copies``.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    rows = (documents.withColumn("_pattern", F.to_json(F.struct(F.array_sort(F.array_distinct(sources_column)).alias("s")), {"ignoreNullFields": "false"}))
-            .withColumn("_draw", F.xxhash64(F.lit(seed), id_column))
-            .withColumn("_part", F.pmod("_draw", F.lit(ORDER_PARTS))))
-    parts = rows.groupBy("_pattern", "_part").agg(F.sum(size_column).alias("_words")).checkpoint()
+    ensure_checkpoint_dir(sized.sparkSession)
+    rows = _placed(sized, sources, id_column, seed).select("_pattern", "_part", "_draw", F.col(size_column).alias("_size"))
+    parts = rows.groupBy("_pattern", "_part").agg(F.sum("_size").alias("_words")).checkpoint()
     totals = (parts.groupBy("_pattern").agg(F.sum("_words").alias("words"))
-              .withColumn("sources", F.from_json("_pattern", "s array<string>")["s"]).collect())
+              .withColumn("sources", F.from_json("_pattern", "sources array<string>")["sources"]).collect())
     names = {r["_pattern"]: tuple(r["sources"] or ()) for r in totals}
     words = {names[r["_pattern"]]: int(r["words"] or 0) for r in totals}
     taken = route_quotas(words, quotas, copies)
-    plan = [(pattern, *(divmod(taken[name], words[name]) if words[name] else (0, 0))) for pattern, name in names.items()]
-    spark = documents.sparkSession
-    quota = spark.createDataFrame(plan, "_pattern string, _whole long, _rest long")
-    starts = parts.join(quota, "_pattern").selectExpr(
-        "_pattern", "_part", "_whole", "_rest", "_words",
-        "sum(_words) over (partition by _pattern order by _part) - _words as _before")
-    placed = rows.join(starts, ["_pattern", "_part"])
-    split = F.expr("_before < _rest and _before + _words > _rest")
-    whole = placed.where(~split).withColumn("_more", F.expr("_before + _words <= _rest and _rest > 0").cast("int"))
-    edge = placed.where(split).withColumn("_more", F.expr(
-        f"_before + sum({size_column}) over (partition by _pattern, _part order by _draw, {id_column}, {size_column} "
-        f"rows unbounded preceding) - {size_column} / 2 <= _rest").cast("int"))
-    return (whole.unionByName(edge).withColumn("copies", (F.col("_whole") + F.col("_more")).cast("int"))
-            .select(*documents.columns, "copies"))
+    shares = sized.sparkSession.createDataFrame(
+        [(pattern, *(divmod(taken[name], words[name]) if words[name] else (0, 0))) for pattern, name in names.items()],
+        "_pattern string, _whole long, _rest long")
+    # The part of the order in which the rest is used up, then the last draw in it that is still taken.
+    edges = (parts.join(shares, "_pattern")
+             .selectExpr("_pattern", "_part", "_rest", "sum(_words) over (partition by _pattern order by _part) as _up_to", "_words")
+             .where("_up_to > _rest and _up_to - _words <= _rest").selectExpr("_pattern", "_part", "_rest - _up_to + _words as _missing"))
+    last = (rows.join(edges, ["_pattern", "_part"])
+            .selectExpr("_pattern", "_part", "_draw", "sum(_size) over (partition by _pattern, _part order by _draw) - _size / 2 <= _missing as _fits")
+            .groupBy("_pattern", "_part").agg(F.max(F.when(F.col("_fits"), F.col("_draw"))).alias("_last")))
+    return shares.join(last.withColumnRenamed("_part", "_edge"), "_pattern", "left").drop("_rest").checkpoint()
+
+
+def with_copies(documents: DataFrame, plan: DataFrame, sources: Column, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Add ``_copies``, the number of times that the mix takes each row. Rows of equal id and sources agree."""
+    more = F.coalesce((F.col("_part") < F.col("_edge")) | ((F.col("_part") == F.col("_edge")) & (F.col("_draw") <= F.col("_last"))), F.lit(False))
+    return (_placed(documents, sources, id_column, seed).join(plan, "_pattern")
+            .withColumn("_copies", (F.col("_whole") + more.cast("int")).cast("int")).select(*documents.columns, "_copies"))
 
 
 def weighted_quotas(sizes: dict, weights: tuple[float, ...] = (5, 2, 1)) -> dict:
@@ -133,14 +142,28 @@ def weighted_quotas(sizes: dict, weights: tuple[float, ...] = (5, 2, 1)) -> dict
     return capped_targets(sizes, {s: weights[k % len(weights)] for k, s in enumerate(order)})
 
 
+def source_quotas(sized: DataFrame) -> tuple[dict, dict]:
+    """Words of every source in a table with ``source`` and ``size``, and its quota."""
+    sizes = {r["source"]: int(r["words"]) for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
+    return sizes, weighted_quotas(sizes)
+
+
+def keep_mix(documents: DataFrame) -> DataFrame:
+    """The documents of a mix by source, each as often as the mix takes it, with their columns unchanged."""
+    sized = with_word_counts(documents, ["doc_id", "source"])
+    own = F.array("source")
+    mixed = with_copies(documents, plan_mix(sized, source_quotas(sized)[1], own), own)
+    return (mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*documents.columns))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix with source weights 5, 2, 1 (repeating) takes from every document."""
     ensure_checkpoint_dir(spark)
     sized = with_word_counts(read_documents(spark, root), ["doc_id", "source"]).checkpoint()
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sizes = {r["source"]: int(r["source_size"]) for r in totals.collect()}
-    quotas = weighted_quotas(sizes)
+    sizes, quotas = source_quotas(sized)
     targets = spark.createDataFrame([(s, sizes[s], quotas[s]) for s in sizes], "source string, source_size long, target double")
-    mixed = mix_sources(sized.withColumn("sources", F.array("source")), quotas)
+    own = F.array("source")
+    mixed = with_copies(sized, plan_mix(sized, quotas, own), own)
     return (mixed.alias("m").join(targets.alias("t"), F.expr("m.source <=> t.source"))
-            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("_copies") * F.col("size")).alias("taken")))

@@ -227,15 +227,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     (smallest id linked to it directly or through others, itself included) and ``kept`` (whether it is
     that document). Words are runs without white space, A-Z in lower case. Two documents are linked if
     their sets' intersection is at least ``percent`` / 100 of their union. Texts that are NULL, empty or
-    without words have no shingles and no links. Ids are integers and not NULL; rows that repeat an id
-    with the same text get the same values.
+    without words have no shingles and no links. Ids are integers. Rows that repeat an id with the same text
+    get the same values. Rows without an id belong to no group and are kept.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signatures = texts.mapInArrow(
         _signatures(shingle_words), "id long, n long, high long, low long, sketch binary, bands array<long>").checkpoint()
     equal = ["n", "high", "low"]
-    lowest = signatures.where("n > 0").groupBy(equal).agg(F.min("id").alias("class"))
+    lowest = signatures.where("n > 0 and id is not null").groupBy(equal).agg(F.min("id").alias("class"))
     classes = signatures.join(lowest.select(F.col("class").alias("id")), "id", "left_semi")
 
     entries = classes.select("id", F.explode("bands").alias("bucket"))
@@ -263,8 +263,24 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     return (signatures.select("id", *equal).join(lowest, equal, "left")
             .join(groups.withColumnRenamed("node", "class"), "class", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "class", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_column) == F.col("component_id")))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component", "class", "id")).alias("component_id"))
+            .withColumn("kept", F.col(id_column).isNull() | (F.col(id_column) == F.col("component_id"))))
+
+
+def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, and all others, with their columns unchanged.
+
+    Of rows that repeat an id, any one stays.
+    """
+    groups = near_duplicates(documents, id_column, text_column, shingle_words, percent).checkpoint()
+    removed = groups.where(~F.col("kept")).select(id_column).distinct()
+    kept = documents.join(removed, id_column, "left_anti").select(*documents.columns)
+    repeated = groups.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").select(id_column)
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, id_column, "left_anti")
+            .unionByName(kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column])).select(*documents.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

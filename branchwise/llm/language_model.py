@@ -25,7 +25,7 @@ from branchwise.llm.documents import fold_of, read_documents
 from branchwise.sources.workspace import ensure_checkpoint_dir, new_work_dir
 
 #: Tokens after which a task closes a chunk; it bounds the memory of a task.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_200_000
 
 #: Words with vectors of their own; the last class stands for all other words.
 VOCABULARY = 512

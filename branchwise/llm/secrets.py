@@ -194,8 +194,10 @@ def labelled_findings(texts: pd.Series, seed: int = 9) -> tuple[np.ndarray, np.n
 
 def fit_secret_network(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Network:
     """Train on the labelled findings of at most ``SAMPLE_ROWS`` documents of up to 10,000 bytes, chosen by a hash of their id."""
-    sample = (documents.where(F.octet_length(text_column) <= 10_000)
-              .select(F.xxhash64(F.lit(4), id_column).alias("draw"), F.col(text_column).alias("text"))
+    draw = F.xxhash64(F.lit(4), id_column).alias("draw")
+    # The last draw of the sample comes first, so that only the sampled texts leave their tasks.
+    last = documents.select(draw).orderBy("draw").limit(SAMPLE_ROWS).agg(F.max("draw")).first()[0]
+    sample = (documents.select(draw, F.col(text_column).alias("text")).where((F.col("draw") <= F.lit(last)) & (F.octet_length("text") <= 10_000))
               .orderBy("draw", "text").limit(SAMPLE_ROWS).toPandas())
     return train(*labelled_findings(sample["text"]))
 

@@ -16,6 +16,8 @@ def parse_feed_date(text: Column) -> Column:
     Impossible days such as 2024-02-30 do not parse. Time of day is dropped.
     """
     stripped = ustrip(text)
+    # The parser takes more digits than a month or day can have, so the slashed form is checked first.
+    stripped = F.when(~F.contains(stripped, F.lit("/")) | stripped.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), stripped)
     parsed = F.coalesce(*[F.try_to_timestamp(stripped, F.lit(fmt)) for fmt in FEED_DATE_FORMATS])
     return F.to_date(parsed)
 

@@ -61,7 +61,7 @@ def label_periods(rows: DataFrame, periods: Sequence[Period], date_col: str = "d
 
 def period_totals(labelled: DataFrame) -> DataFrame:
     """Complaint, closure and general totals per period with the signed change, in one pass."""
-    feeds = {"complaints": is_complaint(), "closures": is_closure(require_category=True),
+    feeds = {"complaints": is_complaint(), "closures": is_closure(require_category=False),
              "general": in_comparison_scope()}
     aggs = []
     for name, cond in feeds.items():

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchwise.sources.workspace import ensure_checkpoint_dir
+
 
 def rank_by_count(rows: DataFrame, by: str = "branch") -> DataFrame:
     """Count rows per group and rank fewest first; ties share the lowest rank and the next skips."""
@@ -53,10 +55,12 @@ def number_rows(df: DataFrame, order: list, partitions: int | None = None) -> Da
 
     Rows are range-partitioned on the order and sorted within each range; each range's row count
     gives its offset (a table with one row per range), and a row's position is its range offset
-    plus its rank inside the range. Every step is spread over all ranges.
+    plus its rank inside the range. Every step is spread over all ranges. The ranges come from a sample
+    that another pass could draw differently, so the partitioned rows are checkpointed and read twice.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -95,7 +95,9 @@ def suggest_branches(resolved: DataFrame, unmapped: DataFrame, branch_list: Data
               .withColumn("score", F.col("dot") / (F.col("pn") * F.col("qn"))))
     w = Window.partitionBy("raw_branch").orderBy(F.col("score").desc(), F.col("branch").asc())
     best = scored.withColumn("rk", F.row_number().over(w)).where(F.col("rk") == 1)
-    return best.select("raw_branch", "n_rows", F.col("branch").alias("suggested_branch"), "score")
+    # A spelling that shares no feature with any branch is returned without a suggestion.
+    return (unmapped.where(F.col("raw_branch").isNotNull()).select("raw_branch", "n_rows")
+            .join(best.select("raw_branch", F.col("branch").alias("suggested_branch"), "score"), "raw_branch", "left"))
 
 
 def suggest_branch_for_unmapped(spark: SparkSession, root: str) -> DataFrame:

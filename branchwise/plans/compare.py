@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.operators import compliance, periods, scope
-from branchwise.plans.sql_common import COMPARISON, IS_CLOSURE, IS_COMPLAINT, VIEW, clean, key_value, split_list
+from branchwise.plans.sql_common import (
+    COMPARISON,
+    IS_CLOSURE,
+    IS_CLOSURE_ANY,
+    IS_COMPLAINT,
+    VIEW,
+    clean,
+    key_value,
+    split_list,
+)
 from branchwise.sources.tables import Tables
 
 DEFAULT_PERIODS = ((dt.date(2024, 3, 1), dt.date(2024, 3, 31)), (dt.date(2024, 3, 25), dt.date(2024, 4, 30)))
@@ -106,7 +115,7 @@ LABEL_PERIODS_SQL = f"SELECT id, CAST(period AS INTEGER) AS period FROM ({_LABEL
 PERIOD_TOTALS_SQL = f"""
 WITH l AS ({_LABELLED}),
 f AS (SELECT 'complaints' AS feed, {IS_COMPLAINT} AS hit, period FROM l
-      UNION ALL SELECT 'closures', {IS_CLOSURE}, period FROM l
+      UNION ALL SELECT 'closures', {IS_CLOSURE_ANY}, period FROM l
       UNION ALL SELECT 'general', {COMPARISON}, period FROM l),
 a AS (SELECT feed, count(*) FILTER (WHERE hit AND period = 1) AS p1_total,
              count(*) FILTER (WHERE hit AND period = 2) AS p2_total FROM f GROUP BY feed)

@@ -12,7 +12,7 @@ from branchwise.operators import compliance, scope
 from branchwise.plans.closures import closure_report_tables
 from branchwise.plans.complaints import complaints_report_tables
 from branchwise.plans.general import general_report_tables
-from branchwise.sources.export import export_csv
+from branchwise.sources.export import CSV_OPTIONS, export_csv
 from branchwise.sources.tables import Tables
 from branchwise.sources.workspace import new_work_dir
 
@@ -51,7 +51,7 @@ def write_report_tables(spark: SparkSession, root: str, kind: str, out_dir: str)
     for name, table in report_tables(spark, root, kind).items():
         path = f"{out_dir.rstrip('/')}/{kind}/{name}"
         export_csv(_flatten_arrays(table), path)
-        n = spark.read.option("header", "true").option("multiLine", "true").csv(path).agg(
+        n = spark.read.options(**CSV_OPTIONS).csv(path).agg(
             F.count(F.lit(1)).alias("n_rows"))
         row = n.select(F.lit(kind).alias("kind"), F.lit(name).alias("table"), F.lit(path).alias("path"), "n_rows")
         written = row if written is None else written.unionByName(row)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchwise.catalogue import CATEGORY_FILE_TYPES, LAYOUT_COLUMNS
 from branchwise.operators import branches as br
@@ -86,7 +87,10 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _conform(spark: SparkSession, root: str, layout: str) -> DataFrame:
-    return feeds.conform_layout(FeedBatch.from_tables(spark, root).rows, layout)
+    batch = FeedBatch.from_tables(spark, root)
+    # Only the cells of this layout's workbooks are gathered to rows.
+    own = batch.validated.where(F.col("layout") == layout)
+    return feeds.conform_layout(feeds.feed_rows(batch.files, batch.cells, own, batch.column_headers), layout)
 
 
 def conform_standard_feed(spark: SparkSession, root: str) -> DataFrame:

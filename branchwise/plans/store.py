@@ -66,10 +66,7 @@ def orphan_issue_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_orphan_rows(store: IncidentStore) -> DataFrame:
     """Remove from storage the fact partitions of batches that have no manifest row; returns their ids."""
-    live = store.uploads().select(F.col("id").alias("upload_id"))
-    orphan_ids = store.raw_facts().select("upload_id").distinct().join(live, "upload_id", "left_anti")
-    return store.remove_batches(orphan_ids.withColumn("requested_at", F.lit(None).cast("timestamp_ntz")),
-                                require_live=False)
+    return store.purge_orphans()
 
 
 # ---------------------------------------------------------------- removal
@@ -118,6 +115,7 @@ class MonthlyBranchCounts:
     ``applied`` remembers which batches were added (+1) and removed (-1), so applying a batch or a
     removal twice changes nothing. Each merge sums only the new batches' deltas, full-outer-joins
     that small delta into the summary, drops groups that fall to zero and writes a new version.
+    The applied batches are written first and the summary last: a stop in between leaves the version before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -129,8 +127,14 @@ class MonthlyBranchCounts:
     def current(self) -> DataFrame:
         return self.summary.read()
 
+    def applied_batches(self) -> DataFrame:
+        """Batches that the current summary holds (``sign`` 1) or has taken out again (-1)."""
+        if not self._version:
+            return self.spark.createDataFrame([], APPLIED_SCHEMA)
+        return self.applied.read(self._version + 1)
+
     def _merge(self, deltas: DataFrame, batch_ids: DataFrame, sign: int) -> None:
-        applied = self.applied.read()
+        applied = self.applied_batches()
         if sign > 0:
             todo = batch_ids.join(applied.select("upload_id"), "upload_id", "left_anti")
         else:
@@ -146,9 +150,9 @@ class MonthlyBranchCounts:
         merged = cur.join(delta, cond, "full").select(
             *[F.coalesce(cur[k], delta[k]).alias(k) for k in KEYS],
             (F.coalesce(cur["n"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0))).cast("long").alias("n"))
+        self.applied.write(applied.unionByName(todo.withColumn("sign", F.lit(sign))), self._version + 1)
+        self.summary.write(merged.where(F.col("n") != 0), self._version + 1)
         self._version += 1
-        self.summary.write(merged.where(F.col("n") != 0), self._version)
-        self.applied.write(applied.unionByName(todo.withColumn("sign", F.lit(sign))), self._version)
 
     def add_batches(self, deltas: DataFrame, batch_ids: DataFrame) -> None:
         """Add the deltas (``batch_group_counts``) of batches not applied yet."""
@@ -169,16 +173,20 @@ def merge_monthly_branch_counts(spark: SparkSession, root: str, state_root: str
     """
     t = Tables(spark, root)
     ensure_checkpoint_dir(spark)
-    # Per-batch deltas of every batch with a manifest row, computed in one scan and kept in the
-    # shared checkpoint folder; a removed batch's deltas are subtracted later.
-    deltas = batch_group_counts(analysis_view(t.issues, t.uploads)).checkpoint()
     counts = MonthlyBranchCounts(spark, state_root or new_work_dir(spark, "monthly-counts"))
-    arrivals = t.uploads.select(F.col("id").alias("upload_id"), F.date_trunc(wave, "timestamp").alias("wave"))
+    # Per-batch deltas of the batches that are new, or whose removal is, computed in one scan and kept in
+    # the shared checkpoint folder.
+    done = counts.applied_batches().groupBy("upload_id").agg(F.min("sign").alias("sign")).checkpoint()
+    requested = t.batch_deletions.select("upload_id").distinct().withColumn("requested", F.lit(True))
+    pending = (t.uploads.select(F.col("id").alias("upload_id"), "category").join(done, "upload_id", "left")
+               .join(requested, "upload_id", "left").where("sign is null or (sign = 1 and requested)"))
+    deltas = batch_group_counts(analysis_view(t.issues, pending.select(F.col("upload_id").alias("id"), "category"))).checkpoint()
+    arrivals = t.uploads.join(done.select(F.col("upload_id").alias("id")), "id", "left_anti").select(F.col("id").alias("upload_id"), F.date_trunc(wave, "timestamp").alias("wave"))
     # One merge per arrival period: a short, calendar-bounded list.
     waves = sorted(r.wave for r in arrivals.select("wave").distinct().toLocalIterator())
     for wave in waves:
         counts.add_batches(deltas, arrivals.where(F.col("wave") == F.lit(wave)))
-    removals = t.batch_deletions.select("upload_id").join(arrivals.select("upload_id"), "upload_id", "left_semi")
+    removals = requested.select("upload_id").join(pending.select("upload_id"), "upload_id", "left_semi")
     counts.remove_batches(deltas, removals)
     return counts.current()
 
@@ -242,7 +250,9 @@ class IngestJob:
                        F.lit(None).cast("array<string>").alias("missing_columns"))))
         refused.write.mode("overwrite").parquet(f"{self.root}/refused/{tag}")
         audit.write.mode("overwrite").parquet(f"{self.root}/audit/{tag}")
-        known = self.store.uploads() if stored_uploads is None else stored_uploads.unionByName(self.store.uploads())
+        # Compare with what was stored before this run, or every workbook would match its own batch.
+        earlier = self.store.uploads(except_run=tag)
+        known = earlier if stored_uploads is None else stored_uploads.unionByName(earlier)
         feeds.find_duplicate_batches(batch.files, known).write.mode("overwrite").parquet(f"{self.root}/duplicates/{tag}")
         br.unmapped_branches(rows).write.mode("overwrite").parquet(f"{self.root}/unmapped/{tag}")
         audit.unpersist()

@@ -8,7 +8,8 @@ Layout below a store folder:
 - ``manifest/run=<tag>/`` holds the manifest rows published by one write run (an ingest run, a
   stream micro-batch, an import), written only after their facts. Readers join facts to the
   manifest, so a half-written batch stays invisible. A retried run rewrites its own folder.
-- ``removed/run=<tag>/`` records removal requests. Readers drop those batches.
+- ``removed/run=<tag>/`` records removals. Each names the run that had published the batch, so a batch
+  that a later run imports again is visible again.
 
 Removal drops the batch from every report at once through ``removed``; then, where this store
 object created the store itself, it deletes the batch's fact folder and rewrites the manifest runs
@@ -35,7 +36,7 @@ MANIFEST_SCHEMA = (
     "filename STRING, uploader STRING, timestamp TIMESTAMP_NTZ, file_type STRING, category STRING, "
     "submission_date DATE, source_path STRING, id BIGINT"
 )
-REMOVED_SCHEMA = "requested_at TIMESTAMP_NTZ, upload_id BIGINT"
+REMOVED_SCHEMA = "requested_at TIMESTAMP_NTZ, upload_id BIGINT, published_run STRING"
 RUN_COLUMN = "run STRING"
 
 
@@ -127,17 +128,19 @@ class IncidentStore:
 
     def published_ids(self, except_run: str | None = None) -> DataFrame:
         """Ids of published batches (``id``), optionally leaving out those of one run."""
+        return self.live_runs(except_run).select("id").distinct()
+
+    def live_runs(self, except_run: str | None = None) -> DataFrame:
+        """Manifest rows of all runs but one, without the publications that were removed."""
         runs = self.manifest_runs()
         if except_run is not None:
             runs = runs.where(F.col("run") != except_run)
-        gone = self.removed().select(F.col("upload_id").alias("id"))
-        return runs.select("id").distinct().join(gone, "id", "left_anti")
+        gone = self.removed().select(F.col("upload_id").alias("id"), F.col("published_run").alias("run"))
+        return runs.join(gone, ["id", "run"], "left_anti")
 
-    def uploads(self) -> DataFrame:
+    def uploads(self, except_run: str | None = None) -> DataFrame:
         """Manifest rows of live batches (a batch published by two runs counts once)."""
-        manifest = self.manifest_runs().dropDuplicates(["id"]).select(*UPLOAD_COLUMNS)
-        gone = self.removed().select(F.col("upload_id").alias("id"))
-        return manifest.join(gone, "id", "left_anti")
+        return self.live_runs(except_run).dropDuplicates(["id"]).select(*UPLOAD_COLUMNS)
 
     def issues(self) -> DataFrame:
         """Fact rows in the stored-table shape, whether or not their batch is in the manifest."""
@@ -171,23 +174,35 @@ class IncidentStore:
         self.write_facts(issues)
         self.write_manifest(uploads, run)
 
-    def remove_batches(self, requests: DataFrame, require_live: bool = True) -> DataFrame:
+    def purge_orphans(self) -> DataFrame:
+        """Delete the fact folders of batches without a manifest row, where this object created the store.
+
+        Nothing is recorded, so a batch whose import stopped before its manifest row can be imported again.
+        Returns the batch ids.
+        """
+        ensure_checkpoint_dir(self.spark)
+        live = self.uploads().select(F.col("id").alias("upload_id"))
+        orphans = self.raw_facts().select("upload_id").distinct().join(live, "upload_id", "left_anti").checkpoint()
+        if self._owns_files:
+            for row in orphans.toLocalIterator():
+                remove_path(self.spark, f"{self.facts_path}/upload_id={row.upload_id}")
+        return orphans
+
+    def remove_batches(self, requests: DataFrame) -> DataFrame:
         """Remove the requested batches that exist; returns the ids removed.
 
         Requests naming no stored batch, and repeated requests, change nothing. Removal is recorded
         first, which hides the batches from every reader; then, when this store object created the
         store folder itself, the batches' fact folders are deleted and the manifest runs that listed
-        them are rewritten without them. ``require_live=False`` also accepts batches without a
-        manifest row (orphaned facts).
+        them are rewritten without them.
         """
         wanted = requests.groupBy("upload_id").agg(F.min("requested_at").alias("requested_at"))
-        if require_live:
-            live = self.published_ids().select(F.col("id").alias("upload_id"))
-            wanted = wanted.join(live, "upload_id", "left_semi")
+        live = self.live_runs().select(F.col("id").alias("upload_id"), F.col("run").alias("published_run")).distinct()
         ensure_checkpoint_dir(self.spark)
-        wanted = wanted.checkpoint()
+        removals = wanted.join(live, "upload_id").checkpoint()
+        wanted = removals.select("upload_id").distinct()
         tag = uuid.uuid4().hex
-        wanted.select("requested_at", "upload_id").write.mode("overwrite").parquet(f"{self.removed_path}/run={tag}")
+        removals.select("requested_at", "upload_id", "published_run").write.mode("overwrite").parquet(f"{self.removed_path}/run={tag}")
         if self._owns_files:
             # One folder per removed batch, and one per affected run: bounded by the requests.
             for row in wanted.select("upload_id").toLocalIterator():

@@ -114,3 +114,15 @@ def compare_top_issues(labelled_general: DataFrame, k: int = 15) -> DataFrame:
     return top.select("issue", F.inline(F.array(
         F.struct(F.lit(1).alias("period"), F.col("n1").alias("n")),
         F.struct(F.lit(2).alias("period"), F.col("n2").alias("n")))))
+
+
+def compare_complaint_types(parsed: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Complaint-type counts of two periods side by side, 0 where a type is absent, with the change.
+
+    ``parsed`` holds decoded complaints with ``date`` and ``types``; each list element counts in every period that
+    holds its date.
+    """
+    labelled = label_periods(parsed, periods).select("period", F.explode("types").alias("_value"))
+    counts = count_labels(labelled, ["period"], "_value", "complaint_type").groupBy("complaint_type").agg(
+        *[F.sum(F.when(F.col("period") == p, F.col("n")).otherwise(0)).alias(f"p{p}_n") for p in (1, 2)])
+    return counts.withColumn("delta", F.col("p2_n") - F.col("p1_n"))

@@ -60,10 +60,10 @@ def filter_issues(
     managers: Sequence[str] | None = None,
     report_types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Report filters, combined with AND. ``None`` turns a filter off; an empty list matches nothing.
+    """Report filters, combined with AND. ``None`` turns a filter off.
 
-    Branch, category and manager match exactly. Report types match case-blind; listing ``none`` or
-    ``nan`` also admits rows whose report type is NULL or, stripped, empty, ``none`` or ``nan``.
+    Branch, category and manager match exactly; an empty list of these matches nothing. Report types match
+    case-blind; an empty list, or one of blank entries only, turns that filter off. Listing ``none`` or ``nan`` also admits rows whose report type is NULL or, stripped, empty, ``none`` or ``nan``.
     """
     cond = F.lit(True)
     if upload_id is not None:
@@ -71,9 +71,9 @@ def filter_issues(
     for col, values in (("branch", branches), ("upload_category", categories), ("area_manager", managers)):
         if values is not None:
             cond = cond & (F.col(col).isin(*values) if values else F.lit(False))
-    if report_types is not None:
-        wanted = [t.lower() for t in report_types]
-        rt_cond = F.lower(F.col("report_type")).isin(*wanted) if wanted else F.lit(False)
+    wanted = [t.lower() for t in report_types or []]
+    if any(t.strip() for t in wanted):
+        rt_cond = F.lower(F.col("report_type")).isin(*wanted)
         if any(t in ("none", "nan") for t in wanted):
             null_like = F.col("report_type").isNull() | _norm("report_type").isin("", "none", "nan")
             rt_cond = rt_cond | null_like

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.operators import compliance, periods, scope
+from branchwise.plans.complaints import PARSED_SQL, parsed
 from branchwise.plans.sql_common import (
     COMPARISON,
     IS_CLOSURE,
@@ -49,6 +50,11 @@ def compare_top_issues(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS) -
     return periods.compare_top_issues(periods.label_periods(general_rows, list(chosen)), k=15)
 
 
+def compare_complaint_types(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS) -> DataFrame:
+    """How often each complaint type occurs in each of two periods, with the change."""
+    return periods.compare_complaint_types(parsed(Tables(spark, root).view), list(chosen))
+
+
 def compare_periods_report_tables(view: DataFrame, branches: DataFrame, schedule: DataFrame,
                                   chosen) -> dict[str, DataFrame]:
     """Every table of the two-period comparison for one selection of the analysis view."""
@@ -141,3 +147,10 @@ c AS (SELECT issues AS issue, count(*) FILTER (WHERE period = 1) AS n1, count(*)
       FROM l GROUP BY 1),
 t AS (SELECT * FROM c ORDER BY n1 + n2 DESC, issue LIMIT 15)
 SELECT issue, 1 AS period, n1 AS n FROM t UNION ALL SELECT issue, 2, n2 FROM t"""
+
+COMPARE_COMPLAINT_TYPES_SQL = f"""
+WITH t AS (SELECT {clean('unnest(types)')} AS complaint_type, date FROM ({PARSED_SQL})),
+c AS (SELECT complaint_type, count(*) FILTER (WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31') AS p1_n,
+             count(*) FILTER (WHERE date BETWEEN DATE '2024-03-25' AND DATE '2024-04-30') AS p2_n
+      FROM t WHERE complaint_type IS NOT NULL GROUP BY 1)
+SELECT complaint_type, p1_n, p2_n, p2_n - p1_n AS delta FROM c WHERE p1_n + p2_n > 0"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, general, scores, store
+from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, follow_up, general, scores, store
 from branchwise.streaming import counts as stream_counts
 from branchwise.streaming import ingest as stream_ingest
 
@@ -54,6 +54,9 @@ CASES = {
     "period_totals": (compare.period_totals, compare.PERIOD_TOTALS_SQL),
     "count_by_period": (compare.count_by_period, compare.COUNT_BY_PERIOD_SQL),
     "compare_top_issues": (compare.compare_top_issues, compare.COMPARE_TOP_ISSUES_SQL),
+    "compare_complaint_types": (compare.compare_complaint_types, compare.COMPARE_COMPLAINT_TYPES_SQL),
+    "missed_task_streaks": (follow_up.missed_task_streaks, follow_up.MISSED_TASK_STREAKS_SQL),
+    "missed_tasks_before_complaints": (follow_up.missed_tasks_before_complaints, follow_up.MISSED_TASKS_BEFORE_COMPLAINTS_SQL),
     "list_batches": (store.list_batches, store.LIST_BATCHES_SQL),
     "duplicate_stored_batches": (store.duplicate_stored_batches, store.DUPLICATE_STORED_BATCHES_SQL),
     "batch_arrival_lag": (store.batch_arrival_lag, store.BATCH_ARRIVAL_LAG_SQL),

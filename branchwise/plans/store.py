@@ -35,8 +35,12 @@ def list_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_stored_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Stored batches repeating an earlier batch of the same workbook (NULL equal to NULL)."""
-    u = Tables(spark, root).uploads
+    """Stored batches repeating an earlier batch of the same workbook."""
+    return repeated_batches(Tables(spark, root).uploads)
+
+
+def repeated_batches(u: DataFrame) -> DataFrame:
+    """Manifest rows that share all details of their workbook with another (NULL equal to NULL)."""
     keys = ["filename", "uploader", "category", "file_type", "submission_date"]
     # Aggregate the groups (combined map-side), then join back NULL-safe on the workbook keys.
     groups = u.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_in_group"))
@@ -64,11 +68,6 @@ def orphan_issue_rows(spark: SparkSession, root: str) -> DataFrame:
                                             F.max("date").alias("max_date"))
 
 
-def purge_orphan_rows(store: IncidentStore) -> DataFrame:
-    """Remove from storage the fact partitions of batches that have no manifest row; returns their ids."""
-    return store.purge_orphans()
-
-
 # ---------------------------------------------------------------- removal
 
 

@@ -50,17 +50,6 @@ def analysis_view(issues: DataFrame, uploads: DataFrame) -> DataFrame:
     return issues.join(batches, "upload_id", "inner").select(*ISSUE_COLUMNS, "upload_category")
 
 
-def align_schema(*frames: DataFrame) -> DataFrame:
-    """Union batches written before and after columns were added (``shift``, ``submission_date``).
-
-    Columns are matched by name; a column a batch lacks reads as NULL.
-    """
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -178,13 +167,15 @@ class IncidentStore:
         """Delete the fact folders of batches without a manifest row, where this object created the store.
 
         Nothing is recorded, so a batch whose import stopped before its manifest row can be imported again.
-        Returns the batch ids.
+        Returns the number of rows and their first and last date per batch id.
         """
         ensure_checkpoint_dir(self.spark)
         live = self.uploads().select(F.col("id").alias("upload_id"))
-        orphans = self.raw_facts().select("upload_id").distinct().join(live, "upload_id", "left_anti").checkpoint()
+        orphans = (self.raw_facts().join(live, "upload_id", "left_anti").groupBy("upload_id")
+                   .agg(F.count(F.lit(1)).alias("n_removed"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
+                   .checkpoint())
         if self._owns_files:
-            for row in orphans.toLocalIterator():
+            for row in orphans.select("upload_id").toLocalIterator():
                 remove_path(self.spark, f"{self.facts_path}/upload_id={row.upload_id}")
         return orphans
 

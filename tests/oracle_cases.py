@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, follow_up, general, scores, store
+from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, follow_up, general, scores, store, upkeep
 from branchwise.streaming import counts as stream_counts
 from branchwise.streaming import ingest as stream_ingest
 
@@ -57,6 +57,9 @@ CASES = {
     "compare_complaint_types": (compare.compare_complaint_types, compare.COMPARE_COMPLAINT_TYPES_SQL),
     "missed_task_streaks": (follow_up.missed_task_streaks, follow_up.MISSED_TASK_STREAKS_SQL),
     "missed_tasks_before_complaints": (follow_up.missed_tasks_before_complaints, follow_up.MISSED_TASKS_BEFORE_COMPLAINTS_SQL),
+    "purge_orphan_rows": (upkeep.purge_orphan_rows, upkeep.PURGE_ORPHAN_ROWS_SQL),
+    "retire_resent_batches": (upkeep.retire_resent_batches, upkeep.RETIRE_RESENT_BATCHES_SQL),
+    "correct_branch_mappings": (upkeep.correct_branch_mappings, upkeep.CORRECT_BRANCH_MAPPINGS_SQL),
     "list_batches": (store.list_batches, store.LIST_BATCHES_SQL),
     "duplicate_stored_batches": (store.duplicate_stored_batches, store.DUPLICATE_STORED_BATCHES_SQL),
     "batch_arrival_lag": (store.batch_arrival_lag, store.BATCH_ARRIVAL_LAG_SQL),

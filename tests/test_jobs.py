@@ -213,7 +213,7 @@ def test_purge_orphan_rows_removes_only_orphans(spark):
     before = _rows(s.view().select("id", "upload_id"))
     orphans = {r.upload_id for r in store.orphan_issue_rows(spark, root).collect()}
     assert orphans
-    purged = {r.upload_id for r in store.purge_orphan_rows(s).collect()}
+    purged = {r.upload_id for r in s.purge_orphans().collect()}
     assert purged == orphans
     left = {r.upload_id for r in s.raw_facts().select("upload_id").distinct().collect()}
     assert not (left & orphans)

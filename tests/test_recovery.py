@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.dates import parse_feed_date
 from branchwise.operators.graph import connected_components
 from branchwise.operators.ranking import number_rows
-from branchwise.plans import branches, feeds, store
+from branchwise.plans import branches, feeds, store, upkeep
 from branchwise.plans.feeds import FeedBatch
 from branchwise.sources.tables import Tables
 from tests.conftest import data_dir
@@ -38,7 +38,7 @@ def test_import_survives_a_stop_a_purge_and_a_removal(spark):
     folder = tempfile.mkdtemp(prefix="ingest-") + "/store"
     stopped = _ingest(spark, folder, "first", stop_before_manifest=True)
     assert not _batches(stopped)
-    store.purge_orphan_rows(stopped.store)
+    stopped.store.purge_orphans()
     job = _ingest(spark, folder, "second")
     expected = {r.file_id for r in feeds.ingest_rows(spark, data_dir("sf0.001")).select("file_id").distinct().collect()}
     assert _batches(job) == expected
@@ -95,3 +95,36 @@ def test_spellings_without_a_likely_branch_are_returned(spark):
     unmapped = spark.createDataFrame([("مطعم", 2), ("air port", 1)], "raw_branch string, n_rows long")
     found = {r.raw_branch: r.suggested_branch for r in branches.suggest_branches(resolved, unmapped, standard).collect()}
     assert found == {"مطعم": None, "air port": "Airport"}
+
+
+def test_store_upkeep_changes_nothing_the_second_time(spark):
+    root = data_dir("odd")
+    s = store.import_store(spark, root, tempfile.mkdtemp(prefix="upkeep-") + "/s")
+    branch_list = Tables(spark, root).branch_list
+    rows = s.raw_facts().count()
+    changed = upkeep.correct_branch_mappings_in(s, upkeep.CORRECTIONS, branch_list).collect()
+    assert changed and s.raw_facts().count() == rows
+    assert {(r.old_branch, r.branch) for r in changed}.isdisjoint({(r.branch, r.branch) for r in changed})
+    assert not upkeep.correct_branch_mappings_in(s, upkeep.CORRECTIONS, branch_list).collect()
+    seen = s.view().count()
+    retired = upkeep.retire_resent_batches_in(s).where("retired").agg(F.sum("n_rows")).first()[0] or 0
+    assert s.view().count() == seen - retired
+    assert not upkeep.retire_resent_batches_in(s).where("retired").collect()
+    assert s.purge_orphans().collect()
+    assert not s.purge_orphans().collect()
+
+
+def test_only_batches_with_equal_rows_are_retired(spark):
+    # Made-up batches of one workbook: 2 repeats 1 in another order, 3 repeats one row too often, 4 and 5 are empty.
+    uploads = spark.createDataFrame([(i,) for i in range(1, 6)], "id long").selectExpr(
+        "'f' filename", "'u' uploader", "timestamp_ntz'2024-01-01' timestamp", "cast(null as string) file_type",
+        "'visits' category", "date'2024-01-01' submission_date", "'p' source_path", "id")
+    texts = [(1, "a", None), (1, None, "a"), (2, None, "a"), (2, "a", None), (3, "a", None), (3, "a", None)]
+    issues = spark.createDataFrame(texts, "upload_id long, code string, issues string").selectExpr(
+        "monotonically_increasing_id() id", "upload_id", "code", "issues", "'b' branch", "'m' area_manager",
+        "date'2024-01-01' date", "cast(null as string) report_type", "cast(null as string) shift")
+    s = store.IncidentStore(spark, tempfile.mkdtemp(prefix="resent-") + "/s")
+    s.load_tables(issues, uploads)
+    found = {r.id: (r.kept_id, r.retired, r.n_rows) for r in upkeep.retire_resent_batches_in(s).collect()}
+    assert found == {1: (1, False, 2), 2: (1, True, 2), 3: (3, False, 2), 4: (4, False, 0), 5: (4, True, 0)}
+    assert {r.id for r in s.uploads().collect()} == {1, 3, 4}

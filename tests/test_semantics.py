@@ -259,10 +259,11 @@ def test_number_rows_matches_a_global_row_number(spark):
     assert got == want
 
 
-def test_align_schema_reads_missing_columns_as_null(spark):
-    from branchwise.sources.store import align_schema
-
-    old = spark.createDataFrame([(1, "x")], "id long, issues string")
-    new = spark.createDataFrame([("y", 2, "night")], "issues string, id long, shift string")
-    rows = sorted(tuple(r) for r in align_schema(old, new).select("id", "issues", "shift").collect())
-    assert rows == [(1, "x", None), (2, "y", "night")]
+def test_older_files_read_missing_columns_as_null(spark, tmp_path):
+    from branchwise.sources.tables import read_table
+
+    path = str(tmp_path / "issues.parquet")
+    spark.sql("select 1L id, 'a' issues").write.parquet(path)
+    spark.sql("select 'night' shift, 2L id, 'b' issues").write.mode("append").parquet(path)
+    rows = sorted(tuple(r) for r in read_table(spark, str(tmp_path), "issues").select("id", "issues", "shift").collect())
+    assert rows == [(1, "a", None), (2, "b", "night")]

@@ -87,6 +87,11 @@ def filter_period(df: DataFrame, start, end, col: str = "date") -> DataFrame:
     return df.where(F.col(col).between(F.lit(lo), F.lit(hi)))
 
 
+def select_rows(view: DataFrame, period=None, **filters) -> DataFrame:
+    """Rows of a period (all dates without one) that pass the filters of ``filter_issues``."""
+    return filter_issues(view if period is None else filter_period(view, *period), **filters)
+
+
 def selection_summary(view: DataFrame) -> DataFrame:
     """Row count and date span of a selection; the span is the default report period."""
     return view.agg(F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("min_date"),

@@ -19,7 +19,9 @@ from branchwise.plans.sql_common import (
     key_value,
     split_list,
 )
+from branchwise.sources.export import export_csv
 from branchwise.sources.tables import Tables
+from branchwise.sources.workspace import new_work_dir
 
 DEFAULT_PERIODS = ((dt.date(2024, 3, 1), dt.date(2024, 3, 31)), (dt.date(2024, 3, 25), dt.date(2024, 4, 30)))
 
@@ -71,18 +73,16 @@ def compare_periods_report_tables(view: DataFrame, branches: DataFrame, schedule
 
 
 def compare_periods_report(spark: SparkSession, root: str, chosen=DEFAULT_PERIODS,
-                           export_dir: str | None = None) -> DataFrame:
-    """The whole comparison as ``(section, label, period, value)`` rows; optionally exports each period as CSV.
+                           export_dir: str | None = None, **filters) -> DataFrame:
+    """The whole comparison as ``(section, label, period, value)`` rows; each period's rows are exported as CSV.
 
     Sections: compliance done rates per branch, feed totals, chart counts and the top texts.
     """
     t = Tables(spark, root)
-    tables = compare_periods_report_tables(t.view, t.branch_list, t.task_schedule, chosen)
-    if export_dir is not None:
-        from branchwise.sources.export import export_csv
-
-        for p in (1, 2):
-            export_csv(tables["rows"].where(F.col("period") == p).drop("period"), f"{export_dir}/period_{p}")
+    tables = compare_periods_report_tables(scope.select_rows(t.view, **filters), t.branch_list, t.task_schedule, chosen)
+    export_dir = export_dir or new_work_dir(spark, "compared-periods")
+    for p in (1, 2):
+        export_csv(tables["rows"].where(F.col("period") == p).drop("period"), f"{export_dir}/period_{p}")
     lit = F.lit
     totals = tables["totals"].select("feed", F.inline(F.array(
         F.struct(lit(1).alias("period"), F.col("p1_total").cast("double").alias("value")),

@@ -76,14 +76,19 @@ def complaints_report_tables(view: DataFrame) -> dict[str, DataFrame]:
         "quality_details": complaints.complaint_quality_details(p),
         "order_errors": complaints.complaint_order_errors(p),
         "per_branch": general.count_by(rows, "branch"),
+        "branch_ranking": ranking.rank_by_count(rows, by="branch"),
         "daily_trend": general.daily_counts(rows),
         "detail": complaints.complaint_detail(p),
     }
 
 
-def complaints_report(spark: SparkSession, root: str) -> DataFrame:
-    """The whole complaints report flattened to ``(section, label, n)`` rows, plus the detail row count."""
-    t = complaints_report_tables(Tables(spark, root).view)
+def complaints_report(spark: SparkSession, root: str, period=None, **filters) -> DataFrame:
+    """The whole complaints report of a selection (by default all rows) as ``(section, label, n, detail)`` rows.
+
+    ``period`` is a pair of dates, and ``filters`` are those of ``filter_issues``. Rows of the section ``detail`` carry
+    one decoded complaint each in ``detail``.
+    """
+    t = complaints_report_tables(scope.select_rows(Tables(spark, root).view, period, **filters))
     sections = [
         ("type_counts", "complaint_type"), ("product_counts", "product"), ("quality_details", "detail"),
         ("order_errors", "order_error"), ("per_branch", "branch"),
@@ -91,9 +96,8 @@ def complaints_report(spark: SparkSession, root: str) -> DataFrame:
     out = t["daily_trend"].select(F.lit("daily_trend").alias("section"), F.col("date").cast("string").alias("label"), "n")
     for name, col in sections:
         out = out.unionByName(t[name].select(F.lit(name).alias("section"), F.col(col).alias("label"), "n"))
-    detail = t["detail"].agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("detail_rows").alias("section"), F.lit(None).cast("string").alias("label"), "n")
-    return out.unionByName(detail)
+    detail = t["detail"].select(F.lit("detail").alias("section"), F.struct(*t["detail"].columns).alias("detail"))
+    return out.unionByName(detail, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -94,11 +94,11 @@ SELECT task, {norm_task('task')} AS task_norm, frequency,
 FROM task_schedule"""
 
 
-def _compliance_sql(start: str, end: str) -> str:
+def compliance_sql(start: str, end: str, view: str = VIEW) -> str:
     return f"""
 WITH due AS (SELECT task_norm, max(expected) AS expected FROM ({_due_sql(start, end)}) GROUP BY 1 HAVING max(expected) > 0),
 e AS (SELECT coalesce(sum(expected), 0) AS expected FROM due),
-m AS (SELECT branch, count(*) AS missed FROM ({VIEW}) v
+m AS (SELECT branch, count(*) AS missed FROM ({view}) v
       WHERE {IS_MISSING} AND date BETWEEN DATE '{start}' AND DATE '{end}'
         AND {norm_task('issues')} IN (SELECT task_norm FROM due) GROUP BY branch),
 b AS (SELECT DISTINCT name AS branch FROM branch_list),
@@ -117,7 +117,7 @@ FROM ({sql})"""
 
 NORMALIZED_TASK_SCHEDULE_SQL = f"SELECT task, {norm_task('task')} AS task_norm, frequency, weekday FROM task_schedule"
 EXPECTED_TASK_COUNTS_SQL = _due_sql("2024-01-01", "2024-12-31")
-TASK_COMPLIANCE_SQL = _with_text(_compliance_sql("2024-01-01", "2024-12-31"))
+TASK_COMPLIANCE_SQL = _with_text(compliance_sql("2024-01-01", "2024-12-31"))
 
 COMPLIANCE_BANDS_SQL = f"""
 SELECT branch, done_rate, CASE WHEN done_rate = 100 THEN 'exactly_100' WHEN done_rate >= 99 THEN 'at_least_99'
@@ -147,7 +147,7 @@ SELECT CAST(row_number() OVER (ORDER BY done_value DESC NULLS LAST, branch) AS I
 
 MONTHLY_TASK_COMPLIANCE_SQL = " UNION ALL ".join(
     f"SELECT DATE '2024-{m:02d}-01' AS month, branch, expected, missed, done_rate FROM ("
-    + _compliance_sql(f"2024-{m:02d}-01", str(dt.date(2024 + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)))
+    + compliance_sql(f"2024-{m:02d}-01", str(dt.date(2024 + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1)))
     + ")" for m in range(1, 13))
 
 MISSED_COUNTS_BY_TASK_SQL = f"""
@@ -157,7 +157,7 @@ s AS (SELECT DISTINCT {norm_task('task')} AS task_norm FROM task_schedule)
 SELECT branch, task_norm, count(*) AS n, task_norm IN (SELECT task_norm FROM s) AS scheduled FROM m GROUP BY ALL"""
 
 COMPARE_COMPLIANCE_SQL = f"""
-WITH p1 AS ({_compliance_sql("2024-03-01", "2024-03-31")}), p2 AS ({_compliance_sql("2024-04-01", "2024-04-30")}),
+WITH p1 AS ({compliance_sql("2024-03-01", "2024-03-31")}), p2 AS ({compliance_sql("2024-04-01", "2024-04-30")}),
 b AS (SELECT branch FROM p1 UNION SELECT branch FROM p2)
 SELECT b.branch, 1 AS period, coalesce(p1.done_rate, 0) AS done_rate FROM b LEFT JOIN p1 USING (branch)
 UNION ALL

@@ -19,11 +19,9 @@ from branchwise.sources.workspace import new_work_dir
 REPORT_KINDS = ("general", "complaints", "compliance", "closures")
 
 
-def report_tables(spark: SparkSession, root: str, kind: str, start=dt.date(2024, 1, 1),
+def report_tables(view: DataFrame, kind: str, branches: DataFrame, schedule: DataFrame, start=dt.date(2024, 1, 1),
                   end=dt.date(2024, 12, 31)) -> dict[str, DataFrame]:
-    """The tables of one report kind, by table name."""
-    t = Tables(spark, root)
-    view = t.view
+    """The tables of one report kind for a selection of the analysis view, by table name."""
     if kind == "general":
         return general_report_tables(view)
     if kind == "complaints":
@@ -31,8 +29,7 @@ def report_tables(spark: SparkSession, root: str, kind: str, start=dt.date(2024,
     if kind == "closures":
         return closure_report_tables(view)
     if kind == "compliance":
-        summary = compliance.task_compliance(view.where(scope.is_missed_task()), t.branch_list, t.task_schedule,
-                                             start, end)
+        summary = compliance.task_compliance(view.where(scope.is_missed_task()), branches, schedule, start, end)
         return {"summary": summary, "bands": compliance.compliance_bands(summary),
                 "ranking": compliance.compliance_ranking(summary)}
     raise ValueError(f"unknown report kind {kind!r}; expected one of {REPORT_KINDS}")
@@ -45,12 +42,19 @@ def _flatten_arrays(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each table as CSV below ``folder``; returns the paths by table name."""
+    paths = {name: f"{folder}/{name}" for name in tables}
+    for name, table in tables.items():
+        export_csv(_flatten_arrays(table), paths[name])
+    return paths
+
+
 def write_report_tables(spark: SparkSession, root: str, kind: str, out_dir: str) -> DataFrame:
     """Write each table of the report kind to ``out_dir/<kind>/<table>``; returns ``(kind, table, path, n_rows)``."""
-    written = None
-    for name, table in report_tables(spark, root, kind).items():
-        path = f"{out_dir.rstrip('/')}/{kind}/{name}"
-        export_csv(_flatten_arrays(table), path)
+    written, t = None, Tables(spark, root)
+    tables = report_tables(t.view, kind, t.branch_list, t.task_schedule)
+    for name, path in write_tables(tables, f"{out_dir.rstrip('/')}/{kind}").items():
         n = spark.read.options(**CSV_OPTIONS).csv(path).agg(
             F.count(F.lit(1)).alias("n_rows"))
         row = n.select(F.lit(kind).alias("kind"), F.lit(name).alias("table"), F.lit(path).alias("path"), "n_rows")

@@ -125,13 +125,14 @@ def general_report_tables(view: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def general_issues_report(spark: SparkSession, root: str) -> DataFrame:
-    """The whole general-incident report, flattened to ``(section, label, n, value)`` rows.
+def general_issues_report(spark: SparkSession, root: str, period=None, **filters) -> DataFrame:
+    """The whole general-incident report of a selection, as ``(section, label, n, value, detail)`` rows.
 
-    Sections: counts by dimension, manager shares, the daily trend with its moving average, the top
-    texts, the branch ranking and the number of detail rows.
+    Sections: counts by dimension, manager shares, the daily trend with its moving average, the top texts, the branch
+    ranking, and ``detail``, whose rows carry one incident each in ``detail``. ``period`` is a pair of dates, and
+    ``filters`` are those of ``filter_issues``; by default the report covers all rows.
     """
-    t = general_report_tables(Tables(spark, root).view)
+    t = general_report_tables(scope.select_rows(Tables(spark, root).view, period, **filters))
     s = F.lit
     parts = [
         t["counts_by_dimension"].select(F.concat(s("count_by_"), "dimension").alias("section"), "label", "n",
@@ -144,13 +145,11 @@ def general_issues_report(spark: SparkSession, root: str) -> DataFrame:
                                F.col("frequency").alias("n"), F.col("position").cast("double").alias("value")),
         t["branch_ranking"].select(s("branch_ranking").alias("section"), F.col("branch").alias("label"), "n",
                                    F.col("rank_no").cast("double").alias("value")),
-        t["detail"].agg(F.count(F.lit(1)).alias("n")).select(s("detail_rows").alias("section"),
-                                                             s(None).cast("string").alias("label"), "n",
-                                                             F.col("n").cast("double").alias("value")),
+        t["detail"].select(s("detail").alias("section"), F.struct(*t["detail"].columns).alias("detail")),
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 

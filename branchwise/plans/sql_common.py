@@ -58,10 +58,10 @@ STATUS_TOTAL = " + ".join(n for n, _ in CLOSURE_STATUSES)
 COMPLETED = COMPLETED_STATUS
 
 
-def closure_summary_sql(by: str) -> str:
+def closure_summary_sql(by: str, view: str = VIEW) -> str:
     """SQL: the closure status cross-tab grouped by one column."""
     return f"""
-WITH v AS ({VIEW}), c AS (SELECT * FROM v WHERE {IS_CLOSURE}),
+WITH v AS ({view}), c AS (SELECT * FROM v WHERE {IS_CLOSURE}),
 g AS (SELECT {by}, {STATUS_COUNTS} FROM c GROUP BY {by})
 SELECT {by}, {', '.join(n for n, _ in CLOSURE_STATUSES)}, {STATUS_TOTAL} AS total,
        {round1(pct('completed', STATUS_TOTAL))} AS completion_pct

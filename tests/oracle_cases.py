@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, follow_up, general, scores, store, upkeep
+from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, follow_up, general, scores, selections, store, upkeep
 from branchwise.streaming import counts as stream_counts
 from branchwise.streaming import ingest as stream_ingest
 
@@ -60,6 +60,7 @@ CASES = {
     "purge_orphan_rows": (upkeep.purge_orphan_rows, upkeep.PURGE_ORPHAN_ROWS_SQL),
     "retire_resent_batches": (upkeep.retire_resent_batches, upkeep.RETIRE_RESENT_BATCHES_SQL),
     "correct_branch_mappings": (upkeep.correct_branch_mappings, upkeep.CORRECT_BRANCH_MAPPINGS_SQL),
+    "selection_report": (selections.selection_report, selections.SELECTION_REPORT_SQL),
     "list_batches": (store.list_batches, store.LIST_BATCHES_SQL),
     "duplicate_stored_batches": (store.duplicate_stored_batches, store.DUPLICATE_STORED_BATCHES_SQL),
     "batch_arrival_lag": (store.batch_arrival_lag, store.BATCH_ARRIVAL_LAG_SQL),

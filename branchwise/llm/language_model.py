@@ -2,9 +2,9 @@
 
 Words are counted over the whole training corpus. The most frequent ones form the model's vocabulary;
 all others, seen or not, share one class and are told apart by their smoothed counts, so every word has a
-probability and all of them sum to one. The model predicts a word from the word before it: the product of
-both word vectors with a matrix, plus a bias. It is trained in numpy with noise-contrastive estimation on
-the corpus-wide counts of word pairs, and one matrix product then gives all its normalised log
+probability and all of them sum to one. The model predicts a word from the last vocabulary word before it,
+which also tells the text's language: the product of both word vectors with a matrix, plus a bias. It is
+trained in numpy with noise-contrastive estimation on the corpus-wide counts of such pairs, and one matrix product then gives all its normalised log
 probabilities.
 
 Texts pass through the corpus-wide word counts in chunks: every task replaces its words by positions in a
@@ -91,16 +91,18 @@ def _class_of(words: np.ndarray, vocabulary: np.ndarray, classes: np.ndarray) ->
     return np.where(vocabulary[at] == words, classes[at], len(vocabulary))
 
 
-def _contexts(classes: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
-    """Class of the token before each token; texts begin after an end."""
-    before = np.empty_like(classes)
-    before[1:] = classes[:-1]
-    before[bounds[:-1]] = end
-    return before
+def _contexts(classes: np.ndarray, bounds: np.ndarray, end: int, shared: int) -> np.ndarray:
+    """Class of the last vocabulary word before each token in its text, or ``end`` where there is none.
+
+    ``shared`` is the class of all words outside the vocabulary.
+    """
+    places = np.maximum.accumulate(np.where(classes != shared, np.arange(len(classes)), -1))
+    before = np.concatenate(([-1], places[:-1]))
+    return np.where(before >= np.repeat(bounds[:-1], np.diff(bounds)), classes[before], end)
 
 
 def train_log_bilinear(pairs: np.ndarray, seed: int = 5) -> np.ndarray:
-    """Normalised log10 probabilities of each class (column) after each class (row), from counts of pairs.
+    """Normalised log10 probabilities of each class (column) in the context of each class (row), from counts of pairs.
 
     Noise-contrastive estimation: the model learns to tell observed pairs from classes drawn by frequency.
     """
@@ -142,7 +144,7 @@ def train_log_bilinear(pairs: np.ndarray, seed: int = 5) -> np.ndarray:
 
 
 def _pair_counts(chunks: DataFrame, vocabulary: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one in the training texts of all chunks."""
+    """How often each class occurs in the context of each other one in the training texts of all chunks."""
     size = len(vocabulary) + 1
 
     def run(batches):
@@ -151,7 +153,7 @@ def _pair_counts(chunks: DataFrame, vocabulary: np.ndarray, classes: np.ndarray)
             for row in range(batch.num_rows):
                 words, tokens, bounds, used = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("words", "tokens", "bounds", "training"))
                 found = _class_of(words.view(np.uint64), vocabulary, classes)[tokens]
-                before = _contexts(found, bounds, int(_class_of(np.array([END]), vocabulary, classes)[0]))
+                before = _contexts(found, bounds, int(_class_of(np.array([END]), vocabulary, classes)[0]), len(vocabulary))
                 chosen = np.repeat(used.astype(bool), np.diff(bounds))
                 pairs += np.bincount((before * size + found)[chosen], minlength=size * size)
         filled = np.flatnonzero(pairs)
@@ -212,7 +214,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
                 smoothed = np.log10(counts + 1.0)
                 own = np.where(classes == last, smoothed - np.log10(lm.shared), 0)
                 classes = classes[tokens]
-                score = lm.table[_contexts(classes, bounds, end), classes] + own[tokens]
+                score = lm.table[_contexts(classes, bounds, end, last), classes] + own[tokens]
                 base = smoothed[tokens] - np.log10(lm.tokens + lm.types + 1.0)
                 n = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(

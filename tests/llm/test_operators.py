@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,20 @@ def test_language_model_base_scores(documents, texts):
         assert found[i].score < 0
 
 
+def test_language_model_context_stays_within_its_text():
+    classes, bounds = np.array([3, 9, 9, 4, 9, 9, 5, 9]), np.array([0, 4, 7, 8])
+    assert language_model._contexts(classes, bounds, end=0, shared=9).tolist() == [0, 3, 3, 3, 0, 0, 0, 0]
+
+
+def test_language_model_learns_the_language_of_a_text(spark):
+    # Words of two made-up languages in random order: only what came before tells which one a text is in.
+    draw = random.Random(4)
+    rows = [(k, " ".join(draw.choices([f"{'ab'[k % 2]}{n}" for n in range(12)], k=60))) for k in range(300)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200)
+    held_out = found.where("doc_id >= 200").agg((F.sum("score") / F.sum("n_tokens")).alias("model"), (F.sum("base_score") / F.sum("n_tokens")).alias("base")).first()
+    assert held_out.model > held_out.base + 0.2
+
+
 def test_benchmark_items_are_found_with_edits(spark, documents):
     edited = [w for k, w in enumerate(PROSE) if k != 9]
     edited[3] = "wolf"
@@ -155,6 +171,18 @@ def test_toxicity_is_learnt(spark, documents):
     assert toxicity.drop_toxic(documents, model, thresholds).columns == documents.columns
 
 
+def test_long_harmless_texts_do_not_hide_an_insult(spark):
+    # Invented insults; every toxic training text holds several, the long texts only one each.
+    insults, draw = ["zounderkite", "gobermouch", "bedswerver", "driggle"], random.Random(6)
+    rows = [(k, " ".join(draw.sample([*PROSE, *(draw.sample(insults, 2) if k % 4 == 0 else [])], len(PROSE) + 2 * (k % 4 == 0))), int(k % 4 == 0))
+            for k in range(800)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model, thresholds = toxicity.fit_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    long_texts = [(k, " ".join([*PROSE * 40, word, *PROSE * 40])) for k, word in enumerate([*insults, "horse"])]
+    scored = toxicity.score_toxicity(spark.createDataFrame(long_texts, "doc_id long, text string"), model, thresholds).orderBy("doc_id").collect()
+    assert [r.score >= toxicity.THRESHOLD for r in scored] == [True] * 4 + [False]
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -1,11 +1,14 @@
 """Score texts with a log-bilinear neural language model over exact corpus counts.
 
-Words are counted over the whole training corpus. The most frequent ones form the model's vocabulary;
-all others, seen or not, share one class and are told apart by their smoothed counts, so every word has a
-probability and all of them sum to one. The model predicts a word from the last vocabulary word before it,
-which also tells the text's language: the product of both word vectors with a matrix, plus a bias. It is
-trained in numpy with noise-contrastive estimation on the corpus-wide counts of such pairs, and one matrix product then gives all its normalised log
-probabilities.
+Words are counted over the whole training corpus. The most frequent ones form the model's vocabulary, each
+a class of its own. All others, seen or not, are classed by their endings, which tell much about language and
+grammar; a larger corpus gets more such classes. Within a class, words are told apart by their smoothed counts,
+so every word has a probability and all of them sum to one.
+
+Two models predict a word's class, and their probabilities are averaged. One reads the class of the word before,
+the other the last vocabulary word before, which also tells the text's language. Each takes the product of both
+class vectors with a matrix, plus a bias. They are trained in numpy with noise-contrastive estimation on the
+corpus-wide counts of such pairs, and one matrix product then gives all normalised probabilities of a model.
 
 Texts pass through the corpus-wide word counts in chunks: every task replaces its words by positions in a
 chunk dictionary and only the dictionaries, one row per distinct word and chunk, are shuffled.
@@ -27,23 +30,33 @@ from branchwise.sources.workspace import ensure_checkpoint_dir, new_work_dir
 #: Tokens after which a task closes a chunk; it bounds the memory of a task.
 CHUNK_TOKENS = 1_200_000
 
-#: Words with vectors of their own; the last class stands for all other words.
-VOCABULARY = 512
-WIDTH, STEPS, BATCH, NOISE, RATE = 24, 3000, 512, 64, 0.05
+#: Most words with a class of their own.
+VOCABULARY = 511
+WIDTH, BATCH, NOISE, RATE = 24, 512, 64, 0.05
+
+#: Training steps: at least so many, and more with many classes.
+LEAST_STEPS, STEPS_PER_CLASS = 3000, 3
+
+# A word's hash begins with these bits of its ending: first those of its last two bytes, then those of its last three.
+TWO_BYTES, THREE_BYTES = 10, 5
+ENDING_BITS = TWO_BYTES + THREE_BYTES
 
 # The token that ends every text; also the context of a text's first word.
 END = np.uint64(1)
 
 
 class LanguageModel(NamedTuple):
-    """Corpus size, distinct tokens, vocabulary in hash order, class log probabilities, and mass of the shared class."""
+    """Corpus size, distinct tokens, vocabulary in hash order, and class probabilities after the word before and after the last vocabulary word.
+
+    ``masses`` holds the smoothed number of tokens of each ending class.
+    """
 
     tokens: int
     types: int
     words: np.ndarray
     classes: np.ndarray
-    table: np.ndarray
-    shared: float
+    tables: list[np.ndarray]
+    masses: np.ndarray
 
 
 CHUNK_SCHEMA = pa.schema([
@@ -51,6 +64,14 @@ CHUNK_SCHEMA = pa.schema([
     ("tokens", pa.list_(pa.int32())), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word, led by the bits of its ending."""
+    hasher = Hasher(data)
+    two, three = (hasher(np.maximum(starts, ends - k), ends) for k in (2, 3))
+    ending = (two >> np.uint64(64 - TWO_BYTES) << np.uint64(THREE_BYTES)) | (three >> np.uint64(64 - THREE_BYTES))
+    return (ending << np.uint64(64 - ENDING_BITS)) | (hasher(starts, ends) >> np.uint64(ENDING_BITS))
+
+
 def _chunks(batches):
     """Arrow function: texts as positions in a dictionary of their chunk's distinct words."""
     ids, training, lengths, hashes, size = [], [], [], [], 0
@@ -72,7 +93,7 @@ def _chunks(batches):
         for part in text_slices(batch.column("text")):
             data = LOWER[part.data]
             words = find_words(data, part.offsets)
-            found = Hasher(data)(words.starts, words.ends)
+            found = _word_hashes(data, words.starts, words.ends)
             ids.append(batch.column("id")[part.first:part.last].to_numpy(zero_copy_only=False))
             training.append(batch.column("training")[part.first:part.last].to_numpy(zero_copy_only=False).astype(bool))
             lengths.append(np.diff(words.rows) + 1)
@@ -85,24 +106,37 @@ def _chunks(batches):
         yield close()
 
 
-def _class_of(words: np.ndarray, vocabulary: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Model class of each word hash; words outside the vocabulary belong to the last class."""
+def _ending_class_bits(types: int) -> int:
+    """Leading hash bits that tell ending classes apart: their number grows with the cube root of the distinct words.
+
+    A table of all pairs of classes so grows more slowly than the corpus.
+    """
+    return min(3 + types.bit_length() // 3, ENDING_BITS)
+
+
+def _class_of(words: np.ndarray, vocabulary: np.ndarray, classes: np.ndarray, bits: int) -> np.ndarray:
+    """Model class of each word hash; the ending classes follow those of the vocabulary."""
     at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, classes[at], len(vocabulary))
+    return np.where(vocabulary[at] == words, classes[at], len(vocabulary) + (words >> np.uint64(64 - bits)).astype(np.int64))
 
 
 def _contexts(classes: np.ndarray, bounds: np.ndarray, end: int, shared: int) -> np.ndarray:
     """Class of the last vocabulary word before each token in its text, or ``end`` where there is none.
 
-    ``shared`` is the class of all words outside the vocabulary.
+    ``shared`` is the first class of words outside the vocabulary.
     """
-    places = np.maximum.accumulate(np.where(classes != shared, np.arange(len(classes)), -1))
+    places = np.maximum.accumulate(np.where(classes < shared, np.arange(len(classes)), -1))
     before = np.concatenate(([-1], places[:-1]))
     return np.where(before >= np.repeat(bounds[:-1], np.diff(bounds)), classes[before], end)
 
 
+def _both_contexts(classes: np.ndarray, bounds: np.ndarray, end: int, shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class of the token before each one, and of the last vocabulary word before it. Before a text stands the end of another."""
+    return np.concatenate(([end], classes[:-1])), _contexts(classes, bounds, end, shared)
+
+
 def train_log_bilinear(pairs: np.ndarray, seed: int = 5) -> np.ndarray:
-    """Normalised log10 probabilities of each class (column) in the context of each class (row), from counts of pairs.
+    """Normalised probabilities of each class (column) in the context of each class (row), from counts of pairs.
 
     Noise-contrastive estimation: the model learns to tell observed pairs from classes drawn by frequency.
     """
@@ -113,14 +147,14 @@ def train_log_bilinear(pairs: np.ndarray, seed: int = 5) -> np.ndarray:
     bias = np.log(unigram)
     total = np.cumsum(pairs.ravel())
     if total[-1] > 0:
-        memory = [np.full_like(p, 1e-2) for p in (context, target, matrix, bias)]
+        memory = [np.full_like(p, 1e-6) for p in (context, target, matrix, bias)]
         noise_total = np.cumsum(unigram)
 
         def step(parameter, seen, gradient):
             seen += gradient**2
             parameter -= RATE * gradient / np.sqrt(seen)
 
-        for _ in range(STEPS):
+        for _ in range(max(LEAST_STEPS, STEPS_PER_CLASS * size)):
             drawn = np.searchsorted(total, rng.random(BATCH) * total[-1], "right")
             before, after = drawn // size, drawn % size
             noise = np.minimum(np.searchsorted(noise_total, rng.random(NOISE) * noise_total[-1], "right"), size - 1)
@@ -138,32 +172,36 @@ def train_log_bilinear(pairs: np.ndarray, seed: int = 5) -> np.ndarray:
             np.add.at(gradients[3], noise, push.sum(axis=0))
             for parameter, seen, gradient in zip((context, target, matrix, bias), memory, gradients):
                 step(parameter, seen, gradient)
-    scores = context @ matrix @ target.T + bias
+    scores = (context @ matrix).astype(np.float32) @ target.T.astype(np.float32) + bias.astype(np.float32)
     scores -= scores.max(axis=1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    # No class is impossible, however low its score.
+    np.exp(np.maximum(scores, -60, out=scores), out=scores)
+    return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _pair_counts(chunks: DataFrame, vocabulary: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class occurs in the context of each other one in the training texts of all chunks."""
-    size = len(vocabulary) + 1
+def _pair_counts(chunks: DataFrame, vocabulary: np.ndarray, classes: np.ndarray, bits: int) -> np.ndarray:
+    """How often each class occurs in the context of each other one in the training texts, for both kinds of context."""
+    size = len(vocabulary) + (1 << bits)
 
     def run(batches):
-        pairs = np.zeros(size * size, np.int64)
+        pairs = np.zeros(2 * size * size, np.int64)
+        end = int(_class_of(np.array([END]), vocabulary, classes, bits)[0])
         for batch in batches:
             for row in range(batch.num_rows):
                 words, tokens, bounds, used = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("words", "tokens", "bounds", "training"))
-                found = _class_of(words.view(np.uint64), vocabulary, classes)[tokens]
-                before = _contexts(found, bounds, int(_class_of(np.array([END]), vocabulary, classes)[0]), len(vocabulary))
+                found = _class_of(words.view(np.uint64), vocabulary, classes, bits)[tokens]
                 chosen = np.repeat(used.astype(bool), np.diff(bounds))
-                pairs += np.bincount((before * size + found)[chosen], minlength=size * size)
+                for kind, before in enumerate(_both_contexts(found, bounds, end, len(vocabulary))):
+                    seen, times = np.unique(((kind * size + before) * size + found)[chosen], return_counts=True)
+                    pairs[seen] += times
         filled = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(pairs[filled])], ["pair", "n"])
 
     found = (chunks.select("words", "tokens", "bounds", "training").mapInArrow(run, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    pairs = np.zeros(size * size, np.int64)
+    pairs = np.zeros(2 * size * size, np.int64)
     pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return pairs.reshape(size, size)
+    return pairs.reshape(2, size, size)
 
 
 def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,34 +225,42 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     # One row per distinct word and chunk, so even the commonest word has no more rows than there are chunks.
     counted = entries.selectExpr("chunk", "at", "word", "sum(n) over (partition by word) as n", "min(chunk) over (partition by word) = chunk as first")
     dictionaries = counted.groupBy("chunk").agg(
-        F.collect_list(F.struct("at", "n")).alias("found"), F.count_if(F.expr("first and n > 0")).alias("types"),
-        F.sum(F.when(F.col("first"), F.col("n"))).alias("tokens"),
-        F.expr(f"slice(sort_array(collect_list(case when first and n > 0 then struct(-n as n, word) end)), 1, {VOCABULARY - 1})").alias("top")).checkpoint()
+        F.collect_list(F.struct("at", "n")).alias("found"), F.sum(F.when(F.col("first"), F.col("n"))).alias("tokens"),
+        F.expr("collect_list(case when first and n > 0 then struct(-n as n, word) end)").alias("new")).select(
+        "chunk", "found", "tokens", F.expr(f"slice(sort_array(new), 1, {VOCABULARY})").alias("top"),
+        F.expr(f"transform(new, x -> cast(shiftrightunsigned(x.word, {64 - ENDING_BITS}) as smallint))").alias("endings")).checkpoint()
 
-    totals = dictionaries.agg(F.sum("types"), F.sum("tokens")).first()
+    totals = dictionaries.agg(F.sum(F.size("endings")), F.sum("tokens")).first()
     types, tokens = int(totals[0] or 0), int(totals[1] or 0)
-    top = (dictionaries.select(F.inline("top")).orderBy("n", "word").limit(VOCABULARY - 1).collect())
+    top = (dictionaries.select(F.inline("top")).orderBy("n", "word").limit(VOCABULARY).collect())
     frequent = np.array([r["word"] for r in top] or [int(END)], np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    pairs = _pair_counts(chunks, frequent[order], order)
-    rest = tokens - sum(-r["n"] for r in top) + types - len(top) + 1
-    model = spark.sparkContext.broadcast(LanguageModel(tokens, types, frequent[order], order, train_log_bilinear(pairs), float(rest)))
+    order, bits = np.argsort(frequent), _ending_class_bits(types)
+    pairs = _pair_counts(chunks, frequent[order], order, bits)
+    # Each ending class counts its tokens, one more for each of its words, and one for all unseen words.
+    masses = pairs[0].sum(axis=0)[len(frequent):] + 1
+    for ending, n in dictionaries.select(F.explode("endings").alias("ending")).groupBy("ending").count().collect():
+        masses[ending >> (ENDING_BITS - bits)] += n
+    if top:
+        np.subtract.at(masses, (frequent >> np.uint64(64 - bits)).astype(np.int64), 1)
+    model = spark.sparkContext.broadcast(LanguageModel(tokens, types, frequent[order], order, [train_log_bilinear(p) for p in pairs], masses))
 
     def run(batches):
         lm = model.value
-        last = len(lm.words)
-        end = int(_class_of(np.array([END]), lm.words, lm.classes)[0])
+        shared, bits = len(lm.words), len(lm.masses).bit_length() - 1
+        end = int(_class_of(np.array([END]), lm.words, lm.classes, bits)[0])
+        masses = np.concatenate((np.zeros(shared), np.log10(lm.masses)))
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, bounds, tokens, words = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("ids", "bounds", "tokens", "words"))
                 found = batch.column("found")[row].values
                 counts = np.zeros(len(words), np.int64)
                 counts[found.field("at").to_numpy()] = found.field("n").to_numpy()
-                classes = _class_of(words.view(np.uint64), lm.words, lm.classes)
+                classes = _class_of(words.view(np.uint64), lm.words, lm.classes, bits)
                 smoothed = np.log10(counts + 1.0)
-                own = np.where(classes == last, smoothed - np.log10(lm.shared), 0)
+                own = np.where(classes >= shared, smoothed - masses[classes], 0)
                 classes = classes[tokens]
-                score = lm.table[_contexts(classes, bounds, end, last), classes] + own[tokens]
+                chances = sum(table[before, classes] for table, before in zip(lm.tables, _both_contexts(classes, bounds, end, shared)))
+                score = np.log10(chances / 2, dtype=np.float64) + own[tokens]
                 base = smoothed[tokens] - np.log10(lm.tokens + lm.types + 1.0)
                 n = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(

@@ -125,6 +125,19 @@ def test_language_model_learns_the_language_of_a_text(spark):
     assert held_out.model > held_out.base + 0.2
 
 
+def test_language_model_predicts_rare_words_and_learns_from_them(spark):
+    # Two made-up languages that share no word; nearly all words are too rare for the vocabulary, but endings tell the languages apart.
+    draw = random.Random(8)
+    rows = [(k, " ".join(f"{draw.randrange(10**6)}{('ka', 'lo')[k % 2]}" for _ in range(60))) for k in range(300)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200)
+    held_out = found.where("doc_id >= 200").agg((F.sum("score") / F.sum("n_tokens")).alias("model"), (F.sum("base_score") / F.sum("n_tokens")).alias("base")).first()
+    assert held_out.model > held_out.base + 0.15
+
+
+def test_language_model_has_more_classes_for_a_larger_corpus():
+    assert [1 << language_model._ending_class_bits(n) for n in (0, 400_000, 4_000_000)] == [8, 512, 1024]
+
+
 def test_benchmark_items_are_found_with_edits(spark, documents):
     edited = [w for k, w in enumerate(PROSE) if k != 9]
     edited[3] = "wolf"

@@ -1,8 +1,8 @@
 """Secrets in documents: fixed formats, and a character network for tokens that only look like one.
 
 Assigned passwords and tokens, access key ids and long hexadecimal strings are found by expressions. All
-other tokens of secret-like characters with a digit are candidates for a small convolutional network that
-reads the token and the text around it. It is trained in numpy on labelled findings. Its threshold is the
+other tokens of secret-like characters are candidates for a small convolutional network that reads the token
+and the text around it; a long token is read in overlapping pieces, and its likeliest piece counts. It is trained in numpy on labelled findings. Its threshold is the
 highest that still finds the wanted share of held-out secrets, but never so low that more than one in a
 hundred held-out harmless tokens would be reported.
 """
@@ -31,7 +31,7 @@ FORMATS = {
 }
 LEARNED = "learned"
 
-#: A candidate has this many token characters in a row; the first bytes of it and the text around it are read.
+#: A candidate has this many token characters in a row. It is read in pieces, each with the text around it.
 LEAST_LENGTH, TOKEN_BYTES, BEFORE_BYTES, AFTER_BYTES = 16, 40, 20, 8
 
 #: Rows of the corpus from which labelled findings are taken, and findings of each label used for training.
@@ -43,8 +43,7 @@ EPOCHS, BATCH, RATE = 12, 64, 0.02
 
 _TOKEN = np.zeros(256, bool)
 _TOKEN[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
-_DIGIT = np.zeros(256, bool)
-_DIGIT[48:58] = True
+_JOINTS = np.frombuffer(b"/-_", np.uint8)
 _BASE64 = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 
@@ -70,18 +69,24 @@ def format_matches(text: bytes) -> Iterator[tuple[int, int, int]]:
                 yield match.start(), match.end(), kind
 
 
-def token_runs(data: np.ndarray, with_digit: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def token_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of token characters long enough to be a candidate."""
     inside = np.concatenate(([False], _TOKEN[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     chosen = ends - starts >= LEAST_LENGTH
-    starts, ends = starts[chosen], ends[chosen]
-    if with_digit:
-        digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-        chosen = digits[ends] > digits[starts]
-        starts, ends = starts[chosen], ends[chosen]
-    return starts, ends
+    return starts[chosen], ends[chosen]
+
+
+def pieces(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidates in pieces of at most ``TOKEN_BYTES``, three quarters of each also in the next: index of the candidate, start and end."""
+    step = TOKEN_BYTES // 4
+    last = np.maximum(ends - TOKEN_BYTES, starts)
+    counts = 1 + -(-(last - starts) // step)
+    owners = np.repeat(np.arange(len(starts)), counts)
+    place = np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begins = np.minimum(starts[owners] + step * place, last[owners])
+    return owners, begins, np.minimum(begins + TOKEN_BYTES, ends[owners])
 
 
 def overlapping(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -95,7 +100,7 @@ def overlapping(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np.n
 
 
 def views(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """What the network reads of each candidate: text before, start of the token, text after; zeros past a line."""
+    """What the network reads of each piece: text before, the piece itself, text after; zeros past a line."""
     padded = np.concatenate((np.full(BEFORE_BYTES, 10, np.uint8), data, np.full(max(TOKEN_BYTES, AFTER_BYTES), 10, np.uint8)))
     before = padded[starts[:, None] + np.arange(BEFORE_BYTES)]
     cut = np.maximum.accumulate((before == 10)[:, ::-1], axis=1)[:, ::-1]
@@ -122,6 +127,16 @@ def scores(network: Network, seen: np.ndarray) -> np.ndarray:
                            for part in np.array_split(seen, len(seen) // 4096 + 1)])
 
 
+def token_scores(network: Network, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Log odds that each candidate holds a secret: those of its likeliest piece."""
+    best = np.full(len(starts), -np.inf)
+    owners, begins, stops = pieces(starts, ends)
+    for first in range(0, len(owners), 1 << 15):
+        part = slice(first, first + (1 << 15))
+        np.maximum.at(best, owners[part], scores(network, views(data, begins[part], stops[part])))
+    return best
+
+
 def train(seen: np.ndarray, labels: np.ndarray, seed: int = 2) -> Network:
     """Fit the network by Adagrad on four fifths of the findings, and its threshold on the others."""
     rng = np.random.default_rng(seed)
@@ -160,33 +175,43 @@ def train(seen: np.ndarray, labels: np.ndarray, seed: int = 2) -> Network:
 def labelled_findings(texts: pd.Series, seed: int = 9) -> tuple[np.ndarray, np.ndarray]:
     """Views and labels for training, from texts in which the formats mark the secrets.
 
-    Format matches are secrets; they are shown in their own alphabet and redrawn from base 64, half of them
-    without the text before, so that the network cannot rely on a key word. Other long tokens are harmless;
-    they are shown as they are and with a number at the end.
+    Format matches are secrets; they are shown in their own alphabet and redrawn from base 64, most of
+    them with the text around a harmless token, so that the network cannot rely on a key word. Other long tokens
+    are harmless, and so are words joined to paths and names; they are shown as they are and with a number at the end.
     """
     rng = np.random.default_rng(seed)
     seen, labels = [], []
     for part in text_slices(pa.array(texts, pa.string())):
         data, _ = separated(part.data, part.offsets)
         spans = np.array([(s, e) for s, e, _ in format_matches(data.tobytes())], np.int64).reshape(-1, 2)
-        starts, ends = token_runs(data, with_digit=False)
+        _, starts, ends = pieces(*token_runs(data))
         marked = overlapping(starts, ends, spans)
-        for secret in (True, False):
+        around = np.zeros((0, BEFORE_BYTES + TOKEN_BYTES + AFTER_BYTES), np.uint8)
+        for secret in (False, True):
             own = np.flatnonzero(marked == secret)
             own = rng.permutation(own)[:SAMPLE_FINDINGS]
-            shown = views(data, starts[own], ends[own])
+            shown, length = views(data, starts[own], ends[own]), ends[own] - starts[own]
+            if not secret:
+                begins = rng.integers(0, len(data), min(SAMPLE_FINDINGS, len(data) // 2000))
+                stops = np.minimum(begins + rng.integers(LEAST_LENGTH, TOKEN_BYTES + 1, len(begins)), len(data))
+                plain = (stops - begins >= LEAST_LENGTH) & ~overlapping(begins, stops, spans)
+                joined = np.where(_TOKEN[data], data, rng.choice(_JOINTS, len(data)))
+                shown = np.concatenate((shown, views(joined, begins[plain], stops[plain])))
+                length = np.concatenate((length, (stops - begins)[plain]))
             changed = shown.copy()
             token = changed[:, BEFORE_BYTES:BEFORE_BYTES + TOKEN_BYTES]
             if secret:
                 token[:] = np.where(token > 0, rng.choice(_BASE64, token.shape), 0)
                 for one in (shown, changed):
-                    one[rng.random(len(one)) < 0.5, :BEFORE_BYTES] = 0
+                    moved = np.flatnonzero(rng.random(len(one)) < 0.8)
+                    other = around[rng.integers(0, len(around), len(moved))] if len(around) else np.zeros((len(moved), one.shape[1]), np.uint8)
+                    one[moved, :BEFORE_BYTES], one[moved, -AFTER_BYTES:] = other[:, :BEFORE_BYTES], other[:, -AFTER_BYTES:]
             else:
-                length = np.minimum(ends[own] - starts[own], TOKEN_BYTES)
+                around = shown
                 for k in range(1, 5):
-                    token[np.arange(len(own)), length - k] = rng.integers(48, 58, len(own))
+                    token[np.arange(len(token)), length - k] = rng.integers(48, 58, len(token))
             seen += [shown, changed]
-            labels += [np.full(2 * len(own), int(secret))]
+            labels += [np.full(2 * len(shown), int(secret))]
     if not seen:
         return np.zeros((0, BEFORE_BYTES + TOKEN_BYTES + AFTER_BYTES), np.uint8), np.zeros(0, np.int64)
     return np.concatenate(seen), np.concatenate(labels)
@@ -223,7 +248,7 @@ def find_secrets(documents: DataFrame, network: Network, id_column: str = "doc_i
                 starts, ends = token_runs(data)
                 free = ~overlapping(starts, ends, spans[:, :2])
                 starts, ends = starts[free], ends[free]
-                likely = scores(shared.value, views(data, starts, ends)) >= shared.value.threshold
+                likely = token_scores(shared.value, data, starts, ends) >= shared.value.threshold
                 added = np.stack((starts[likely], ends[likely], np.full(likely.sum(), len(FORMATS))), axis=1)
                 spans = np.concatenate((spans, added))
                 spans = spans[np.lexsort((spans[:, 2], spans[:, 0]))]

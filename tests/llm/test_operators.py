@@ -87,6 +87,19 @@ def test_secrets_keep_format_spans(documents):
     assert sum(r.n_assign + r.n_access for r in found.values()) == 1
 
 
+def test_secrets_late_in_long_tokens_and_without_digits_are_found(spark):
+    # A network that answers to the letter Z alone; the keys are made up.
+    characters = np.zeros((secrets.CHARACTERS, secrets.WIDTH))
+    characters[ord("Z")] = 1
+    output = np.zeros(2 * secrets.FILTERS + 1)
+    output[0] = 1
+    network = secrets.Network(characters, np.ones((secrets.REACH * secrets.WIDTH, secrets.FILTERS)), output, 0.5)
+    path = "/".join(PROSE)
+    rows = [(0, f"see {path}/kZZZZk there"), (1, "see abcdefghijkZZZZk there"), (2, f"see {path}/7 there"), (3, f"see {path}/kZk/{path} there")]
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
+    assert found == {k: "" if k == 2 else f"learned:4:{len(text) - 6}" for k, text in rows}
+
+
 def test_personal_data_formats_and_contexts(spark, documents):
     spans = {(r.doc_id, r.kind) for r in personal_data.find_personal_data(documents).collect()}
     assert {(14, "email"), (14, "phone"), (14, "ip"), (14, "card")} <= spans

@@ -25,8 +25,11 @@ from branchwise.llm.arrays import LOWER, text_slices
 from branchwise.llm.documents import read_documents
 from branchwise.sources.workspace import ensure_checkpoint_dir
 
-#: Documents of known language that the text model learns from, each of up to 10,000 bytes.
-SAMPLE_ROWS = 3000
+#: Different texts that the text model learns from: in all, and at least for each language that has so many.
+SAMPLE_ROWS, LEAST_ROWS = 3000, 100
+
+#: Characters read of each of these texts.
+SAMPLE_CHARACTERS = 10_000
 
 BUCKETS = 1 << 14
 
@@ -46,16 +49,21 @@ def _buckets(data: np.ndarray) -> np.ndarray:
 
 
 def fit_text_model(documents: DataFrame, text_column: str = "text", language_column: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages in order and the log frequency of every sequence in each, from at most ``SAMPLE_ROWS`` documents.
+    """Languages in order and the log frequency of every sequence in each.
 
-    Rows without a text or a language are not used.
+    Every language of the documents is learnt, however rare, from an equal share of ``SAMPLE_ROWS`` different texts
+    or all it has. Rows without a text or a language are not used.
     """
-    draw = F.xxhash64(F.lit(8), text_column).alias("draw")
-    usable = documents.where(F.col(language_column).isNotNull() & (F.octet_length(text_column) <= 10_000))
-    last = usable.select(draw).orderBy("draw").limit(SAMPLE_ROWS).agg(F.max("draw")).first()[0]
-    sample = (usable.select(draw, F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(F.col("draw") <= F.lit(last))
-              .orderBy("draw", "lang").limit(SAMPLE_ROWS).toPandas())
-    languages = sorted(set(sample["lang"])) or ["und"]
+    usable = (documents.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+              .select(F.xxhash64(F.lit(8), text_column).alias("draw"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")))
+    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    languages = sorted(sizes) or ["und"]
+    share = max(SAMPLE_ROWS // len(languages), LEAST_ROWS)
+    # Somewhat more than the share is drawn, as sizes are estimates. Copies have one draw and leave their tasks as one text.
+    rates = documents.sparkSession.createDataFrame([(k, min(1.0, 1.5 * share / max(n, 1))) for k, n in sizes.items()], "lang string, rate double")
+    sample = (usable.join(F.broadcast(rates), "lang").where(F.pmod("draw", F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+              .groupBy("lang", "draw").agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text")).toPandas())
+    sample = sample.sort_values(["lang", "draw"]).groupby("lang").head(share)
     counts = np.full((len(languages), BUCKETS), 0.5)
     for language, text in zip(sample["lang"], sample["text"]):
         counts[languages.index(language)] += np.bincount(_buckets(np.frombuffer(text.encode(), np.uint8)), minlength=BUCKETS)

@@ -21,3 +21,10 @@ def test_evidence_is_fused(spark):
     assert all(language[k] == "en" for k in [*range(10), 21])
     assert all(language[k] == "de" for k in range(10, 21))
     assert language_id.identify_languages(spark.createDataFrame([], "page_id long, url string, html string"), *model).count() == 0
+
+
+def test_rare_languages_are_learnt_beside_many_copies(spark):
+    rows = spark.range(20_000).selectExpr(f"if(id % 3 = 0, '{ENGLISH}', concat('{ENGLISH} ', id)) as text", "'en' as lang")
+    rare = spark.createDataFrame([(GERMAN, "de"), (GERMAN * 200, "nl")], "text string, lang string")
+    languages, frequencies = language_id.fit_text_model(rows.unionByName(rare))
+    assert languages == ["de", "en", "nl"] and frequencies.shape[0] == 3

@@ -3,8 +3,7 @@
 Assigned passwords and tokens, access key ids and long hexadecimal strings are found by expressions. All
 other tokens of secret-like characters are candidates for a small convolutional network that reads the token
 and the text around it; a long token is read in overlapping pieces, and its likeliest piece counts. It is trained in numpy on labelled findings. Its threshold is the
-highest that still finds the wanted share of held-out secrets, but never so low that more than one in a
-hundred held-out harmless tokens would be reported.
+highest that still finds the wanted share of held-out secrets; the share of false alarms there is kept with it.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ LEAST_LENGTH, TOKEN_BYTES, BEFORE_BYTES, AFTER_BYTES = 16, 40, 20, 8
 
 #: Rows of the corpus from which labelled findings are taken, and findings of each label used for training.
 SAMPLE_ROWS, SAMPLE_FINDINGS = 4000, 3000
-RECALL, MOST_FALSE_ALARMS = 0.95, 0.01
+RECALL = 0.95
 
 CHARACTERS, WIDTH, FILTERS, REACH = 128, 8, 16, 4
 EPOCHS, BATCH, RATE = 12, 64, 0.02
@@ -48,12 +47,13 @@ _BASE64 = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 
 
 class Network(NamedTuple):
-    """Character vectors, filters, output weights and the threshold of the score."""
+    """Character vectors, filters, output weights, the threshold of the score, and the share of held-out harmless pieces that reach it."""
 
     characters: np.ndarray
     filters: np.ndarray
     output: np.ndarray
     threshold: float
+    false_alarms: float = 0.0
 
 
 def separated(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,9 +167,10 @@ def train(seen: np.ndarray, labels: np.ndarray, seed: int = 2) -> Network:
                 parameter -= RATE * gradient / np.sqrt(total)
     found = scores(network, seen[held])
     secrets, harmless = found[labels[held] == 1], found[labels[held] == 0]
-    threshold = max(np.quantile(secrets, 1 - RECALL) if len(secrets) else np.inf,
-                    np.quantile(harmless, 1 - MOST_FALSE_ALARMS) if len(harmless) else np.inf)
-    return network._replace(threshold=float(threshold))
+    if not len(secrets):
+        return network._replace(threshold=np.inf)
+    threshold = float(np.quantile(secrets, 1 - RECALL, method="lower"))
+    return network._replace(threshold=threshold, false_alarms=float((harmless >= threshold).mean()) if len(harmless) else 0.0)
 
 
 def labelled_findings(texts: pd.Series, seed: int = 9) -> tuple[np.ndarray, np.ndarray]:

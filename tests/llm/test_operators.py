@@ -100,6 +100,15 @@ def test_secrets_late_in_long_tokens_and_without_digits_are_found(spark):
     assert found == {k: "" if k == 2 else f"learned:4:{len(text) - 6}" for k, text in rows}
 
 
+def test_secret_threshold_keeps_its_recall_where_classes_overlap():
+    # Random characters with random labels cannot be told apart.
+    rng = np.random.default_rng(1)
+    seen, labels = rng.integers(48, 120, (1000, secrets.BEFORE_BYTES + secrets.TOKEN_BYTES + secrets.AFTER_BYTES)), rng.integers(0, 2, 1000)
+    network = secrets.train(seen, labels)
+    assert (secrets.scores(network, seen)[labels == 1] >= network.threshold).mean() >= 0.9
+    assert network.false_alarms > 0.5
+
+
 def test_personal_data_formats_and_contexts(spark, documents):
     spans = {(r.doc_id, r.kind) for r in personal_data.find_personal_data(documents).collect()}
     assert {(14, "email"), (14, "phone"), (14, "ip"), (14, "card")} <= spans

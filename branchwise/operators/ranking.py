@@ -66,5 +66,5 @@ def number_rows(df: DataFrame, order: list, partitions: int | None = None) -> Da
     inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     # One offset row per range: bounded by the partition count, so it is always broadcast.
     return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn("position", (F.col("_offset") + inside).cast("int"))
+            .withColumn("position", (F.col("_offset") + inside).cast("long"))
             .drop("_range", "_offset"))

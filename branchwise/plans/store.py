@@ -31,7 +31,7 @@ def list_batches(spark: SparkSession, root: str) -> DataFrame:
         "id", "filename", "category", F.coalesce("file_type", F.lit("N/A")).alias("file_type_label"),
         "submission_date")
     numbered = number_rows(u, [F.col("submission_date").desc_nulls_last(), F.col("id").desc()])
-    return numbered.select("position", "id", "filename", "category", "file_type_label", "submission_date")
+    return numbered.select(F.col("position").cast("int").alias("position"), "id", "filename", "category", "file_type_label", "submission_date")
 
 
 def duplicate_stored_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,8 @@ COMPLETED_STATUS = "مكتمل"
 QUALITY_TYPE = "جوده"
 ORDER_ERROR_TYPE = "خطاء فى الطلب"
 NOT_PRODUCT_RELATED = "لا علاقة لها بالمنتج"
+# What rows without an area manager say instead of a name.
+NO_MANAGER = "N/A"
 COMPLAINT_MANAGER_PLACEHOLDER = "N/A - Complaints Performance"
 NO_COMPLAINT_DETAILS = "No specific complaint details"
 

@@ -7,6 +7,7 @@ functions, so it runs inside whole-stage code generation with no Python on the e
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from branchwise.catalogue import (
     QUALITY_TYPE,
 )
 from branchwise.functions.dates import week_start
-from branchwise.functions.text import ustrip
+from branchwise.functions.text import clean_label, ustrip
 from branchwise.operators.general import count_labels
 
 
@@ -121,3 +122,34 @@ def weekly_type_trend(parsed: DataFrame) -> DataFrame:
     exploded = parsed.select(week_start(F.col("date")).alias("week_start"), F.explode("types").alias("_value"))
     return count_labels(exploded, ["week_start"], "_value", "complaint_type")
 
+
+
+def complaint_items(parsed: DataFrame) -> DataFrame:
+    """Everything a complaint names as one set of ``items``, such as ``type: x``; missing values give none."""
+    def named(prefix: str, values: Column) -> Column:
+        return F.transform(values, lambda value: F.concat(F.lit(f"{prefix}: "), clean_label(value)))
+
+    product = F.when(ustrip("product") != NOT_PRODUCT_RELATED, F.col("product"))
+    items = F.concat(named("type", F.col("types")), named("product", F.array(product)),
+                     named("quality", F.col("quality_details")), named("order", F.col("order_errors")))
+    return parsed.select(F.array_distinct(F.array_compact(items)).alias("items"))
+
+
+def complaint_patterns(parsed: DataFrame, least_percent: int = 1, least_confidence: float = 0.5) -> DataFrame:
+    """Which items tend to occur in complaints that hold certain others.
+
+    One row per ``condition`` (items joined by line feeds) and ``outcome`` that at least ``least_percent`` of all complaints
+    hold together: their number ``n``, its share of the complaints with the condition (``confidence``, at least
+    ``least_confidence``), and how many times as likely that makes the outcome (``lift``).
+    """
+    items = complaint_items(parsed).persist()
+    try:
+        total = items.count()
+        # Half a complaint less than the smallest number allowed, so that rounding can't exclude it.
+        least = max(-(-total * least_percent // 100), 1) - 0.5
+        model = FPGrowth(itemsCol="items", minSupport=least / max(total, 1), minConfidence=least_confidence).fit(items)
+    finally:
+        items.unpersist()
+    return model.associationRules.select(
+        F.array_join(F.sort_array("antecedent"), "\n").alias("condition"), F.col("consequent")[0].alias("outcome"),
+        F.round(F.col("support") * total).cast("long").alias("n"), "confidence", "lift")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchwise.functions.dates import month_start
 from branchwise.functions.numbers import round_tenths
 from branchwise.functions.text import clean_label, ustrip
 
@@ -92,10 +93,15 @@ def daily_moving_average(daily: DataFrame) -> DataFrame:
     return daily.select("date", "n", width.cast("int").alias("window_size"), round_tenths(pick).alias("moving_avg"))
 
 
+def issue_text_counts(rows: DataFrame) -> DataFrame:
+    """Each stripped, non-empty ``issue`` text with its ``frequency``."""
+    return (rows.select(ustrip(F.col("issues")).alias("issue")).where(F.col("issue") != "")
+            .groupBy("issue").agg(F.count(F.lit(1)).alias("frequency")))
+
+
 def top_issue_texts(rows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent stripped, non-empty texts; ties by text in binary order."""
-    counts = (rows.select(ustrip(F.col("issues")).alias("issue")).where(F.col("issue") != "")
-              .groupBy("issue").agg(F.count(F.lit(1)).alias("frequency")))
+    counts = issue_text_counts(rows)
     w = Window.orderBy(F.desc("frequency"), F.asc("issue"))
     return (counts.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .select("position", "issue", "frequency"))
@@ -125,3 +131,17 @@ def monthly_trend(rows: DataFrame, year: int, by: str = "branch") -> DataFrame:
     filled = grid.join(counts, [by, "month"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     prev = F.lag("n").over(Window.partitionBy(by).orderBy("month"))
     return filled.select(by, "month", "n", (F.col("n") - prev).alias("change"))
+
+
+def issue_counts_rollup(rows: DataFrame) -> DataFrame:
+    """Row counts by area manager, branch, category and month, with subtotals at every level up to the total of all rows.
+
+    ``level`` is the number of columns that a row is broken down by; those below it are NULL. A missing manager is NULL too. Rows
+    are counted once in full detail, and only these counts are added up for the subtotals.
+    """
+    keys = ["area_manager", "branch", "upload_category", "month"]
+    counts = (rows.groupBy(clean_label("area_manager").alias("area_manager"), "branch", "upload_category", month_start(F.col("date")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    level = (len(keys) - F.bit_count(F.grouping_id())).cast("int")
+    return (counts.rollup(*keys).agg(level.alias("level"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+            .select("level", *keys, "n"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.operators import complaints, general, ranking, scope
+from branchwise.operators import changes, complaints, general, ranking, scope
 from branchwise.catalogue import NOT_PRODUCT_RELATED, ORDER_ERROR_TYPE, QUALITY_TYPE
 from branchwise.plans.sql_common import IS_COMPLAINT, VIEW, clean, key_value, split_list
 from branchwise.sources.tables import Tables
@@ -100,6 +100,19 @@ def complaints_report(spark: SparkSession, root: str, period=None, **filters) ->
     return out.unionByName(detail, allowMissingColumns=True)
 
 
+def complaint_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days in which a branch drew unusually many complaints."""
+    view = Tables(spark, root).view
+    span = scope.selection_summary(view).first()
+    n_days = (span.max_date - span.min_date).days + 1 if span.min_date else 0
+    return changes.bursts(complaint_rows(view), n_days).withColumnRenamed("n", "n_complaints")
+
+
+def complaint_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint types, products, quality problems and order errors that tend to occur together."""
+    return complaints.complaint_patterns(parsed(Tables(spark, root).view))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PARSED_SQL = f"""
@@ -148,3 +161,13 @@ WEEKLY_COMPLAINT_TYPE_TREND_SQL = f"""
 WITH t AS (SELECT (date - CAST(isodow(date) - 1 AS INTEGER))::DATE AS week_start,
                   {clean('unnest(types)')} AS complaint_type FROM ({PARSED_SQL}))
 SELECT week_start, complaint_type, count(*) AS n FROM t WHERE complaint_type IS NOT NULL GROUP BY ALL"""
+
+COMPLAINT_BURSTS_SQL = f"""
+WITH d AS (SELECT branch, date, count(*) AS n FROM ({VIEW}) WHERE {IS_COMPLAINT} GROUP BY ALL),
+s AS (SELECT max(date) - min(date) + 1 AS n_days FROM ({VIEW})),
+b AS (SELECT * FROM d QUALIFY n * (SELECT n_days FROM s) >= 2 * sum(n) OVER (PARTITION BY branch)),
+g AS (SELECT *, coalesce(date - lag(date) OVER (PARTITION BY branch ORDER BY date) > 3, true)::INT AS starts FROM b),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY branch ORDER BY date) AS burst FROM g),
+p AS (SELECT branch, min(date) AS first_date, max(date) AS last_date, count(*) AS n_busy_days FROM r GROUP BY branch, burst)
+SELECT branch, first_date, last_date, n_busy_days, CAST(sum(n) AS BIGINT) AS n_complaints, first(date ORDER BY n DESC, date) AS peak_date
+FROM p JOIN d USING (branch) WHERE date BETWEEN first_date AND last_date GROUP BY ALL"""

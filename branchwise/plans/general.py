@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.operators import general, ranking, scope, sketches
+from branchwise.operators import changes, general, managers, misspellings, ranking, scope, sketches
 from branchwise.plans.sql_common import IS_CLOSURE, IS_COMPLAINT, IS_MISSING, PRIMARY, VIEW, clean, norm, strip
 from branchwise.sources.tables import Tables
 
@@ -153,6 +153,27 @@ def general_issues_report(spark: SparkSession, root: str, period=None, **filters
     return out
 
 
+def manager_in_charge(spark: SparkSession, root: str) -> DataFrame:
+    """The area manager in charge of every stored row's branch on its day, and since when."""
+    return managers.manager_in_charge(Tables(spark, root).view)
+
+
+def issue_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """General incidents by area manager, branch, category and month, with subtotals at every level."""
+    return general.issue_counts_rollup(_primary(spark, root))
+
+
+def incident_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting levels of each branch's daily general incidents over all stored days."""
+    span = scope.selection_summary(Tables(spark, root).view).first()
+    return changes.level_shifts(_primary(spark, root), span.min_date, span.max_date)
+
+
+def misspelt_issue_texts(spark: SparkSession, root: str) -> DataFrame:
+    """General incident texts that differ by a typing slip from a more frequent one."""
+    return misspellings.misspelt_texts(general.issue_text_counts(_primary(spark, root)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ANALYSIS_VIEW_SQL = VIEW
@@ -257,3 +278,18 @@ APPROX_DISTINCT_EXACT_SQL = f"""
 WITH v AS ({VIEW})
 SELECT branch, CAST(count(DISTINCT {strip('issues')}) AS DOUBLE) AS approx_distinct FROM v
 WHERE {PRIMARY} AND {strip('issues')} <> '' GROUP BY branch"""
+
+MANAGER_IN_CHARGE_SQL = f"""
+WITH v AS ({VIEW}),
+r AS (SELECT branch, date, {clean('area_manager')} AS name FROM v WHERE {PRIMARY}),
+n AS (SELECT branch, date, name, count(*) AS n FROM r WHERE name <> 'N/A' GROUP BY branch, date, name),
+d AS (SELECT branch, date, name FROM n QUALIFY row_number() OVER (PARTITION BY branch, date ORDER BY n DESC, name) = 1),
+t AS (SELECT branch, date, name FROM d QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY branch ORDER BY date))
+SELECT v.id, t.name AS area_manager, t.date AS since FROM v ASOF LEFT JOIN t ON v.branch = t.branch AND v.date >= t.date"""
+
+ISSUE_COUNTS_ROLLUP_SQL = f"""
+WITH r AS (SELECT {clean('area_manager')} AS area_manager, branch, upload_category, date_trunc('month', date)::DATE AS month
+           FROM ({VIEW}) WHERE {PRIMARY})
+SELECT 4 - bit_count(grouping(area_manager, branch, upload_category, month)) AS level,
+       area_manager, branch, upload_category, month, count(*) AS n
+FROM r GROUP BY ROLLUP (area_manager, branch, upload_category, month)"""

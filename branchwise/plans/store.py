@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.dates import month_start
+from branchwise.operators import arrivals
 from branchwise.operators import branches as br
 from branchwise.plans.feeds import INGEST_COLUMNS, FeedBatch
 from branchwise.sources import feeds
@@ -60,6 +61,14 @@ def batch_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
             .select("id", "lag_days", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "min_date", "max_date"))
 
 
+def arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Days after which half, nine tenths and 99% of the incidents had reached the store, by month and category."""
+    t = Tables(spark, root)
+    stored = t.uploads.select(F.col("id").alias("upload_id"), F.col("timestamp").cast("date").alias("stored"))
+    rows = t.view.select("upload_id", "date", "upload_category").join(stored, "upload_id")
+    return arrivals.lag_quantiles(rows).select("level", "month", "upload_category", "n", "lag_p50", "lag_p90", "lag_p99")
+
+
 def orphan_issue_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of batches whose manifest row is gone, per batch id."""
     t = Tables(spark, root)
@@ -326,3 +335,10 @@ SELECT id, upload_id, nullif(code, '') AS code, nullif(issues, '') AS issues, nu
        nullif(area_manager, '') AS area_manager, date, nullif(report_type, '') AS report_type,
        nullif(shift, '') AS shift, nullif(upload_category, '') AS upload_category
 FROM ({VIEW}) WHERE date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'"""
+
+ARRIVAL_LAG_QUANTILES_SQL = f"""
+WITH r AS (SELECT date_trunc('month', i.date)::DATE AS month, u.category AS upload_category, u.timestamp::DATE - i.date AS lag
+           FROM issues i JOIN uploads u ON i.upload_id = u.id WHERE i.date IS NOT NULL AND u.timestamp IS NOT NULL)
+SELECT 2 - bit_count(grouping(month, upload_category)) AS level, month, upload_category, count(*) AS n,
+       quantile_disc(lag, 0.5) AS lag_p50, quantile_disc(lag, 0.9) AS lag_p90, quantile_disc(lag, 0.99) AS lag_p99
+FROM r GROUP BY ROLLUP (month, upload_category)"""

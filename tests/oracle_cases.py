@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from branchwise.plans import branches, closures, compare, complaints, compliance, feeds, follow_up, general, scores, selections, store, upkeep
+from branchwise.streaming import causes, silences
 from branchwise.streaming import counts as stream_counts
 from branchwise.streaming import ingest as stream_ingest
 
@@ -91,4 +92,10 @@ CASES = {
     "stream_daily_issue_counts": (stream_counts.stream_daily_issue_counts, stream_counts.STREAM_DAILY_ISSUE_COUNTS_SQL),
     "stream_missed_task_counts": (stream_counts.stream_missed_task_counts, stream_counts.STREAM_MISSED_TASK_COUNTS_SQL),
     "branch_scorecard": (branches.branch_scorecard, branches.BRANCH_SCORECARD_SQL),
+    "manager_in_charge": (general.manager_in_charge, general.MANAGER_IN_CHARGE_SQL),
+    "issue_counts_rollup": (general.issue_counts_rollup, general.ISSUE_COUNTS_ROLLUP_SQL),
+    "complaint_bursts": (complaints.complaint_bursts, complaints.COMPLAINT_BURSTS_SQL),
+    "arrival_lag_quantiles": (store.arrival_lag_quantiles, store.ARRIVAL_LAG_QUANTILES_SQL),
+    "stream_complaints_after_missed_tasks": (causes.stream_complaints_after_missed_tasks, causes.STREAM_COMPLAINTS_AFTER_MISSED_TASKS_SQL),
+    "stream_silent_branches": (silences.stream_silent_branches, silences.STREAM_SILENT_BRANCHES_SQL),
 }

@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers have formats that a regular expression and
 a check can settle. They are also the seeds of a bootstrapped search for identifiers of other formats:
 
-1. Every word with a digit or an at sign is an instance. It occurs in lexical patterns: the word before it
-   together with its own shape, and its shape together with the word after it.
+1. Every word with a digit or an at sign is an instance. It occurs in lexical patterns: the words on both sides
+   of it, and a word on one side together with its own shape.
 2. A pattern is as trustworthy as the instances seen in it, and an instance as trustworthy as its best
    patterns. Starting from the seeds, the scores pass back and forth over the pattern-instance graph.
 3. Instances of patterns that end up trustworthy are reported too.
@@ -15,7 +15,7 @@ repetition does not back up, and a match starts where its run of characters star
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.documents import read_documents
@@ -63,9 +63,10 @@ def _valid(kind: Column, match: Column) -> Column:
 
 
 def _matches(documents: DataFrame) -> DataFrame:
-    """All matches of all expressions, with start, end and the text around them.
+    """All matches of all expressions, with start, end and the text around them, keyed by input ``row``.
 
-    ``split`` gives the text between matches, so a match starts after all text and matches before it.
+    ``split`` gives the text between matches, so a match starts after all text and matches before it. Every row of the
+    input also has one row of kind ``context`` without a match.
     """
     text = F.col("text")
     has_digit = text.rlike("[0-9]")
@@ -79,23 +80,41 @@ def _matches(documents: DataFrame) -> DataFrame:
             F.length(p["gap"]).alias("gap"), F.right(p["gap"], F.lit(REACH)).alias("before"),
             F.left(p["gap"], F.lit(REACH)).alias("gap_start"), p["match"].alias("match"))).alias("pieces"))
 
-    return (documents.select("id", F.explode(F.array(*(found(k, p) for k, p in [*FORMATS.items(), (CONTEXT, WORD_WITH_DIGIT)]))).alias("f"))
-            .where(F.size("f.pieces") > 1)
-            .select("id", "f.kind", F.posexplode("f.pieces").alias("at", "p")).distinct()
-            .selectExpr("id", "kind", "at", "p.match as match", "p.before as before",
-                        "lead(p.gap_start) over (partition by id, kind order by at) as after",
-                        "sum(p.gap + coalesce(length(p.match), 0)) over (partition by id, kind order by at) as end")
-            .where("match is not null").withColumn("start", F.expr("end - length(match)")))
+    return (documents.select(F.monotonically_increasing_id().alias("row"), "id", "text")
+            .select("row", "id", F.explode(F.array(*(found(k, p) for k, p in [*FORMATS.items(), (CONTEXT, WORD_WITH_DIGIT)]))).alias("f"))
+            .where((F.size("f.pieces") > 1) | (F.col("f.kind") == CONTEXT))
+            .select("row", "id", "f.kind", F.posexplode_outer("f.pieces").alias("at", "p"))
+            .selectExpr("row", "id", "kind", "p.match as match", "p.before as before",
+                        "lead(p.gap_start) over (partition by row, kind order by at) as after",
+                        "sum(p.gap + coalesce(length(p.match), 0)) over (partition by row, kind order by at) as end")
+            .where((F.col("kind") == CONTEXT) | F.col("match").isNotNull()).withColumn("start", F.expr("end - length(match)")))
+
+
+def _with_overlaps(matches: DataFrame) -> DataFrame:
+    """Mark the matches that share characters with personal data of a fixed format.
+
+    One pass in order of start finds how far the formats before a match reach, another where the next one begins.
+    """
+    formats = F.when(F.col("kind") != CONTEXT, F.struct("start", "end"))
+    reach = F.max(formats["end"]).over(Window.partitionBy("row").orderBy("start"))
+    following = F.min(formats["start"]).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    return matches.withColumn("seed", F.coalesce((reach > F.col("start")) | (following < F.col("end")), F.lit(False)))
 
 
 def _patterns(instances: DataFrame) -> DataFrame:
-    """Lexical patterns of every instance: ``(instance, pattern)``, each once."""
+    """Lexical patterns of every instance: ``(instance, pattern)``, each once.
+
+    The words on both sides make a pattern by themselves, so identifiers of any form can stand between them. A word on one
+    side says less and only counts together with the form of the instance.
+    """
     shape = F.regexp_replace(F.regexp_replace("match", "[0-9]+", "9"), r"\p{L}+", "a")
     before = F.lower(F.regexp_extract("before", r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
     after = F.lower(F.regexp_extract(F.coalesce("after", F.lit("")), r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1))
-    both = F.array(F.when(before != "", F.concat_ws(" ", before, shape, F.lit("_"))),
-                   F.when(after != "", F.concat_ws(" ", F.lit("_"), shape, after)))
-    return instances.select("id", "start", "end", F.lower("match").alias("instance"), "seed", F.explode(F.array_compact(both)).alias("pattern"))
+    patterns = F.array(F.when((before != "") & (after != ""), F.concat_ws(" ", before, F.lit("_"), after)),
+                       F.when(before != "", F.concat_ws(" ", before, shape, F.lit("_"))),
+                       F.when(after != "", F.concat_ws(" ", F.lit("_"), shape, after)))
+    return instances.select("row", "id", "start", "end", F.lower("match").alias("instance"), "seed",
+                            F.explode(F.array_compact(patterns)).alias("pattern"))
 
 
 def trusted_patterns(occurrences: DataFrame) -> DataFrame:
@@ -116,23 +135,26 @@ def trusted_patterns(occurrences: DataFrame) -> DataFrame:
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Spans of personal data: the id, ``kind``, ``start`` and ``end`` (code points, end exclusive).
+    """The id and the ``spans`` of personal data of every document, in order of start and then of kind.
 
-    Matches of one format do not overlap; different formats may. ``context`` spans were found by their
-    context only and overlap no other. NULL and empty texts have no spans. Rows that repeat an id with the
-    same text count once.
+    A span has its ``kind``, ``start`` and ``end`` (code points, end exclusive). Matches of one format do not overlap; different
+    formats may. ``context`` spans were found by their context only and overlap no other. NULL and empty texts have
+    no spans. Every row has its own result, also where ids repeat or are NULL.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     matches = _matches(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).checkpoint()
-    spans = matches.where((F.col("kind") != CONTEXT)).where(_valid(F.col("kind"), F.col("match"))).select("id", "kind", "start", "end")
-    words = matches.where(F.col("kind") == CONTEXT).drop("kind")
-    seeds = (words.alias("w").join(spans.alias("s"), F.expr("w.id = s.id and w.start < s.end and s.start < w.end"), "left")
-             .groupBy("w.id", "w.start", "w.end", "w.match", "w.before", "w.after").agg(F.count("s.id").alias("n"))
-             .withColumn("seed", F.col("n") > 0))
-    occurrences = _patterns(seeds).checkpoint()
+    given = matches.where(F.when(F.col("kind") == CONTEXT, F.lit(True)).otherwise(_valid(F.col("kind"), F.col("match"))))
+    words = _with_overlaps(given.where("match is not null")).where(F.col("kind") == CONTEXT)
+    occurrences = _patterns(words).checkpoint()
     discovered = (occurrences.where(~F.col("seed")).join(trusted_patterns(occurrences), "pattern", "left_semi")
-                  .select("id", F.lit(CONTEXT).alias("kind"), "start", "end").distinct())
-    return spans.unionByName(discovered).withColumnRenamed("id", id_column)
+                  .select("row", "id", F.lit(CONTEXT).alias("kind"), "start", "end").distinct())
+    # Rows of kind context without a match keep documents without personal data in the result.
+    spans = (given.where((F.col("kind") != CONTEXT) | F.col("match").isNull()).select("row", "id", "kind", F.when(F.col("match").isNotNull(), F.col("start")).alias("start"), "end")
+             .unionByName(discovered))
+    order = F.array_position(F.array(*map(F.lit, [*FORMATS, CONTEXT])), F.col("kind"))
+    listed = F.sort_array(F.collect_list(F.when(F.col("start").isNotNull(), F.struct("start", order.alias("order"), "end", "kind"))))
+    return (spans.groupBy("row", "id").agg(listed.alias("spans"))
+            .select(F.col("id").alias(id_column), F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans")))
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -140,17 +162,12 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
     Spans are written ``kind:start:end`` in order of start, then kind, joined by commas.
     """
-    documents = read_documents(spark, root)
-    order = F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind"))
-    order = F.when(order == 0, len(FORMATS) + 1).otherwise(order)
-    listed = F.sort_array(F.collect_list(F.struct("start", order.alias("order"), F.concat_ws(":", "kind", "start", "end").alias("span"))))
-    found = (find_personal_data(documents).groupBy("doc_id")
-             .agg(listed.alias("all"), *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in FORMATS)))
-
     def joined(spans: Column) -> Column:
-        return F.coalesce(F.array_join(F.transform(spans, lambda s: s["span"]), ","), F.lit(""))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return (documents.select("doc_id").join(found, "doc_id", "left")
-            .select("doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in FORMATS),
-                    F.sha2(joined(F.filter("all", lambda s: s["order"] <= len(FORMATS))), 256).alias("base_sha256"),
-                    joined(F.col("all")).alias("spans")))
+    return find_personal_data(read_documents(spark, root)).select(
+        "doc_id", *map(number_of, FORMATS),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != CONTEXT)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -16,14 +16,16 @@ chunk dictionary and only the dictionaries, one row per distinct word and chunk,
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm.arrays import LOWER, Hasher, find_words, mix, text_slices
+from branchwise.llm.arrays import LOWER, Hasher, find_words, text_slices
 from branchwise.llm.documents import fold_of, read_documents
 from branchwise.sources.workspace import ensure_checkpoint_dir, new_work_dir
 
@@ -75,17 +77,16 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def _chunks(batches):
     """Arrow function: texts as positions in a dictionary of their chunk's distinct words."""
     ids, training, lengths, hashes, size = [], [], [], [], 0
+    # Chunks are numbered within their partition, so chunks of equal texts stay apart.
+    names = count(TaskContext.get().partitionId() << 32)
 
     def close():
         tokens, lens, used = np.concatenate(hashes), np.concatenate(lengths), np.concatenate(training)
         words, inverse = np.unique(tokens, return_inverse=True)
         counts = np.bincount(inverse[np.repeat(used, lens)], minlength=len(words))
-        keys = np.concatenate(ids)
-        # Any two chunks differ in the first document or in what follows it.
-        name = mix(np.array([keys[0]]).astype(np.uint64) ^ mix(np.uint64(len(keys)) + tokens.sum(dtype=np.uint64, keepdims=True)))
-        name = int(mix(name + mix(keys.astype(np.uint64)).sum(dtype=np.uint64))[0] >> np.uint64(1))
-        return pa.record_batch([pa.array([name]), *(pa.array([v], kind) for v, kind in (
-            (keys, pa.list_(pa.int64())), (used, pa.list_(pa.bool_())), (np.concatenate(([0], np.cumsum(lens))), pa.list_(pa.int64())),
+        keys = pa.concat_arrays(ids)
+        return pa.record_batch([pa.array([next(names)]), pa.ListArray.from_arrays([0, len(keys)], keys), *(pa.array([v], kind) for v, kind in (
+            (used, pa.list_(pa.bool_())), (np.concatenate(([0], np.cumsum(lens))), pa.list_(pa.int64())),
             (inverse.astype(np.int32), pa.list_(pa.int32())), (words.view(np.int64), pa.list_(pa.int64())),
             (counts, pa.list_(pa.int64()))))], schema=CHUNK_SCHEMA)
 
@@ -94,7 +95,7 @@ def _chunks(batches):
             data = LOWER[part.data]
             words = find_words(data, part.offsets)
             found = _word_hashes(data, words.starts, words.ends)
-            ids.append(batch.column("id")[part.first:part.last].to_numpy(zero_copy_only=False))
+            ids.append(batch.column("id")[part.first:part.last])
             training.append(batch.column("training")[part.first:part.last].to_numpy(zero_copy_only=False).astype(bool))
             lengths.append(np.diff(words.rows) + 1)
             hashes.append(np.insert(found, words.rows[1:], END))
@@ -208,8 +209,8 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     """Log10 probabilities of all texts under a model of the rows where ``training`` holds.
 
     Words are runs without white space, A-Z in lower case, and every text ends with one end token; a NULL or
-    empty text is that token alone. Returns per row the id (an integer), ``n_tokens``, ``n_known`` (tokens seen
-    in training), ``train_tokens``, ``base_score`` (add-one smoothed word counts) and ``score`` (the model).
+    empty text is that token alone. Every row counts, also where texts or ids repeat. Returns per row the id (an
+    integer or NULL), ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (add-one smoothed word counts) and ``score`` (the model).
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -251,7 +252,8 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
         masses = np.concatenate((np.zeros(shared), np.log10(lm.masses)))
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, bounds, tokens, words = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("ids", "bounds", "tokens", "words"))
+                ids = batch.column("ids")[row].values
+                bounds, tokens, words = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("bounds", "tokens", "words"))
                 found = batch.column("found")[row].values
                 counts = np.zeros(len(words), np.int64)
                 counts[found.field("at").to_numpy()] = found.field("n").to_numpy()
@@ -264,7 +266,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
                 base = smoothed[tokens] - np.log10(lm.tokens + lm.types + 1.0)
                 n = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(n), pa.array(np.add.reduceat((counts > 0)[tokens].astype(np.int64), bounds[:-1])),
+                    [ids, pa.array(n), pa.array(np.add.reduceat((counts > 0)[tokens].astype(np.int64), bounds[:-1])),
                      pa.array(np.full(len(ids), lm.tokens)), pa.array(np.add.reduceat(base, bounds[:-1])),
                      pa.array(np.add.reduceat(score, bounds[:-1]))],
                     [id_column, "n_tokens", "n_known", "train_tokens", "base_score", "score"])

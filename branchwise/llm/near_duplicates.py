@@ -271,8 +271,19 @@ def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_colum
                      percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, and all others, with their columns unchanged.
 
-    Of rows that repeat an id, any one stays.
+    The document with the smallest id stays. If ids are missing or stand for different texts, rows are told apart by id and
+    text together, and any one of a group stays.
     """
+    row_key = F.xxhash64(id_column, text_column)
+    unclear = documents.groupBy(id_column).agg(F.min(row_key).alias("low"), F.max(row_key).alias("high"))
+    if not unclear.where(F.col(id_column).isNull() | (F.col("low") != F.col("high"))).isEmpty():
+        name = "_".join([*documents.columns, "key"])
+        return _keep_one_of_each(documents.withColumn(name, row_key), name, text_column, shingle_words, percent).drop(name)
+    return _keep_one_of_each(documents, id_column, text_column, shingle_words, percent)
+
+
+def _keep_one_of_each(documents: DataFrame, id_column: str, text_column: str, shingle_words: int, percent: int) -> DataFrame:
+    """As ``keep_one_of_each``, where rows with equal ids are copies of each other."""
     groups = near_duplicates(documents, id_column, text_column, shingle_words, percent).checkpoint()
     removed = groups.where(~F.col("kept")).select(id_column).distinct()
     kept = documents.join(removed, id_column, "left_anti").select(*documents.columns)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -23,6 +25,8 @@ from branchwise.llm import (
     sharding,
     toxicity,
 )
+from branchwise.llm.documents import read_documents
+from tests.conftest import data_dir
 
 PROSE = ("the quick brown fox jumps over the lazy dog while seven grey geese fly south across a quiet lake and "
          "an old farmer counts them twice before closing the red wooden gate behind his tired horse").split()
@@ -109,16 +113,53 @@ def test_secret_threshold_keeps_its_recall_where_classes_overlap():
     assert network.false_alarms > 0.5
 
 
-def test_personal_data_formats_and_contexts(spark, documents):
-    spans = {(r.doc_id, r.kind) for r in personal_data.find_personal_data(documents).collect()}
-    assert {(14, "email"), (14, "phone"), (14, "ip"), (14, "card")} <= spans
+def personal_data_by_brute_force(text: str | None) -> list[tuple[int, str, int]]:
+    """Start, kind and end of everything that has one of the fixed formats."""
+    def luhn(digits):
+        doubled = [2 * int(d) if k % 2 else int(d) for k, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    formats = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+               "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+               "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+               "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    digits = partial(re.sub, "[^0-9]", "")
+    found = [(m.start(), place, kind, m.end()) for place, (kind, (pattern, valid)) in enumerate(formats.items())
+             for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [(start, kind, end) for start, _, kind, end in sorted(found)]
+
+
+def test_personal_data_of_every_row(spark, texts):
+    """Ids repeat, with equal and with different texts, or are missing."""
+    rows = [(i % 5 or None, text) for i, text in enumerate([*texts.values(), texts[14], "ip 1.2.3.4 or 1.2.3.999 or 10.0.0.1.7, +1-2", "a@b.cc " * 3000])]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    got = Counter((r.doc_id, tuple((s.start, s.kind, s.end) for s in r.spans if s.kind != "context")) for r in found.collect())
+    assert got == Counter((i, tuple(personal_data_by_brute_force(text))) for i, text in rows)
+
+
+def test_personal_data_formats_of_the_stored_documents(spark):
+    root = data_dir("sf0.01")
+    found = {r.doc_id: r for r in personal_data.personal_data_spans(spark, root).collect()}
+    stored = read_documents(spark, root).collect()
+    assert len(found) == len(stored)
+    for row in stored:
+        spans, r = personal_data_by_brute_force(row.text), found[row.doc_id]
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{kind}:{start}:{end}" for start, kind, end in spans).encode()).hexdigest()
+        counts = Counter(kind for _, kind, _ in spans)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(counts[kind] for kind in ("email", "ip", "card", "phone"))
+
+
+def test_identifiers_of_unseen_form_are_found_by_their_context(spark):
     # Made-up member numbers stand where mail addresses stand elsewhere.
-    rows = [(k, f"please contact member{k}@example.org today") for k in range(40)] + [(99, "please write to contact 77-ab-12 today")]
+    rows = [(k, f"please contact member{k}@example.org today") for k in range(40)] + [
+        (99, "please write to contact 77-ab-12 today"), (98, "we saw 77-ac-12 today"), (97, "please contact nobody today")]
     trusted = personal_data.trusted_patterns(spark.createDataFrame(
         [(f"i{k}", "contact _", True) for k in range(5)] + [("x", "contact _", False), ("x", "rare _", False)],
         "instance string, pattern string, seed boolean"))
     assert [r.pattern for r in trusted.collect()] == ["contact _"]
-    assert personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("kind = 'email'").count() == 40
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[99] == [("context", 24, 32)] and found[98] == found[97] == []
+    assert all(found[k] == [("email", 15, 34 + (k > 9))] for k in range(40))
 
 
 def test_language_model_base_scores(documents, texts):
@@ -133,6 +174,24 @@ def test_language_model_base_scores(documents, texts):
         assert found[i].score < 0
 
 
+def test_language_model_counts_every_row_of_repeated_files(spark, tmp_path):
+    """A file stored twice has twice the tokens. An id is missing."""
+    rows = spark.createDataFrame([(1, "a b a"), (None, "b c"), (2, "d")], "doc_id long, text string").coalesce(1)
+    for _ in range(2):
+        rows.write.mode("append").parquet(str(tmp_path / "twice"))
+    found = language_model.score_texts(spark.read.parquet(str(tmp_path / "twice")), F.lit(True)).collect()
+    counts = Counter({"a": 4, "b": 4, "c": 2, "d": 2, None: 6})
+    expected = {i: sum(math.log10((counts[w] + 1) / (18 + 5 + 1)) for w in [*text.split(), None]) for i, text in ((1, "a b a"), (None, "b c"), (2, "d"))}
+    assert sorted((r.doc_id or 0, r.train_tokens) for r in found) == [(0, 18), (0, 18), (1, 18), (1, 18), (2, 18), (2, 18)]
+    assert all(math.isclose(r.base_score, expected[r.doc_id]) for r in found)
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, " ".join(PROSE)), (1, " ".join(PROSE[::-1])), (2, " ".join(PROSE)), (None, "only here"), (None, "only here"), (3, "more words")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
+
+
 def test_language_model_context_stays_within_its_text():
     classes, bounds = np.array([3, 9, 9, 4, 9, 9, 5, 9]), np.array([0, 4, 7, 8])
     assert language_model._contexts(classes, bounds, end=0, shared=9).tolist() == [0, 3, 3, 3, 0, 0, 0, 0]

@@ -39,7 +39,8 @@ MOST_EVIDENCE = 40
 #: Weight, in pages, of a suffix's languages for its hosts, and of all languages for a suffix.
 SMOOTHING = 5.0
 
-MARKUP = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^<>]*+>"
+# As in a browser, a script, style or comment that is never closed takes the rest of the page. So no search for an end is repeated.
+MARKUP = r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 
 
 def _buckets(data: np.ndarray) -> np.ndarray:

@@ -35,6 +35,9 @@ LEAST_LENGTH, TOKEN_BYTES, BEFORE_BYTES, AFTER_BYTES = 16, 40, 20, 8
 
 #: Rows of the corpus from which labelled findings are taken, and findings of each label used for training.
 SAMPLE_ROWS, SAMPLE_FINDINGS = 4000, 3000
+
+#: Secrets that every two megabytes of text with any secret give at least, redrawn ones included.
+LEAST_FINDINGS = 1500
 RECALL = 0.95
 
 CHARACTERS, WIDTH, FILTERS, REACH = 128, 8, 16, 4
@@ -173,12 +176,44 @@ def train(seen: np.ndarray, labels: np.ndarray, seed: int = 2) -> Network:
     return network._replace(threshold=threshold, false_alarms=float((harmless >= threshold).mean()) if len(harmless) else 0.0)
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """The ASCII letters of a text without what stands between them."""
+    return data[((data | 32) >= 97) & ((data | 32) <= 122)]
+
+
+def _with_long_words(shown: np.ndarray, length: np.ndarray, data: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Add a copy of each view with a long word of the text's own letters in place of its token, a quarter of them in capitals."""
+    letters = _letters(data)
+    if len(letters) < 2 * TOKEN_BYTES or not len(shown):
+        return shown, length
+    sizes = rng.integers(LEAST_LENGTH, TOKEN_BYTES * 3 // 4, len(shown))
+    words = letters[rng.integers(0, len(letters) - TOKEN_BYTES, len(shown))[:, None] + np.arange(TOKEN_BYTES)] | 32
+    words[rng.random(len(words)) < 0.25] -= 32
+    longer = shown.copy()
+    longer[:, BEFORE_BYTES:BEFORE_BYTES + TOKEN_BYTES] = np.where(np.arange(TOKEN_BYTES) < sizes[:, None], words, 0)
+    return np.concatenate((shown, longer)), np.concatenate((length, sizes))
+
+
+def _add_prefixes(tokens: np.ndarray, length: np.ndarray, data: np.ndarray, rng: np.random.Generator) -> None:
+    """Let a third of the tokens begin with letters of the text and a joint, where enough random characters remain."""
+    letters = _letters(data)
+    if len(letters) < 2 * TOKEN_BYTES:
+        return
+    sizes = rng.integers(3, 10, len(tokens))
+    chosen = np.flatnonzero((rng.random(len(tokens)) < 1 / 3) & (length - sizes >= LEAST_LENGTH - 2))
+    words = letters[rng.integers(0, len(letters) - TOKEN_BYTES, len(chosen))[:, None] + np.arange(TOKEN_BYTES)] | 32
+    place = np.arange(TOKEN_BYTES)
+    tokens[chosen] = np.where(place < sizes[chosen, None], words, tokens[chosen])
+    tokens[chosen, sizes[chosen]] = rng.choice(_JOINTS, len(chosen))
+
+
 def labelled_findings(texts: pd.Series, seed: int = 9) -> tuple[np.ndarray, np.ndarray]:
     """Views and labels for training, from texts in which the formats mark the secrets.
 
     Format matches are secrets; they are shown in their own alphabet and redrawn from base 64, most of
-    them with the text around a harmless token, so that the network cannot rely on a key word. Other long tokens
-    are harmless, and so are words joined to paths and names; they are shown as they are and with a number at the end.
+    them with the text around a harmless token, so that the network cannot rely on a key word. Some begin with a word, as
+    the keys of many services do. Other long tokens are harmless, and so are words joined to paths, names and longer
+    words; they are shown as they are and with a number at the end.
     """
     rng = np.random.default_rng(seed)
     seen, labels = [], []
@@ -199,10 +234,14 @@ def labelled_findings(texts: pd.Series, seed: int = 9) -> tuple[np.ndarray, np.n
                 joined = np.where(_TOKEN[data], data, rng.choice(_JOINTS, len(data)))
                 shown = np.concatenate((shown, views(joined, begins[plain], stops[plain])))
                 length = np.concatenate((length, (stops - begins)[plain]))
-            changed = shown.copy()
+                shown, length = _with_long_words(shown, length, data, rng)
+            # Few findings are redrawn more often, so that a small corpus teaches and tests the look of random characters as well.
+            times = -(-LEAST_FINDINGS // max(len(shown), 1)) if secret else 1
+            changed, length = np.repeat(shown, times, axis=0), np.repeat(length, times)
             token = changed[:, BEFORE_BYTES:BEFORE_BYTES + TOKEN_BYTES]
             if secret:
                 token[:] = np.where(token > 0, rng.choice(_BASE64, token.shape), 0)
+                _add_prefixes(token, length, data, rng)
                 for one in (shown, changed):
                     moved = np.flatnonzero(rng.random(len(one)) < 0.8)
                     other = around[rng.integers(0, len(around), len(moved))] if len(around) else np.zeros((len(moved), one.shape[1]), np.uint8)
@@ -212,7 +251,7 @@ def labelled_findings(texts: pd.Series, seed: int = 9) -> tuple[np.ndarray, np.n
                 for k in range(1, 5):
                     token[np.arange(len(token)), length - k] = rng.integers(48, 58, len(token))
             seen += [shown, changed]
-            labels += [np.full(2 * len(shown), int(secret))]
+            labels += [np.full(len(shown) + len(changed), int(secret))]
     if not seen:
         return np.zeros((0, BEFORE_BYTES + TOKEN_BYTES + AFTER_BYTES), np.uint8), np.zeros(0, np.int64)
     return np.concatenate(seen), np.concatenate(labels)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from branchwise.llm import language_id
 
 ENGLISH = "the weather in the north was cold and the ships stayed in the harbour for three days"
@@ -28,3 +30,12 @@ def test_rare_languages_are_learnt_beside_many_copies(spark):
     rare = spark.createDataFrame([(GERMAN, "de"), (GERMAN * 200, "nl")], "text string, lang string")
     languages, frequencies = language_id.fit_text_model(rows.unionByName(rare))
     assert languages == ["de", "en", "nl"] and frequencies.shape[0] == 3
+
+
+def test_unclosed_markup_takes_linear_time(spark):
+    """A script that is never closed takes the rest of the page, as in a browser."""
+    pages = ["Hello <b>you</b><script>var a = 1;</script> there<!-- note --> and <style>b {}</style>all",
+             "before " + "<script " * 200_000, "before " + "<!-- " * 200_000, "a < b " * 50_000]
+    table = spark.createDataFrame([(k, page) for k, page in enumerate(pages)], "page_id long, html string")
+    texts = [r[0].split() for r in table.orderBy("page_id").select(F.regexp_replace("html", language_id.MARKUP, " ")).collect()]
+    assert texts[:3] == [["Hello", "you", "there", "and", "all"], ["before"], ["before"]] and len(texts[3]) == 150_000

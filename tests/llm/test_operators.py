@@ -129,6 +129,21 @@ def personal_data_by_brute_force(text: str | None) -> list[tuple[int, str, int]]
     return [(start, kind, end) for start, _, kind, end in sorted(found)]
 
 
+def test_keys_of_unseen_form_are_found_and_long_words_are_not(spark):
+    """The network learns from the stored documents. The keys are made up; so are the words, glued from ordinary ones."""
+    network = secrets.fit_secret_network(read_documents(spark, data_dir("sf0.01")))
+    draw, characters = random.Random(5), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rows = []
+    for k in range(300):
+        random_part = "".join(draw.choices(characters, k=36))
+        inserted = ["ghp_" + random_part, "sk-live-" + random_part[:24], random_part[:32], "".join(draw.sample(PROSE, 5)), "/".join(draw.sample(PROSE, 5))][k % 5]
+        words = draw.sample(PROSE, 20)
+        rows.append((k, " ".join([*words[:10], inserted, *words[10:]])))
+    found = {r.doc_id: r.spans != "" for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
+    assert sum(found[k] for k in found if k % 5 < 3) >= 0.75 * 180
+    assert sum(found[k] for k in found if k % 5 >= 3) <= 0.02 * 120
+
+
 def test_personal_data_of_every_row(spark, texts):
     """Ids repeat, with equal and with different texts, or are missing."""
     rows = [(i % 5 or None, text) for i, text in enumerate([*texts.values(), texts[14], "ip 1.2.3.4 or 1.2.3.999 or 10.0.0.1.7, +1-2", "a@b.cc " * 3000])]

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.functions.text import ustrip
-from branchwise.operators.broadcast import MAX_BROADCAST_ROWS, broadcast_if, row_count_at_most
 
 # First code-like token: 2 to 5 of A-Z0-9, bounded by the text ends or a character that is not a
 # letter, digit or underscore in any script.
@@ -57,11 +56,8 @@ def canonical_names(branches: DataFrame) -> DataFrame:
 def resolve_branches(rows: DataFrame, branches: DataFrame, raw_code: str = "raw_code",
                      raw_branch: str = "raw_branch") -> DataFrame:
     """Add ``code``, ``branch`` and ``match_tier`` (1-4, NULL when unmapped); never changes row count."""
-    # Lookup keys and names number at most twice the branch list, which is counted once.
-    n = row_count_at_most(branches)
-    hint = broadcast_if(n is not None and 2 * n <= MAX_BROADCAST_ROWS)
-    keys = hint(branch_lookup_keys(branches).select("key", "name"))
-    names = hint(canonical_names(branches))
+    keys = branch_lookup_keys(branches).select("key", "name")
+    names = canonical_names(branches)
     c = F.upper(ustrip(F.coalesce(F.col(raw_code), F.lit(""))))
     n = F.upper(ustrip(F.coalesce(F.col(raw_branch), F.lit(""))))
     prepared = rows.withColumn("_c", c).withColumn("_n", n).withColumn("_t", code_token(F.col("_n")))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchwise.catalogue import COMPLIANCE_BANDS
-from branchwise.operators.broadcast import MAX_BROADCAST_ROWS, bounded_broadcast, broadcast_if, row_count_at_most
 from branchwise.functions.numbers import pct, pct_text
 from branchwise.functions.text import normalize_task
 
@@ -87,23 +86,17 @@ def compliance_by_window(
     normalized task is due at least once in the window; rows are not de-duplicated and need not fall
     on a due day. ``expected`` is the same for all branches. With nothing due the rates are 100 and 0.
     """
-    # Both dimensions are counted once; every table derived from them has at most their size times
-    # the number of windows, which bounds what is broadcast below.
-    n_schedule = row_count_at_most(schedule)
-    n_branches = row_count_at_most(branches)
-    hint_due = broadcast_if(n_schedule is not None and n_schedule * len(windows) <= MAX_BROADCAST_ROWS)
-    hint_grid = broadcast_if(n_branches is not None and n_branches * len(windows) <= MAX_BROADCAST_ROWS)
-    due = hint_due(due_tasks(schedule, windows))
+    due = due_tasks(schedule, windows)
     expected = due.groupBy("window").agg(F.sum("expected").alias("expected"))
     window_keys = F.array(*[F.lit(k) for k, _, _ in windows])
     names = branches.select(F.col("name").alias("branch")).distinct()
-    grid = hint_grid(names.select("branch", F.explode(window_keys).alias("window")))
+    grid = names.select("branch", F.explode(window_keys).alias("window"))
     tagged = tag_windows(missed_rows.select("branch", "date", normalize_task(F.col("issues")).alias("task_norm")),
                          windows)
     missed = (tagged.join(due.select("window", "task_norm"), ["window", "task_norm"], "left_semi")
               .groupBy("window", "branch").agg(F.count(F.lit(1)).alias("missed")))
     out = (grid.join(missed, ["window", "branch"], "left")
-           .join(hint_due(expected), "window", "left")
+           .join(expected, "window", "left")
            .select("window", "branch",
                    F.coalesce("expected", F.lit(0)).cast("long").alias("expected"),
                    F.coalesce("missed", F.lit(0)).cast("long").alias("missed")))
@@ -168,8 +161,7 @@ def compliance_bands(compliance: DataFrame) -> DataFrame:
 
 def missed_counts_by_task(missed_rows: DataFrame, schedule: DataFrame) -> DataFrame:
     """Missed rows per (branch, task key), flagged when the key is on the schedule at all."""
-    scheduled = bounded_broadcast(normalized_task_schedule(schedule).select("task_norm").distinct()
-                                  .withColumn("scheduled", F.lit(True)))
+    scheduled = normalized_task_schedule(schedule).select("task_norm").distinct().withColumn("scheduled", F.lit(True))
     counts = (missed_rows.select("branch", normalize_task(F.col("issues")).alias("task_norm"))
               .groupBy("branch", "task_norm").agg(F.count(F.lit(1)).alias("n")))
     return (counts.join(scheduled, "task_norm", "left")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.catalogue import CLOSURE_REPORT_TYPE, NULL_LIKE_WORDS
 from branchwise.functions.text import is_null_like, ustrip
+from branchwise.operators.ranking import number_rows
 
 
 def _norm(c: str) -> Column:
@@ -143,8 +144,11 @@ def filter_options(view: DataFrame) -> DataFrame:
     )).alias("p")).select("p.dimension", "p.value")
     bad_report_type = (F.col("dimension") == "report_type") & _norm("value").isin("", "nan", "none")
     distinct = pairs.where(F.col("value").isNotNull() & ~bad_report_type).distinct()
-    w = Window.partitionBy("dimension").orderBy("value")
-    return distinct.withColumn("position", F.row_number().over(w))
+    # All values are numbered in one order, spread over many tasks; each dimension then starts from 1 again.
+    numbered = number_rows(distinct, [F.asc("dimension"), F.asc("value")])
+    starts = numbered.groupBy("dimension").agg(F.min("position").alias("start"))
+    return (numbered.join(starts, "dimension")
+            .select("dimension", "value", (F.col("position") - F.col("start") + 1).cast("int").alias("position")))
 
 
 def null_like_profile(issues: DataFrame, columns: Sequence[str] = (

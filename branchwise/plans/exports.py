@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -12,7 +12,7 @@ from branchwise.operators import compliance, scope
 from branchwise.plans.closures import closure_report_tables
 from branchwise.plans.complaints import complaints_report_tables
 from branchwise.plans.general import general_report_tables
-from branchwise.sources.export import CSV_OPTIONS, export_csv
+from branchwise.sources.export import export_csv
 from branchwise.sources.tables import Tables
 from branchwise.sources.workspace import new_work_dir
 
@@ -42,24 +42,21 @@ def _flatten_arrays(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as CSV below ``folder``; returns the paths by table name."""
-    paths = {name: f"{folder}/{name}" for name in tables}
+def write_tables(tables: dict[str, DataFrame], folder: str) -> list[tuple[str, str, int]]:
+    """Write each table as CSV below ``folder``; returns its name, path and number of rows, counted while writing."""
+    written = []
     for name, table in tables.items():
-        export_csv(_flatten_arrays(table), paths[name])
-    return paths
+        counted = Observation()
+        export_csv(_flatten_arrays(table).observe(counted, F.count(F.lit(1)).alias("n")), f"{folder}/{name}")
+        written.append((name, f"{folder}/{name}", counted.get["n"]))
+    return written
 
 
 def write_report_tables(spark: SparkSession, root: str, kind: str, out_dir: str) -> DataFrame:
     """Write each table of the report kind to ``out_dir/<kind>/<table>``; returns ``(kind, table, path, n_rows)``."""
-    written, t = None, Tables(spark, root)
-    tables = report_tables(t.view, kind, t.branch_list, t.task_schedule)
-    for name, path in write_tables(tables, f"{out_dir.rstrip('/')}/{kind}").items():
-        n = spark.read.options(**CSV_OPTIONS).csv(path).agg(
-            F.count(F.lit(1)).alias("n_rows"))
-        row = n.select(F.lit(kind).alias("kind"), F.lit(name).alias("table"), F.lit(path).alias("path"), "n_rows")
-        written = row if written is None else written.unionByName(row)
-    return written
+    t = Tables(spark, root)
+    written = write_tables(report_tables(t.view, kind, t.branch_list, t.task_schedule), f"{out_dir.rstrip('/')}/{kind}")
+    return spark.createDataFrame([(kind, *table) for table in written], "kind STRING, table STRING, path STRING, n_rows BIGINT")
 
 
 def export_report_tables(spark: SparkSession, root: str, kinds=REPORT_KINDS, out_dir: str | None = None) -> DataFrame:

@@ -167,16 +167,18 @@ class IncidentStore:
         """Delete the fact folders of batches without a manifest row, where this object created the store.
 
         Nothing is recorded, so a batch whose import stopped before its manifest row can be imported again.
-        Returns the number of rows and their first and last date per batch id.
+        Returns the number of deleted rows and their first and last date per batch id. A store that existed before keeps
+        its files: readers never see such rows there, and the result is empty.
         """
         ensure_checkpoint_dir(self.spark)
         live = self.uploads().select(F.col("id").alias("upload_id"))
         orphans = (self.raw_facts().join(live, "upload_id", "left_anti").groupBy("upload_id")
                    .agg(F.count(F.lit(1)).alias("n_removed"), F.min("date").alias("min_date"), F.max("date").alias("max_date"))
                    .checkpoint())
-        if self._owns_files:
-            for row in orphans.select("upload_id").toLocalIterator():
-                remove_path(self.spark, f"{self.facts_path}/upload_id={row.upload_id}")
+        if not self._owns_files:
+            return orphans.limit(0)
+        for row in orphans.select("upload_id").toLocalIterator():
+            remove_path(self.spark, f"{self.facts_path}/upload_id={row.upload_id}")
         return orphans
 
     def remove_batches(self, requests: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.operators import changes, complaints, general, ranking, scope
+from branchwise.operators import changes, complaints, forecast, general, ranking, scope
 from branchwise.catalogue import NOT_PRODUCT_RELATED, ORDER_ERROR_TYPE, QUALITY_TYPE
 from branchwise.plans.sql_common import IS_COMPLAINT, VIEW, clean, key_value, split_list
 from branchwise.sources.tables import Tables
@@ -113,6 +115,12 @@ def complaint_patterns(spark: SparkSession, root: str) -> DataFrame:
     return complaints.complaint_patterns(parsed(Tables(spark, root).view))
 
 
+def forecast_branch_complaints(spark: SparkSession, root: str, first=dt.date(2024, 1, 1), last=dt.date(2024, 11, 30), n_days: int = 28) -> DataFrame:
+    """Expected complaints of every standard branch on each of the days after the training period."""
+    t = Tables(spark, root)
+    return forecast.forecast_counts(complaint_rows(t.view), t.branch_list, first, last, n_days)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PARSED_SQL = f"""

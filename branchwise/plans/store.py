@@ -69,6 +69,12 @@ def arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.lag_quantiles(rows).select("level", "month", "upload_category", "n", "lag_p50", "lag_p90", "lag_p99")
 
 
+def report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How late and deleted batches changed each month's counts after its report was drawn."""
+    t = Tables(spark, root)
+    return arrivals.restatements(t.issues, t.uploads, t.batch_deletions)
+
+
 def orphan_issue_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of batches whose manifest row is gone, per batch id."""
     t = Tables(spark, root)
@@ -342,3 +348,14 @@ WITH r AS (SELECT date_trunc('month', i.date)::DATE AS month, u.category AS uplo
 SELECT 2 - bit_count(grouping(month, upload_category)) AS level, month, upload_category, count(*) AS n,
        quantile_disc(lag, 0.5) AS lag_p50, quantile_disc(lag, 0.9) AS lag_p90, quantile_disc(lag, 0.99) AS lag_p99
 FROM r GROUP BY ROLLUP (month, upload_category)"""
+
+REPORT_RESTATEMENTS_SQL = """
+WITH b AS (SELECT u.id, u.category, u.timestamp, min(d.requested_at) FILTER (WHERE d.requested_at >= u.timestamp) AS removed_at
+           FROM uploads u LEFT JOIN batch_deletions d ON d.upload_id = u.id GROUP BY ALL),
+r AS (SELECT date_trunc('month', date)::DATE AS month, category AS upload_category, branch, removed_at IS NULL AS now,
+             coalesce(timestamp <= drawn AND (removed_at IS NULL OR removed_at > drawn), false) AS reported
+      FROM (SELECT i.date, i.branch, b.*, date_trunc('month', i.date) + INTERVAL 1 MONTH + INTERVAL 10 DAY AS drawn
+            FROM issues i JOIN b ON i.upload_id = b.id))
+SELECT month, upload_category, branch, count(*) FILTER (WHERE reported) AS n_reported, count(*) FILTER (WHERE now AND NOT reported) AS n_added,
+       count(*) FILTER (WHERE reported AND NOT now) AS n_removed, count(*) FILTER (WHERE now) AS n_now
+FROM r GROUP BY ALL HAVING n_reported > 0 OR n_now > 0"""

@@ -24,13 +24,17 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, bom: bool = True) -> None:
-    """Write a folder of CSV part files with a header row, UTF-8, optionally with a byte-order mark."""
+def export_csv(df: DataFrame, path: str, bom: bool = True, partition_by: str | None = None) -> None:
+    """Write a folder of CSV part files with a header row, UTF-8, optionally with a byte-order mark.
+
+    With ``partition_by``, each value of that column (not the first one) gets a folder of its own.
+    """
     out = df
     if bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = out.write.mode("overwrite").options(**CSV_OPTIONS)
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

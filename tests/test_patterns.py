@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from branchwise.functions.text import NULL_LIKE_WORDS
 from branchwise.operators import changes, complaints, misspellings
 from branchwise.plans import complaints as complaint_jobs
+from branchwise.plans import corrections
 from branchwise.plans import general as general_jobs
+from branchwise.plans.feeds import VALIDATE_FEED_FILES_SQL
+from branchwise.sources.export import CSV_OPTIONS
 from branchwise.sources.tables import Tables, read_table
 from branchwise.streaming import causes, silences
 from branchwise.streaming.counts import read_issue_stream
@@ -173,3 +176,28 @@ def test_each_silence_is_raised_once(spark, arrivals, tmp_path):
             standing[key] += {"raised": 1, "withdrawn": -1, "corrected": 0}[r.change]
             assert standing[key] in (0, 1)
     assert {key for key, n in standing.items() if n} == {(r.branch, r.upload_category, r.last_date) for r in job.alerts.read().collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_is_about_as_good_as_the_mean_or_better(spark, folder):
+    root = data_dir(folder)
+    predicted = {(r.branch, r.date): r.predicted_n for r in complaint_jobs.forecast_branch_complaints(spark, root).collect()}
+    names = {r.name for r in Tables(spark, root).branch_list.collect()}
+    assert len(predicted) == 28 * len(names) and min(predicted.values()) >= 0
+    true, training = Counter(), Counter()
+    for r in complaint_jobs.complaint_rows(Tables(spark, root).view).select("branch", "date").collect():
+        true[r.branch, r.date] += 1
+        training[r.branch] += r.date <= dt.date(2024, 11, 30)
+    errors = [sum((guess(key) - true[key])**2 for key in predicted) for guess in (predicted.get, lambda key: training[key[0]] / 335)]
+    print(folder, errors)
+    assert errors[0] <= 1.05 * errors[1]
+
+
+def test_correction_sheets_are_written_by_uploader(spark, tmp_path):
+    root = data_dir("sf0.01")
+    found = corrections.feed_correction_sheets(spark, root, str(tmp_path / "out"))
+    sheets = spark.read.options(**CSV_OPTIONS).csv(str(tmp_path / "out/sheets"))
+    assert {r.uploader for r in sheets.select("uploader").distinct().collect()} == {r.uploader for r in found.select("uploader").distinct().collect()}
+    assert sheets.count() == found.select("file_id", "row_no").distinct().count()
+    refused = spark.read.options(**CSV_OPTIONS).csv(str(tmp_path / "out/refused"))
+    assert refused.count() == duckdb_rows(root, f"SELECT count(*) FROM ({VALIDATE_FEED_FILES_SQL}) WHERE NOT ok")[1][0][0]

@@ -7,32 +7,37 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The latest days of the training period weigh extra in a branch's level.
-RECENT_DAYS, RECENT_WEIGHT = 56, 0.25
 
-#: Rows of an average week that each weekday's share is smoothed with.
-WEEKDAY_PRIOR = 50.0
+def weekday_shares(rows: DataFrame, first: dt.date, last: dt.date) -> list[float]:
+    """How each weekday's mean count (from Monday) compares with that of all days from ``first`` to ``last``.
+
+    Weekdays also differ by chance, most of all when a few days hold most rows. Their differences are shrunk by the part of
+    them that the spread between days of one weekday explains, down to none.
+    """
+    length = (last - first).days + 1
+    days = [len(range((day - first.weekday()) % 7, length, 7)) for day in range(7)]
+    daily = rows.groupBy("date").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    found = {r.weekday: r for r in daily.groupBy(F.weekday("date").alias("weekday")).agg(F.sum("n").alias("n"), F.sum(F.col("n")**2).alias("squares")).collect()}
+    if not found or length < 21:
+        return [1.0] * 7
+    means = [found[day].n / days[day] if day in found else 0.0 for day in range(7)]
+    mean = sum(r.n for r in found.values()) / length
+    within = (sum(r.squares for r in found.values()) - sum(n * m**2 for n, m in zip(days, means))) / (length - 7)
+    between = sum(n * (m - mean)**2 for n, m in zip(days, means)) / 6
+    # By chance alone, both are equal on average; differences only count from twice that on.
+    real = max(0.0, 1 - 2 * within / between) if between else 0.0
+    return [1 + real * (m / mean - 1) for m in means]
 
 
 def forecast_counts(rows: DataFrame, branches: DataFrame, first: dt.date, last: dt.date, n_days: int) -> DataFrame:
     """``predicted_n`` rows for every distinct branch name on each of the ``n_days`` days after ``last``.
 
-    Learns from the rows dated ``first`` to ``last``. A branch's level is its mean per calendar day, drawn towards its recent mean. The
-    weekly pattern is that of all branches together, as single branches have too few rows for one of their own.
+    Learns from the rows dated ``first`` to ``last``: each branch's mean per calendar day, and the weekly pattern of all branches
+    together, as single branches have too few rows for one of their own.
     """
-    length = (last - first).days + 1
-    recent = min(RECENT_DAYS, length)
     used = rows.where(F.col("date").between(F.lit(first), F.lit(last)))
-    levels = used.groupBy("branch").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("date") > F.lit(last - dt.timedelta(recent))).alias("n_recent"))
-    level = (1 - RECENT_WEIGHT) * F.col("n") / length + RECENT_WEIGHT * F.col("n_recent") / recent
-
-    weekdays = used.groupBy(F.weekday("date").alias("weekday")).agg(F.count(F.lit(1)).alias("n"))
-    occurring = [len(range((day - first.weekday()) % 7, length, 7)) for day in range(7)]
-    per_day = F.col("n") / F.get(F.array(*map(F.lit, occurring)), F.col("weekday"))
-    mean = used.agg(F.count(F.lit(1)) / length).scalar()
-    shares = weekdays.select("weekday", ((per_day + WEEKDAY_PRIOR / 7) / (mean + WEEKDAY_PRIOR / 7)).alias("share"))
-
+    levels = used.groupBy("branch").agg((F.count(F.lit(1)) / ((last - first).days + 1)).alias("level"))
+    share = F.get(F.array(*map(F.lit, weekday_shares(used, first, last))), F.weekday("date"))
     days = F.explode(F.sequence(F.lit(last + dt.timedelta(1)), F.lit(last + dt.timedelta(n_days))))
     grid = branches.where("name is not null").select(F.col("name").alias("branch")).distinct().select("branch", days.alias("date"))
-    return (grid.join(levels, "branch", "left").join(shares, F.weekday("date") == F.col("weekday"), "left")
-            .select("branch", "date", (F.coalesce(level, F.lit(0.0)) * F.coalesce("share", F.lit(1.0))).alias("predicted_n")))
+    return grid.join(levels, "branch", "left").select("branch", "date", (F.coalesce("level", F.lit(0.0)) * share).alias("predicted_n"))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from branchwise.functions.text import NULL_LIKE_WORDS
-from branchwise.operators import changes, complaints, misspellings
+from branchwise.operators import changes, complaints, forecast, misspellings
 from branchwise.plans import complaints as complaint_jobs
 from branchwise.plans import corrections
 from branchwise.plans import general as general_jobs
@@ -179,7 +179,7 @@ def test_each_silence_is_raised_once(spark, arrivals, tmp_path):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_forecast_is_about_as_good_as_the_mean_or_better(spark, folder):
+def test_forecast_is_as_good_as_the_mean(spark, folder):
     root = data_dir(folder)
     predicted = {(r.branch, r.date): r.predicted_n for r in complaint_jobs.forecast_branch_complaints(spark, root).collect()}
     names = {r.name for r in Tables(spark, root).branch_list.collect()}
@@ -189,8 +189,21 @@ def test_forecast_is_about_as_good_as_the_mean_or_better(spark, folder):
         true[r.branch, r.date] += 1
         training[r.branch] += r.date <= dt.date(2024, 11, 30)
     errors = [sum((guess(key) - true[key])**2 for key in predicted) for guess in (predicted.get, lambda key: training[key[0]] / 335)]
-    print(folder, errors)
-    assert errors[0] <= 1.05 * errors[1]
+    assert errors[0] <= 1.02 * errors[1]
+
+
+def test_forecast_learns_a_real_weekly_pattern(spark):
+    """Four rows on Mondays, one on other days; the same number of rows without a pattern; and no rows at all."""
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 6, 30)
+    days = [first + dt.timedelta(k) for k in range(182)]
+    weekly = spark.createDataFrame([("A", day) for day in days for _ in range(1 + 3 * (day.weekday() == 0))], "branch string, date date")
+    branches = spark.createDataFrame([("A",), ("B",)], "name string")
+    predicted = {(r.branch, r.date): r.predicted_n for r in forecast.forecast_counts(weekly, branches, first, last, 7).collect()}
+    assert [predicted["A", last + dt.timedelta(k)] for k in range(1, 8)] == pytest.approx([4, 1, 1, 1, 1, 1, 1], rel=0.02)
+    assert {n for (branch, _), n in predicted.items() if branch == "B"} == {0}
+    one_day = spark.createDataFrame([("A", days[40])] * 500, "branch string, date date")
+    assert forecast.weekday_shares(one_day, first, last) == [1] * 7
+    assert forecast.forecast_counts(weekly.limit(0), branches, first, last, 7).agg({"predicted_n": "max"}).first()[0] == 0
 
 
 def test_correction_sheets_are_written_by_uploader(spark, tmp_path):

@@ -238,9 +238,11 @@ class IngestJob:
         finally:
             batch.unpersist()
 
-    def _run(self, batch: FeedBatch, stored_uploads: DataFrame | None, tag: str) -> None:
+    def _run(self, batch: FeedBatch, stored_uploads: DataFrame | None, tag: str, left_out: DataFrame | None = None) -> None:
         # Batches published by earlier runs; this run's own earlier attempt is redone in full.
         already = self.store.published_ids(except_run=tag).select(F.col("id").alias("file_id"))
+        if left_out is not None:
+            already = already.unionByName(left_out)
         rows = batch.ingest_rows().join(already, "file_id", "left_anti")
         facts = rows.select(F.col("row_no").cast("long").alias("id"), F.col("file_id").alias("upload_id"), "code",
                             "issues", "branch", "area_manager", "date", "report_type", "shift", "match_tier")

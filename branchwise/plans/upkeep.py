@@ -113,9 +113,9 @@ def correct_branch_mappings_in(store: IncidentStore, corrections: Mapping[str, s
                .select("upload_id", "id", F.col("branch").alias("old_branch"), F.col("fix.new_code").alias("code"),
                        F.col("fix.new_branch").alias("branch")).checkpoint())
     touched = store.raw_facts().join(changed.select("upload_id").distinct(), "upload_id", "left_semi")
-    # The files that this reads are replaced by the write, so the new rows are stored elsewhere first.
-    store.write_facts(with_fix(touched).withColumn("code", F.coalesce("fix.new_code", "code"))
-                      .withColumn("branch", F.coalesce("fix.new_branch", "branch")).checkpoint())
+    if not changed.isEmpty():
+        store.rewrite_facts(with_fix(touched).withColumn("code", F.coalesce("fix.new_code", "code"))
+                            .withColumn("branch", F.coalesce("fix.new_branch", "branch")))
     return changed.drop("upload_id")
 
 

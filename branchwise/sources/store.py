@@ -10,6 +10,10 @@ Layout below a store folder:
   manifest, so a half-written batch stays invisible. A retried run rewrites its own folder.
 - ``removed/run=<tag>/`` records removals. Each names the run that had published the batch, so a batch
   that a later run imports again is visible again.
+- ``replaced/`` names publications together with the one that takes their place. It is written first and counts
+  from the moment that the new manifest row exists, so readers see the old batch or the new one, never both or neither.
+- ``rewrites/run=<tag>/`` holds changed rows of stored batches while their fact folders are written again. Until that
+  is done, which an empty folder of the same name below ``rewritten/`` tells, readers take those batches from here.
 
 Removal drops the batch from every report at once through ``removed``; then, where this store
 object created the store itself, it deletes the batch's fact folder and rewrites the manifest runs
@@ -18,6 +22,7 @@ that listed it.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +42,7 @@ MANIFEST_SCHEMA = (
     "submission_date DATE, source_path STRING, id BIGINT"
 )
 REMOVED_SCHEMA = "requested_at TIMESTAMP_NTZ, upload_id BIGINT, published_run STRING"
+REPLACED_SCHEMA = "upload_id BIGINT, published_run STRING, by_id BIGINT, by_run STRING"
 RUN_COLUMN = "run STRING"
 
 
@@ -70,6 +76,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create an empty folder on the cluster file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a path (recursively) on the cluster file system."""
     hpath, fs = _hadoop_path(spark, path)
@@ -97,13 +109,30 @@ class IncidentStore:
     def removed_path(self) -> str:
         return f"{self.root}/removed"
 
+    @property
+    def replaced_path(self) -> str:
+        return f"{self.root}/replaced"
+
+    @property
+    def rewrites_path(self) -> str:
+        return f"{self.root}/rewrites"
+
+    @property
+    def rewritten_path(self) -> str:
+        return f"{self.root}/rewritten"
+
     def _read(self, path: str, schema: str) -> DataFrame:
         if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
     def raw_facts(self) -> DataFrame:
-        return self._read(self.facts_path, FACT_SCHEMA)
+        """All fact rows; batches whose rewrite was stopped come from the complete new rows."""
+        facts = self._read(self.facts_path, FACT_SCHEMA)
+        for path in self._unfinished_rewrites():
+            new = self.spark.read.schema(FACT_SCHEMA).parquet(path)
+            facts = facts.join(new.select("upload_id").distinct(), "upload_id", "left_anti").select(*facts.columns).unionByName(new)
+        return facts
 
     def _runs(self, path: str, schema: str) -> DataFrame:
         """Rows of every run folder below ``path``, with the run tag."""
@@ -125,8 +154,29 @@ class IncidentStore:
         if except_run is not None:
             runs = runs.where(F.col("run") != except_run)
         gone = self.removed().select(F.col("upload_id").alias("id"), F.col("published_run").alias("run"))
+        if path_exists(self.spark, self.replaced_path):
+            gone = gone.unionByName(self._replaced_in(runs))
         return runs.join(gone, ["id", "run"], "left_anti")
 
+    def _replaced_in(self, runs: DataFrame) -> DataFrame:
+        """Publications (``id``, ``run``) whose place another one in ``runs`` has taken."""
+        known = runs.select(F.col("id").alias("by_id"), F.col("run").alias("by_run"))
+        return (self._read(self.replaced_path, REPLACED_SCHEMA).join(known, ["by_id", "by_run"], "left_semi")
+                .select(F.col("upload_id").alias("id"), F.col("published_run").alias("run")))
+
+    def announce_replacements(self, pairs: DataFrame) -> None:
+        """Name publications and those that take their place (``REPLACED_SCHEMA``); call before publishing the new ones."""
+        names = [c.split(" ")[0] for c in REPLACED_SCHEMA.split(", ")]
+        pairs.select(*names).write.mode("append").parquet(self.replaced_path)
+
+    def clear_replaced(self) -> None:
+        """Record batches that others have replaced as removed and, where this object created the store, delete them."""
+        if path_exists(self.spark, self.replaced_path):
+            done = self.removed().select(F.col("upload_id").alias("id"), F.col("published_run").alias("run"))
+            ensure_checkpoint_dir(self.spark)
+            self._remove(self._replaced_in(self.manifest_runs()).distinct().join(done, ["id", "run"], "left_anti").select(
+                F.localtimestamp().alias("requested_at"), F.col("id").alias("upload_id"), F.col("run").alias("published_run")).checkpoint())
+
     def uploads(self, except_run: str | None = None) -> DataFrame:
         """Manifest rows of live batches (a batch published by two runs counts once)."""
         return self.live_runs(except_run).dropDuplicates(["id"]).select(*UPLOAD_COLUMNS)
@@ -153,6 +203,25 @@ class IncidentStore:
         out = facts.select(*names).hint("rebalance", "upload_id")
         self._write_partitioned(out, self.facts_path, "upload_id")
 
+    def _unfinished_rewrites(self) -> list[str]:
+        """Complete sets of changed rows that may not have reached the fact folders yet, oldest first."""
+        finished = set(list_subdirs(self.spark, self.rewritten_path))
+        return [f"{self.rewrites_path}/{name}" for name in sorted(list_subdirs(self.spark, self.rewrites_path))
+                if name not in finished and path_exists(self.spark, f"{self.rewrites_path}/{name}/_SUCCESS")]
+
+    def rewrite_facts(self, facts: DataFrame) -> None:
+        """Put ``facts`` in the place of all stored rows of their batches.
+
+        The new rows are stored aside first. From then on readers see them, also if the job stops while it replaces the
+        fact folders; the next rewrite then finishes that work.
+        """
+        pending = f"{self.rewrites_path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        facts.select(*[c.split(" ")[0] for c in FACT_SCHEMA.split(", ")]).write.parquet(pending)
+        for path in self._unfinished_rewrites():
+            self.write_facts(self.spark.read.schema(FACT_SCHEMA).parquet(path))
+            make_dir(self.spark, path.replace(self.rewrites_path, self.rewritten_path))
+        remove_path(self.spark, pending)
+
     def write_manifest(self, uploads: DataFrame, run: str) -> None:
         """Publish the manifest rows of one run; call only after the batches' facts are stored."""
         names = [c.split(" ")[0] for c in MANIFEST_SCHEMA.split(", ")]
@@ -191,8 +260,12 @@ class IncidentStore:
         """
         wanted = requests.groupBy("upload_id").agg(F.min("requested_at").alias("requested_at"))
         live = self.live_runs().select(F.col("id").alias("upload_id"), F.col("run").alias("published_run")).distinct()
+        self.clear_replaced()
         ensure_checkpoint_dir(self.spark)
-        removals = wanted.join(live, "upload_id").checkpoint()
+        return self._remove(wanted.join(live, "upload_id").checkpoint())
+
+    def _remove(self, removals: DataFrame) -> DataFrame:
+        """Hide publications (``REMOVED_SCHEMA``), then delete their files where this object created the store."""
         wanted = removals.select("upload_id").distinct()
         tag = uuid.uuid4().hex
         removals.select("requested_at", "upload_id", "published_run").write.mode("overwrite").parquet(f"{self.removed_path}/run={tag}")

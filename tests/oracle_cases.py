@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from branchwise.plans import branches, closures, compare, complaints, compliance, corrections, feeds, follow_up, general, scores, selections, store, upkeep
+from branchwise.plans import branches, closures, compare, complaints, compliance, corrections, feeds, follow_up, general, resends, scores, selections, store, upkeep
 from branchwise.streaming import causes, silences
 from branchwise.streaming import counts as stream_counts
 from branchwise.streaming import ingest as stream_ingest
@@ -98,6 +98,7 @@ CASES = {
     "arrival_lag_quantiles": (store.arrival_lag_quantiles, store.ARRIVAL_LAG_QUANTILES_SQL),
     "stream_complaints_after_missed_tasks": (causes.stream_complaints_after_missed_tasks, causes.STREAM_COMPLAINTS_AFTER_MISSED_TASKS_SQL),
     "stream_silent_branches": (silences.stream_silent_branches, silences.STREAM_SILENT_BRANCHES_SQL),
+    "replace_resent_workbooks": (resends.replace_resent_workbooks, resends.REPLACE_RESENT_WORKBOOKS_SQL),
     "report_restatements": (store.report_restatements, store.REPORT_RESTATEMENTS_SQL),
     "feed_correction_sheets": (corrections.feed_correction_sheets, corrections.FEED_CORRECTION_SHEETS_SQL),
 }

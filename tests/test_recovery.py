@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.dates import parse_feed_date
 from branchwise.operators.graph import connected_components
 from branchwise.operators.ranking import number_rows
-from branchwise.plans import branches, feeds, store, upkeep
+from branchwise.plans import branches, feeds, resends, store, upkeep
 from branchwise.plans.feeds import FeedBatch
 from branchwise.sources.tables import Tables
 from tests.conftest import data_dir
@@ -128,3 +128,66 @@ def test_only_batches_with_equal_rows_are_retired(spark):
     found = {r.id: (r.kept_id, r.retired, r.n_rows) for r in upkeep.retire_resent_batches_in(s).collect()}
     assert found == {1: (1, False, 2), 2: (1, True, 2), 3: (3, False, 2), 4: (4, False, 0), 5: (4, True, 0)}
     assert {r.id for r in s.uploads().collect()} == {1, 3, 4}
+
+
+def _stored_twice(spark, folder):
+    """A store that holds one accepted workbook of the incoming ones under another id, with a row of its own. Made up for the test."""
+    t = Tables(spark, data_dir("sf0.001"))
+    batch = FeedBatch(t.feed_files, t.feed_cells, t.branch_list)
+    file_id = feeds.ingest_rows(spark, data_dir("sf0.001")).agg(F.min("file_id")).first()[0]
+    uploads = (t.feed_files.where(F.col("file_id") == file_id).join(batch.validated.select("file_id", F.col("file_type").alias("known_type")), "file_id")
+               .selectExpr("filename", "uploader", "received_at as timestamp", "upper(known_type) || ' ' as file_type", "' ' || category as category",
+                           "import_from as submission_date", "'old' as source_path", "7L as id"))
+    issues = spark.createDataFrame([(1, 7, "old")], "id long, upload_id long, issues string").selectExpr(
+        "id", "upload_id", "'' code", "issues", "'' branch", "'' area_manager", "date'2024-01-01' date", "'' report_type", "'' shift")
+    job = resends.ResendJob(spark, folder)
+    job.store.load_tables(issues, uploads)
+    return job, batch, file_id
+
+
+def _seen(job) -> set[int]:
+    return {r.upload_id for r in job.store.view().select("upload_id").distinct().collect()}
+
+
+@pytest.mark.parametrize("stop_at", ["write_manifest", "clear_replaced"])
+def test_a_resent_workbook_replaces_its_batch_also_after_a_stop(spark, stop_at):
+    job, batch, file_id = _stored_twice(spark, tempfile.mkdtemp(prefix="resent-") + "/store")
+    assert _seen(job) == {7}
+
+    def stopped(*_):
+        raise InterruptedError
+    whole, job.store.__dict__[stop_at] = getattr(job.store, stop_at), stopped
+    with pytest.raises(InterruptedError):
+        job.replace(batch)
+    assert (7 in _seen(job), file_id in _seen(job)) == ((True, False) if stop_at == "write_manifest" else (False, True))
+    job.store.__dict__[stop_at] = whole
+    first = {r.file_id: r for r in job.replace(batch).collect()}
+    if stop_at == "write_manifest":
+        assert (first[file_id].action, first[file_id].n_removed) == ("replaced", 1)
+    seen, rows = _seen(job), job.store.view().count()
+    assert 7 not in seen and file_id in seen
+    assert not job.store.raw_facts().where("upload_id = 7").count()
+    again = job.replace(batch).collect()
+    assert (_seen(job), job.store.view().count()) == (seen, rows)
+    assert {r.action for r in again} <= {"refused", "superseded", "added"}
+    # A store that is opened again, and a removal, bring nothing back.
+    job.store.remove_batches(spark.createDataFrame([(file_id,)], "upload_id long").withColumn("requested_at", F.localtimestamp()))
+    assert _seen(resends.ResendJob(spark, job.store.root)) == seen - {file_id}
+
+
+def test_corrected_rows_are_seen_although_the_write_stopped(spark):
+    s = store.import_store(spark, data_dir("odd"), tempfile.mkdtemp(prefix="rewrite-") + "/s")
+    branch_list, rows = Tables(spark, data_dir("odd")).branch_list, s.raw_facts().count()
+
+    def stopped(*_):
+        raise InterruptedError
+    whole, s.write_facts = s.write_facts, stopped
+    with pytest.raises(InterruptedError):
+        upkeep.correct_branch_mappings_in(s, upkeep.CORRECTIONS, branch_list)
+    fixed = s.raw_facts().groupBy("branch").count().collect()
+    assert s.raw_facts().count() == rows
+    s.write_facts = whole
+    assert not upkeep.correct_branch_mappings_in(s, upkeep.CORRECTIONS, branch_list).collect()
+    s.rewrite_facts(s.raw_facts().where("upload_id = 1"))
+    assert not s._unfinished_rewrites()
+    assert sorted(s.raw_facts().groupBy("branch").count().collect(), key=str) == sorted(fixed, key=str)

@@ -27,7 +27,7 @@ from branchwise.llm.documents import read_documents
 #: Benchmark items handled in one pass over the documents; larger benchmarks take several passes.
 BLOCK_ITEMS = 5000
 
-#: Items below the first length are too common to tell anything; below the second they have to match exactly.
+#: Defaults: items below the first length are too common to tell anything; below the second they have to match exactly.
 LEAST_WORDS, LEAST_EDITED_WORDS = 4, 8
 
 WALKS, SAMPLES, SAMPLED_POSITIONS = 8, 12, 3
@@ -40,6 +40,7 @@ class Items(NamedTuple):
     words: list[np.ndarray]
     edits: list[int]
     pairs: np.ndarray
+    least_edited: int
 
 
 def text_words(text: str) -> np.ndarray:
@@ -49,16 +50,16 @@ def text_words(text: str) -> np.ndarray:
     return Hasher(data)(words.starts, words.ends)
 
 
-def prepare_items(rows: list[tuple[int, str | None]], edit_percent: int) -> Items:
+def prepare_items(rows: list[tuple[int, str | None]], edit_percent: int, least_words: int, least_edited_words: int) -> Items:
     ids, words, edits = [], [], []
     for item, text in rows:
         found = text_words(text or "")
-        if len(found) >= LEAST_WORDS:
+        if len(found) >= max(1, least_words):
             ids.append(item)
             words.append(found)
-            edits.append(len(found) * edit_percent // 100 if len(found) >= LEAST_EDITED_WORDS else 0)
+            edits.append(len(found) * edit_percent // 100 if len(found) >= least_edited_words else 0)
     pairs = [windows(w, np.array([0, len(w)]), 2)[0][:len(w) - 1] for w in words]
-    return Items(ids, words, edits, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64))
+    return Items(ids, words, edits, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64), max(2, least_edited_words))
 
 
 def embed(words: np.ndarray, walk: int) -> np.ndarray:
@@ -106,30 +107,45 @@ def edit_distances(item: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.
     return row.min(axis=1), row.argmin(axis=1)
 
 
-def window_length(words: int) -> int:
-    """Length of the windows compared with an item: the item's own, rounded down to one of a few steps."""
-    length = LEAST_EDITED_WORDS
-    while length * 5 // 4 <= words:
-        length = length * 5 // 4
+def window_length(words: int, least: int) -> int:
+    """Length of the windows compared with an item: the item's own, rounded down to one of a few steps from ``least``."""
+    length = least
+    while max(length + 1, length * 5 // 4) <= words:
+        length = max(length + 1, length * 5 // 4)
     return length
 
 
+class SortedKeys:
+    """Hashes with an owner each, looked up by binary search."""
+
+    def __init__(self, keys: np.ndarray, owners: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.owners = keys[order], owners[order]
+
+    def owners_of(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a position in ``wanted`` and an owner of the same hash, by position."""
+        low, high = np.searchsorted(self.keys, wanted), np.searchsorted(self.keys, wanted, "right")
+        hits = np.flatnonzero(high > low)
+        counts = (high - low)[hits]
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(hits, counts), self.owners[np.repeat(low[hits], counts) + within]
+
+
 class Finder:
     """Finds the items of one block in slices of documents."""
 
     def __init__(self, items: Items):
         self.items = items
-        self.exact, self.edited = defaultdict(list), defaultdict(list)
+        exact, self.edited = defaultdict(list), defaultdict(list)
         for index, words in enumerate(items.words):
-            if len(words) < LEAST_EDITED_WORDS:
-                self.exact[len(words)].append(index)
+            if len(words) < items.least_edited:
+                exact[len(words)].append(index)
             else:
-                self.edited[window_length(len(words))].append(index)
-        self.buckets = {}
-        for length, own in self.edited.items():
-            keys = bucket_keys(np.stack([items.words[k][:length] for k in own])).ravel()
-            order = np.argsort(keys)
-            self.buckets[length] = keys[order], np.repeat(own, WALKS * SAMPLES)[order]
+                self.edited[window_length(len(words), items.least_edited)].append(index)
+        self.exact = {n: SortedKeys(np.array([windows(items.words[k], np.array([0, n]), n)[0][0] for k in own]), np.array(own))
+                      for n, own in exact.items()}
+        self.buckets = {n: SortedKeys(bucket_keys(np.stack([items.words[k][:n] for k in own])).ravel(), np.repeat(own, WALKS * SAMPLES))
+                        for n, own in self.edited.items()}
         if self.edited:
             # A window of L words is covered by ceil(L / span) stretches of the shortest length; one holds its share of pairs.
             self.span = min(self.edited)
@@ -159,10 +175,13 @@ class Finder:
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for length, own in self.exact.items():
             runs, whole = windows(hashes, words.rows, length)
-            for index in own:
-                wanted = windows(self.items.words[index], np.array([0, length]), length)[0][0]
-                for start in np.flatnonzero(whole & (runs == wanted))[::-1]:
-                    best[int(rows[start]), index] = (0, int(start - words.rows[rows[start]]))
+            starts = np.flatnonzero(whole)
+            at, owners = own.owners_of(runs[starts])
+            starts = starts[at]
+            # Starts rise, so the first of each row and item is its first occurrence.
+            for k in np.unique(rows[starts] * len(self.items.ids) + owners, return_index=True)[1]:
+                row = int(rows[starts[k]])
+                best[row, int(owners[k])] = (0, int(starts[k] - words.rows[row]))
         if self.edited:
             padded = np.concatenate((hashes, np.zeros(2 * max(map(len, self.items.words)), np.uint64)))
             for length, starts in self.candidates(hashes, words.rows).items():
@@ -177,12 +196,8 @@ class Finder:
         around = starts[:, None] + np.arange(length)
         inside = around < bounds[rows[starts] + 1][:, None]
         keys = bucket_keys(np.where(inside, padded[around], 0)).ravel()
-        known, owners = self.buckets[length]
-        low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
-        hits = np.flatnonzero(high > low)
-        counts = (high - low)[hits]
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        pairs = np.unique(np.stack((np.repeat(starts[hits // (WALKS * SAMPLES)], counts), owners[np.repeat(low[hits], counts) + within]), axis=1), axis=0)
+        at, owners = self.buckets[length].owners_of(keys)
+        pairs = np.unique(np.stack((starts[at // (WALKS * SAMPLES)], owners), axis=1), axis=0)
         for index in np.unique(pairs[:, 1]):
             item, edits = self.items.words[index], self.items.edits[index]
             own = pairs[pairs[:, 1] == index, 0]
@@ -196,28 +211,29 @@ class Finder:
                 best[row, int(index)] = min(found, best.get((row, int(index)), found))
 
 
-def item_finders(benchmark: DataFrame, edit_percent: int) -> Iterator[Broadcast]:
+def item_finders(benchmark: DataFrame, edit_percent: int, least_words: int = LEAST_WORDS, least_edited_words: int = LEAST_EDITED_WORDS) -> Iterator[Broadcast]:
     """Finders for all benchmark items, in blocks of ``BLOCK_ITEMS`` items on average."""
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        items = prepare_items([(r[0], r[1]) for r in rows], edit_percent)
+        items = prepare_items([(r[0], r[1]) for r in rows], edit_percent, least_words, least_edited_words)
         if items.ids:
             yield benchmark.sparkSession.sparkContext.broadcast(Finder(items))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    edit_percent: int = 15) -> DataFrame:
+                    edit_percent: int = 15, least_words: int = LEAST_WORDS, least_edited_words: int = LEAST_EDITED_WORDS) -> DataFrame:
     """Benchmark items found in documents.
 
     Returns one row for each row of ``documents`` and item that it holds within ``edit_percent`` percent of
     the item's words in edits: the document's id, ``item_id``, ``first_word`` (from 0) and ``edits`` of the
-    closest occurrence. NULL and empty texts, and items with fewer than ``LEAST_WORDS`` words, match nothing.
+    closest occurrence. NULL and empty texts match nothing. Items with fewer than ``least_words`` words are left out, with 1
+    none is; those with fewer than ``least_edited_words`` have to occur word for word. Repeated rows each have their own.
     Each block of benchmark items takes its own pass over the documents.
     """
     schema = f"{id_column} {documents.select(id_column).schema[0].dataType.simpleString()}, item_id long, first_word long, edits long"
     found = documents.sparkSession.createDataFrame([], schema)
-    for shared in item_finders(benchmark, edit_percent):
+    for shared in item_finders(benchmark, edit_percent, least_words, least_edited_words):
 
         def run(batches, shared=shared):
             for batch in batches:
@@ -233,9 +249,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str =
     return found
 
 
-def drop_leaking(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", edit_percent: int = 15) -> DataFrame:
-    """The rows whose text holds no benchmark item, with their columns unchanged."""
-    for shared in item_finders(benchmark, edit_percent):
+def drop_leaking(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", edit_percent: int = 15,
+                 least_words: int = LEAST_WORDS, least_edited_words: int = LEAST_EDITED_WORDS) -> DataFrame:
+    """The rows whose text holds no benchmark item (as in ``benchmark_leaks``), with their columns unchanged."""
+    for shared in item_finders(benchmark, edit_percent, least_words, least_edited_words):
 
         def run(batches, shared=shared):
             for batch in batches:

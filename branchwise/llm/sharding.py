@@ -65,7 +65,7 @@ def shard_of(key: Column, layout: list[Shard]) -> Column:
 
 
 def number_within(rows: DataFrame, group: str, order: list[str], name: str = "slot") -> DataFrame:
-    """Number the rows of each group from 0 without gaps.
+    """Number the rows of each group from 0 without gaps; rows without a group form one of their own.
 
     Rows are numbered within the input partition they come from and moved up by the group's rows in
     earlier partitions, so a group of any size is spread over many tasks.
@@ -73,10 +73,10 @@ def number_within(rows: DataFrame, group: str, order: list[str], name: str = "sl
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = rows.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = counts.selectExpr("_part", group, f"sum(_n) over (partition by {group} order by _part) - _n as _before")
+    earlier = counts.selectExpr("_part as _from", f"{group} as _group", f"sum(_n) over (partition by {group} order by _part) - _n as _before")
     numbered = rows.selectExpr("*", f"row_number() over (partition by _part, {group} order by {', '.join(order)}) - 1 as _row")
-    return (numbered.join(earlier, ["_part", group]).withColumn(name, F.col("_before") + F.col("_row"))
-            .drop("_part", "_before", "_row"))
+    return (numbered.join(earlier, F.expr(f"_part = _from and {group} <=> _group")).withColumn(name, F.col("_before") + F.col("_row"))
+            .drop("_part", "_before", "_row", "_from", "_group"))
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import itertools
 import math
@@ -11,6 +12,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from branchwise.llm import (
     toxicity,
 )
 from branchwise.llm.documents import read_documents
+from branchwise.sources.workspace import shared_root
 from tests.conftest import data_dir
 
 PROSE = ("the quick brown fox jumps over the lazy dog while seven grey geese fly south across a quiet lake and "
@@ -207,6 +210,17 @@ def test_different_texts_with_one_id_all_stay(spark):
     assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
 
 
+def test_language_model_stores_each_chunk_apart(spark):
+    earlier = set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/branchwise/language-model-*"))
+    rows = spark.range(0, 5, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('wort ', 700000)").alias("text"))
+    found = language_model.score_texts(rows, F.lit(True)).collect()
+    assert {(r.n_tokens, r.n_known, r.train_tokens) for r in found} == {(700_001, 700_001, 3_500_005)} and len(found) == 5
+    folder, = set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/branchwise/language-model-*")) - earlier
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)]
+    chunks = [m for m in files if "tokens" in m.schema.to_arrow_schema().names]
+    assert [m.row_group(k).num_rows for m in chunks for k in range(m.num_row_groups)] == [1, 1, 1]
+
+
 def test_language_model_context_stays_within_its_text():
     classes, bounds = np.array([3, 9, 9, 4, 9, 9, 5, 9]), np.array([0, 4, 7, 8])
     assert language_model._contexts(classes, bounds, end=0, shared=9).tolist() == [0, 3, 3, 3, 0, 0, 0, 0]

@@ -2,7 +2,8 @@
 
 Cut a text into one piece more than it may have slips: at least one piece then occurs unchanged in the other text,
 moved by no more places than there are slips. So pieces are joined instead of texts. A text of any length has
-few pieces, and only texts that share one are compared.
+few pieces, and only texts that share one are compared. Short pieces are shared by many texts, so short texts travel
+with their pieces and are compared where they meet: only pairs that are close are kept. Long texts travel as hashes.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 MOST_SLIPS, CHARACTERS_PER_SLIP = 2, 5
 
+#: Texts of at most so many characters are compared as soon as they share a piece.
+SHORT = 60
+
 
 def _slips(length: Column) -> Column:
     """How many slips a text of some length may have."""
@@ -25,14 +29,8 @@ def _piece(text: Column, length: Column, number: Column, moved: Column) -> Colum
     return F.when(inside, F.xxhash64(length, number, F.substring(text, start + moved + 1, end - start)))
 
 
-def misspelt_texts(counts: DataFrame) -> DataFrame:
-    """For each text with a likely correct spelling: that spelling, both frequencies, and their distance.
-
-    ``counts`` has each ``issue`` once with its ``frequency``. The distance is the number of characters to insert, delete or
-    replace, at most two and one for every five characters of the text. A likely spelling is strictly more
-    frequent; the nearest one is suggested, then the most frequent, then the smallest.
-    """
-    texts = counts.select("issue", "frequency", F.md5(F.col("issue").cast("binary")).alias("key"), F.length("issue").alias("length"))
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Keys of texts and of more frequent ones that may be their correct spelling; of short texts, only those that are."""
     slips = F.sequence(F.lit(0), _slips(F.col("length")))
     misspelt = texts.where(F.col("length") >= CHARACTERS_PER_SLIP).select(
         F.col("key").alias("misspelt"), F.col("frequency").alias("rarer"),
@@ -49,8 +47,23 @@ def misspelt_texts(counts: DataFrame) -> DataFrame:
     correct = texts.where("frequency > 1").select(
         F.col("key").alias("correct"), F.col("frequency").alias("more_frequent"),
         F.explode(F.array_compact(F.array_distinct(F.flatten(F.transform(lengths, pieces_at))))).alias("piece"))
-    pairs = misspelt.join(correct, "piece").where("rarer < more_frequent").select("misspelt", "correct").distinct()
+    # Only keys of short texts begin with this sign, which adds nothing to their distance.
+    both_short = F.col("misspelt").startswith("=") & F.col("correct").startswith("=")
+    close = F.levenshtein("misspelt", "correct", MOST_SLIPS).between(1, _slips(F.length("misspelt") - 1))
+    return (misspelt.join(correct, "piece").where(F.col("rarer") < F.col("more_frequent")).where(F.when(both_short, close).otherwise(True))
+            .select("misspelt", "correct").distinct())
 
+
+def misspelt_texts(counts: DataFrame) -> DataFrame:
+    """For each text with a likely correct spelling: that spelling, both frequencies, and their distance.
+
+    ``counts`` has each ``issue`` once with its ``frequency``. The distance is the number of characters to insert, delete or
+    replace, at most two and one for every five characters of the text. A likely spelling is strictly more
+    frequent; the nearest one is suggested, then the most frequent, then the smallest.
+    """
+    texts = counts.select("issue", "frequency", F.length("issue").alias("length"),
+                          F.when(F.length("issue") <= SHORT, F.concat(F.lit("="), "issue")).otherwise(F.md5(F.col("issue").cast("binary"))).alias("key"))
+    pairs = candidate_pairs(texts)
     suggestions = texts.select(F.col("key").alias("correct"), F.col("issue").alias("suggestion"), F.col("frequency").alias("suggestion_frequency"))
     compared = (pairs.join(suggestions, "correct").join(texts.withColumnRenamed("key", "misspelt"), "misspelt")
                 .withColumn("distance", F.levenshtein("issue", "suggestion", MOST_SLIPS))

@@ -99,6 +99,13 @@ def test_no_misspelling_is_missed(spark):
     assert all(counts[r.issue] == r.frequency for r in found)
 
 
+def test_short_texts_that_only_share_words_are_no_candidates(spark):
+    words = ["drain", "sauce", "bread", "smell", "floor", "queue", "stack", "tray"]
+    rows = [(f"{a} {b}", 1 + (a < b), len(f"{a} {b}"), f"={a} {b}") for a in words for b in words] + [("drain sauca", 1, 11, "=drain sauca")]
+    texts = spark.createDataFrame(rows, "issue string, frequency long, length int, key string")
+    assert [tuple(r) for r in misspellings.candidate_pairs(texts).collect()] == [("=drain sauca", "=drain sauce")]
+
+
 def cost_of(series, starts):
     total = 3 * np.var(series) * math.log(len(series)) * len(starts)
     return total + sum(((part - part.mean())**2).sum() for part in np.split(series, starts[1:]))

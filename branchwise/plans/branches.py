@@ -16,6 +16,7 @@ from branchwise.plans.feeds import FeedBatch
 from branchwise.plans.compliance import TASK_COMPLIANCE_SQL
 from branchwise.plans import sql_common as sql
 from branchwise.sources.tables import Tables
+from branchwise.sources.workspace import ensure_checkpoint_dir
 
 
 def _node_id(kind, text):
@@ -70,14 +71,19 @@ def suggest_branches(resolved: DataFrame, unmapped: DataFrame, branch_list: Data
     then an aggregation per (spelling, branch). Every branch is a candidate; the best score wins,
     ties by branch name.
 
-    ``resolved`` has ``(raw_branch, branch)`` of mapped rows, ``unmapped`` has ``(raw_branch, n_rows)``.
+    ``resolved`` has ``(raw_branch, branch)`` of mapped rows, or each such pair with its number of rows ``n_rows``;
+    ``unmapped`` has ``(raw_branch, n_rows)``.
     """
+    if "n_rows" not in resolved.columns:
+        resolved = resolved.withColumn("n_rows", F.lit(1).cast("long"))
     names = branch_list.select(F.col("name").alias("raw_branch"), F.col("name").alias("branch"))
     codes = branch_list.select(F.col("code").alias("raw_branch"), F.col("name").alias("branch"))
-    learned = (resolved.select("raw_branch", "branch").where(F.col("raw_branch").isNotNull())
-               .unionByName(names).unionByName(codes))
-    tf = (learned.select("branch", F.explode(_features("raw_branch")).alias("g"))
-          .groupBy("branch", "g").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    # Rows are far more than spellings, so they are counted before spellings are cut into features.
+    learned = (resolved.select("raw_branch", "branch", "n_rows").where(F.col("raw_branch").isNotNull())
+               .unionByName(names.unionByName(codes).withColumn("n_rows", F.lit(1).cast("long")))
+               .groupBy("raw_branch", "branch").agg(F.sum("n_rows").alias("n_rows")))
+    tf = (learned.select("branch", "n_rows", F.explode(_features("raw_branch")).alias("g"))
+          .groupBy("branch", "g").agg(F.sum("n_rows").cast("double").alias("tf")))
     # The standard branch list is a small fixed dimension; its size is one number.
     n_branches = branch_list.select(F.countDistinct("name")).first()[0]
     idf = (tf.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
@@ -107,14 +113,16 @@ def suggest_branch_for_unmapped(spark: SparkSession, root: str) -> DataFrame:
     in the workbooks, plus stored branch texts that are not standard names.
     """
     t = Tables(spark, root)
-    resolved = FeedBatch.from_tables(spark, root).resolved_rows()
-    mapped = resolved.where(F.col("match_tier").isNotNull())
-    standard = t.branch_list.select(F.col("name").alias("branch"))
-    stored_mapped = t.issues.join(standard, "branch", "left_semi").select(F.col("branch").alias("raw_branch"), "branch")
-    stored_unmapped = t.issues.join(standard, "branch", "left_anti").select(F.col("branch").alias("raw_branch"))
-    feed_unmapped = resolved.where(F.col("match_tier").isNull()).select("raw_branch")
-    unmapped = (feed_unmapped.unionByName(stored_unmapped).groupBy("raw_branch").agg(F.count(F.lit(1)).alias("n_rows")))
-    return suggest_branches(mapped.select("raw_branch", "branch").unionByName(stored_mapped), unmapped, t.branch_list)
+    ensure_checkpoint_dir(spark)
+    is_mapped, n_rows = F.col("match_tier").isNotNull().alias("mapped"), F.count(F.lit(1)).alias("n_rows")
+    incoming = FeedBatch.from_tables(spark, root).resolved_rows().groupBy("raw_branch", "branch", is_mapped).agg(n_rows)
+    standard = t.branch_list.select(F.col("name").alias("branch")).distinct().withColumn("listed", F.lit(True))
+    stored = (t.issues.groupBy("branch").agg(n_rows).join(standard, "branch", "left")
+              .select(F.col("branch").alias("raw_branch"), "branch", F.col("listed").isNotNull().alias("mapped"), "n_rows"))
+    # One row per spelling and branch, kept because both sides read it several times.
+    spellings = incoming.unionByName(stored).checkpoint()
+    unmapped = spellings.where(~F.col("mapped")).groupBy("raw_branch").agg(F.sum("n_rows").alias("n_rows"))
+    return suggest_branches(spellings.where("mapped"), unmapped, t.branch_list)
 
 
 def branch_scorecard(spark: SparkSession, root: str, start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31)) -> DataFrame:

@@ -97,6 +97,18 @@ def test_spellings_without_a_likely_branch_are_returned(spark):
     assert found == {"مطعم": None, "air port": "Airport"}
 
 
+def test_counted_spellings_teach_as_much_as_their_rows(spark):
+    standard = spark.createDataFrame([("AA01", "Airport"), ("BB02", "Harbour")], "code string, name string")
+    rows = [("port 1", "Airport")] * 2 + [("port 2", "Harbour")] * 9
+    unmapped = spark.createDataFrame([("port", 1)], "raw_branch string, n_rows long")
+    resolved = spark.createDataFrame(rows, "raw_branch string, branch string")
+    counted = resolved.groupBy("raw_branch", "branch").agg(F.count(F.lit(1)).alias("n_rows"))
+    one_by_one, together = (branches.suggest_branches(r, unmapped, standard).first() for r in (resolved, counted))
+    once = branches.suggest_branches(resolved.distinct(), unmapped, standard).first()
+    assert together == one_by_one
+    assert together.score != once.score
+
+
 def test_store_upkeep_changes_nothing_the_second_time(spark):
     root = data_dir("odd")
     s = store.import_store(spark, root, tempfile.mkdtemp(prefix="upkeep-") + "/s")

@@ -100,6 +100,16 @@ def test_batch_removal_is_idempotent(spark):
     for bid in gone:
         assert not os.path.exists(f"{store_root}/facts/upload_id={bid}")
     assert s.manifest_runs().where(F.col("id").isin(gone)).count() == 0
+    assert spark.read.parquet(f"{store_root}/facts").where(F.col("upload_id").isin(gone)).count() == 0
+
+
+def test_files_of_the_store_do_not_grow_with_its_batches(spark):
+    columns = "'' code", "'' issues", "'' branch", "'' area_manager", "date'2024-01-01' date", "'' report_type", "'' shift"
+    s = store.IncidentStore(spark, tempfile.mkdtemp(prefix="store-") + "/s")
+    s.write_facts(spark.range(0, 600, 1, 2).selectExpr("id", "id div 2 as upload_id", *columns))
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(s.root) for name in names) == 2
+    s.write_facts(spark.range(5).selectExpr("id", "7L as upload_id", *columns))
+    assert (s.raw_facts().count(), s.raw_facts().where("upload_id = 7").count()) == (603, 5)
 
 
 def test_monthly_counts_merge_twice_changes_nothing(spark):

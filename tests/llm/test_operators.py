@@ -306,6 +306,19 @@ def test_long_harmless_texts_do_not_hide_an_insult(spark):
     assert [r.score >= toxicity.THRESHOLD for r in scored] == [True] * 4 + [False]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 24, 1 << 19])
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch, part_bytes):
+    # Invented insults: one occurs in short texts, the other only in long ones.
+    monkeypatch.setattr(toxicity, "PART_BYTES", part_bytes)
+    rows = [(k, " ".join([*PROSE * (70 if k % 4 > 1 else 1), *([["zounderkite", "gobermouch"][k % 4 // 2]] if k % 2 else []), *PROSE[:k % 11]]), k % 2)
+            for k in range(400)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model, thresholds = toxicity.fit_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    short = [(k, " ".join([*PROSE, word])) for k, word in enumerate(["zounderkite", "gobermouch", "horse"])]
+    scored = toxicity.score_toxicity(spark.createDataFrame(short, "doc_id long, text string"), model, thresholds).orderBy("doc_id").collect()
+    assert [r.score >= toxicity.THRESHOLD for r in scored] == [True, True, False]
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

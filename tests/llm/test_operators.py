@@ -319,6 +319,20 @@ def test_every_labelled_text_is_learnt_from(spark, monkeypatch, part_bytes):
     assert [r.score >= toxicity.THRESHOLD for r in scored] == [True, True, False]
 
 
+def test_labelled_texts_move_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, None), (None, "d"), (4, "e")], "doc_id long, text string")
+        known = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (2, 1), (3, 1), (None, 1)], "doc_id long, label int")
+        found = toxicity._labelled_texts(texts, known, "doc_id", 3)
+        assert sorted((r.text, r.label) for r in found.collect()) == [("a", 0), ("a", 1), ("b", 0), ("b", 1), ("c", 1), ("c", 1)]
+        # Grouping by part afterwards needs no further exchange either.
+        grouped = found.groupBy("part").applyInArrow(lambda table: table.select(["part"]), "part long")
+        assert grouped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.text import normalize_task, ustrip
 from branchwise.operators import branches as br
+from branchwise.operators.graph import _large_star, _small_star
 from branchwise.plans.feeds import FeedBatch
 from branchwise.plans import store
 from branchwise.sources.tables import Tables
@@ -155,3 +156,17 @@ def test_feed_dates_match_a_strict_reading(spark, parts):
     got = {r.i: r.d for r in df.select("i", parse_feed_date(F.col("t")).alias("d")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == _python_date(t), repr(t)
+
+
+def test_a_component_round_moves_its_edges_few_times(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.range(1, 200).selectExpr("id as src", "id div 3 as dst").checkpoint()
+        found = _small_star(_large_star(edges))
+        assert found.count() and found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len(moves) <= 4, plan

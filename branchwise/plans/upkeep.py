@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.text import collapse_spaces, ustrip
 from branchwise.plans.sql_common import WS_CLASS, strip
 from branchwise.plans.store import DUPLICATE_STORED_BATCHES_SQL, import_store, repeated_batches
-from branchwise.sources.store import ISSUE_COLUMNS, IncidentStore
+from branchwise.sources.store import ISSUE_COLUMNS, IncidentStore, join_batches
 from branchwise.sources.tables import Tables
 from branchwise.sources.workspace import ensure_checkpoint_dir
 
@@ -105,14 +105,14 @@ def correct_branch_mappings_in(store: IncidentStore, corrections: Mapping[str, s
 
     def with_fix(facts: DataFrame) -> DataFrame:
         # At most one row per correction, and corrections are a list that the caller holds.
-        found = (facts.join(names, "branch", "left").withColumn("key", _spelling_key(F.col("branch")))
-                 .join(F.broadcast(fixes), "key", "left"))
-        return found.withColumn("fix", F.when(F.col("is_listed").isNull(), F.col("fix")))
+        return (facts.join(names, "branch", "left")
+                .withColumn("key", F.when(F.col("is_listed").isNull(), _spelling_key(F.col("branch"))))
+                .join(F.broadcast(fixes), "key", "left"))
 
     changed = (with_fix(store.raw_facts()).where("fix is not null")
                .select("upload_id", "id", F.col("branch").alias("old_branch"), F.col("fix.new_code").alias("code"),
                        F.col("fix.new_branch").alias("branch")).checkpoint())
-    touched = store.raw_facts().join(changed.select("upload_id").distinct(), "upload_id", "left_semi")
+    touched = join_batches(store.raw_facts(), changed.select("upload_id").distinct())
     if not changed.isEmpty():
         store.rewrite_facts(with_fix(touched).withColumn("code", F.coalesce("fix.new_code", "code"))
                             .withColumn("branch", F.coalesce("fix.new_branch", "branch")))

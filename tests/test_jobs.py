@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from branchwise.plans import branches, feeds, general, store
 from branchwise.plans.feeds import FeedBatch
 from branchwise.sources.export import export_csv, read_csv
+from branchwise.sources.store import join_batches
 from branchwise.sources.tables import Tables
 from branchwise.streaming import counts as stream_counts
 from branchwise.streaming.ingest import StreamingIngest
@@ -283,3 +285,11 @@ def test_score_sheet_report_writes_rows_and_means(spark):
     assert back.count() == n > 0
     means = spark.read.parquet(f"{out}/mean_by_time")
     assert means.count() == kept.select("date").distinct().count()
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_list_of_batches_does_not_shuffle_the_facts(spark, how):
+    facts = spark.range(40).selectExpr("id", "id % 4 as upload_id")
+    found = join_batches(facts, spark.range(2).selectExpr("id as upload_id").checkpoint(), how)
+    assert found.count() == 20
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()

@@ -41,7 +41,7 @@ def _same_content(issues: DataFrame, groups: DataFrame) -> DataFrame:
     # Hashes skip NULLs, so where they stand is hashed too.
     values = [*content, *[F.isnull(c) for c in content]]
     sums = ["sum_1", "sum_2"]
-    digests = (issues.join(groups.select(F.col("id").alias("upload_id")), "upload_id", "left_semi")
+    digests = (join_batches(issues, groups.select(F.col("id").alias("upload_id")))
                .groupBy(F.col("upload_id").alias("id")).agg(
                    F.count(F.lit(1)).alias("n_rows"),
                    *[F.sum(F.xxhash64(F.lit(s), *values).cast("decimal(20,0)")).alias(s) for s in sums]))
@@ -50,8 +50,8 @@ def _same_content(issues: DataFrame, groups: DataFrame) -> DataFrame:
     matched = batches.join(batches.groupBy(*alike).agg(F.min("id").alias("kept_id")), alike)
 
     pairs = matched.where("id <> kept_id").select("id", "kept_id")
-    own = issues.join(pairs.select("id", F.col("id").alias("upload_id")).withColumnRenamed("id", "batch"), "upload_id")
-    kept = issues.join(pairs.select(F.col("id").alias("batch"), F.col("kept_id").alias("upload_id")), "upload_id")
+    own = join_batches(issues, pairs.select(F.col("id").alias("batch"), F.col("id").alias("upload_id")), "inner")
+    kept = join_batches(issues, pairs.select(F.col("id").alias("batch"), F.col("kept_id").alias("upload_id")), "inner")
     differing = (own.select("batch", *content, F.lit(1).alias("sign"))
                  .unionByName(kept.select("batch", *content, F.lit(-1).alias("sign")))
                  .groupBy("batch", *content).agg(F.sum("sign").alias("excess")).where("excess <> 0")

@@ -12,7 +12,7 @@ from branchwise.catalogue import CLOSURE_REPORT_TYPE
 from branchwise.operators import periods, scope
 from branchwise.plans.compare import DEFAULT_PERIODS
 from branchwise.plans.compliance import compliance_sql
-from branchwise.plans.exports import report_tables, write_tables
+from branchwise.plans.exports import report_tables, shared_steps, write_tables
 from branchwise.plans.sql_common import IS_CLOSURE, IS_COMPLAINT, IS_MISSING, PRIMARY, VIEW, closure_summary_sql
 from branchwise.sources.export import export_csv
 from branchwise.sources.tables import Tables
@@ -64,9 +64,11 @@ def selection_report(spark: SparkSession, root: str, selections: Mapping[str, Ma
         for number in range(1, len(compared) + 1):
             export_csv(labelled.where(F.col("period") == number).drop("period"), f"{folder}/period_{number}")
         for report in fitting_reports(rows):
-            tables = report_tables(rows, "compliance" if report == "missing" else report, t.branch_list, t.task_schedule, *period)
-            write_tables(tables, f"{folder}/{report}")
-            branch_figures(report, rows, tables).write.parquet(f"{out_dir}/figures/selection={name}/report={report}")
+            kind = "compliance" if report == "missing" else report
+            with shared_steps() as share:
+                tables = report_tables(rows, kind, t.branch_list, t.task_schedule, *period, share=share)
+                write_tables(tables, f"{folder}/{report}")
+                branch_figures(report, rows, tables).write.parquet(f"{out_dir}/figures/selection={name}/report={report}")
         rows.unpersist()
     figures = "branch STRING, n BIGINT, rate DOUBLE, selection STRING, report STRING"
     # The base folder exists even if every selection is empty.
